@@ -10,3 +10,11 @@ The package is organised by what the code does:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package (pandas UDFs, grouped functions) travel to the
+# workers by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -12,18 +12,12 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Python functions of this package travel to the workers by value, so executors
-# need no installed copy of the package to run them.
-cloudpickle.register_pickle_by_value(sys.modules["statline"])
-
 
 def apply_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: str) -> DataFrame:
