@@ -16,6 +16,7 @@ import time
 import uuid
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,26 +103,62 @@ def indicator_terms(df: DataFrame, column: str, max_levels: int = 1000) -> list[
     return [f"{column}={r[column]}" for r in levels[1:]]
 
 
+def _newton_sums(data: DataFrame, p: int, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-loss gradient and Hessian sums at ``beta``: numpy per Arrow batch inside
+    the tasks; one row of partial sums per task reaches the driver."""
+    xcols = [f"_x{i}" for i in range(p)]
+    b = beta.copy()
+
+    def run(batches):
+        n, g, h = 0, np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            x = pdf[xcols].to_numpy(dtype=float)
+            y = pdf["_y"].to_numpy(dtype=float)
+            pr = 1.0 / (1.0 + np.exp(-np.clip(x @ b, -500, 500)))
+            g += x.T @ (y - pr)
+            h += (x * (pr * (1.0 - pr))[:, None]).T @ x
+            n += len(y)
+        yield pd.DataFrame({"n": [n], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+    parts = data.mapInPandas(run, "n long, g array<double>, h array<double>").collect()
+    n = float(sum(r["n"] for r in parts))
+    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
+    h = np.sum([np.asarray(r["h"]) for r in parts], axis=0).reshape(p, p)
+    return n, g, h
+
+
 def fit_logistic(df: DataFrame, label: str, terms: list[str], reg_param: float = 0.0,
-                 elastic_net: float = 0.0, max_iter: int = 100) -> list[tuple[int, str, float]]:
-    """Binary logistic regression with MLlib (L-BFGS on executors' partial gradients).
+                 max_iter: int = 50, tol: float = 1e-9) -> list[tuple[int, str, float]]:
+    """Binary logistic regression by Newton's method (iteratively reweighted least squares).
 
-    ``terms`` name the features (see :func:`term_column`). Returns model triples.
+    Objective: mean log-loss + ``reg_param / 2 * ||w||^2`` (intercept not penalised).
+    Each iteration is one pass over the cached feature rows that returns the
+    gradient and the p x p Hessian as per-task partial sums, so driver memory
+    depends on the number of terms only. Newton needs a handful of passes.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    feats = [t for t in terms if t != "intercept"]
-    data = df.select(F.col(label).cast("double").alias("_label"),
-                     *[term_column(t).alias(f"_f{i}") for i, t in enumerate(feats)]).dropna()
-    assembled = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(feats))],
-                                outputCol="_features").transform(data)
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg_param,
-                            elasticNetParam=elastic_net, maxIter=max_iter, tol=1e-8)
-    fit = lr.fit(assembled)
-    coef = fit.coefficients.toArray()
-    return [(0, "intercept", float(fit.intercept))] + [
-        (0, t, float(c)) for t, c in zip(feats, coef)]
+    names = [t for t in terms if t != "intercept"]
+    cols = ["intercept", *names]
+    p = len(cols)
+    data = df.select(F.col(label).cast("double").alias("_y"),
+                     *[term_column(t).alias(f"_x{i}") for i, t in enumerate(cols)]).dropna()
+    data = data.persist()
+    beta = np.zeros(p)
+    penalty = np.full(p, float(reg_param))
+    penalty[0] = 0.0
+    try:
+        for _ in range(max_iter):
+            n, g, h = _newton_sums(data, p, beta)
+            if n == 0:
+                raise ValueError("no rows to fit")
+            grad = g / n - penalty * beta
+            hess = h / n + np.diag(penalty) + 1e-12 * np.eye(p)
+            step = np.linalg.solve(hess, grad)
+            beta = beta + step
+            if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
+                break
+    finally:
+        data.unpersist()
+    return [(0, t, float(v)) for t, v in zip(cols, beta)]
 
 
 def _assign_expr(centers: np.ndarray, vec: str) -> Column:

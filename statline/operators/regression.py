@@ -79,5 +79,5 @@ def ols_fit(df: DataFrame, y: str, xs: list[str]) -> OlsResult:
     beta, *_ = np.linalg.lstsq(sxx, sxy, rcond=None)
     intercept = means[y] - float(np.dot(beta, [means[c] for c in xs]))
     sse = float(syy - 2 * beta @ sxy + beta @ sxx @ beta)
-    r2 = None if syy == 0 else 1.0 - sse / syy
+    r2 = None if syy == 0 else float(1.0 - sse / syy)
     return OlsResult(["intercept", *xs], [intercept, *map(float, beta)], n, r2)
