@@ -4,10 +4,11 @@
   (``mapInPandas``); no shuffle, and the result cannot depend on batch borders
   because the function sees each row independently.
 * :func:`apply_groups_split` -- a per-group function written as two steps, a
-  *partial* step that summarises any chunk of a group and a *combine* step that
-  merges the summaries. Rows are spread over ``salt`` chunks per group before the
-  first step, so a group holding a third of all rows is processed by many tasks,
-  and the combine step only sees one small summary per chunk.
+  *partial* step that summarises the rows of each group within one batch and a
+  *combine* step that merges a group's summaries. The partial step runs in every
+  task before the shuffle (like a map-side combine), so a group holding a third
+  of all rows is processed by many tasks, and the combine step only sees one
+  small summary per batch.
 """
 
 from __future__ import annotations
@@ -32,22 +33,21 @@ def apply_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 def apply_groups_split(df: DataFrame, by: list[str],
                        partial: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str,
-                       combine: Callable[[pd.DataFrame], pd.DataFrame], result_schema: str,
-                       salt_column: str | None = None, salts: int = 64) -> DataFrame:
+                       combine: Callable[[pd.DataFrame], pd.DataFrame], result_schema: str) -> DataFrame:
     """Run a decomposable per-group function over ``by`` groups of any size.
 
-    ``partial(pdf)`` gets a chunk of one group (with the ``by`` columns) and returns
-    one summary row that includes the ``by`` columns. ``combine(pdf)`` gets all
-    summary rows of one group and returns the group's result rows.
-    Chunks are chosen by hashing ``salt_column`` (default: all columns), so the
-    split does not depend on partitioning.
+    ``partial(pdf)`` gets one Arrow batch holding rows of many groups and returns
+    one summary row per group present (with the ``by`` columns) -- typically a
+    vectorised ``groupby``. It runs map-side in every task, before any shuffle, so
+    a group holding a third of all rows is summarised by all tasks in parallel.
+    ``combine(pdf)`` then gets all summary rows of one group (one per batch at
+    most) and returns the group's result rows.
     """
-    key = F.col(salt_column) if salt_column else F.struct(*df.columns)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salts)))
-    part_cols = [c for c in salted.columns if c != "_salt"]
 
-    def run_partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        return partial(pdf[part_cols])
+    def run_partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield partial(pdf)
 
-    partials = salted.groupBy(*by, "_salt").applyInPandas(run_partial, partial_schema)
+    partials = df.mapInPandas(run_partial, partial_schema)
     return partials.groupBy(*by).applyInPandas(combine, result_schema)

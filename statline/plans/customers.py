@@ -161,23 +161,32 @@ def lineitem_batch_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _moments_partial(pdf: pd.DataFrame) -> pd.DataFrame:
-    v = pdf["value"].dropna()
-    return pd.DataFrame({"user_id": [pdf["user_id"].iloc[0]], "rows": [len(pdf)],
-                         "k": [len(v)], "s": [float(v.sum())], "ss": [float((v * v).sum())],
-                         "shift": [float(v.iloc[0]) if len(v) else 0.0]})
+    """Per user in one batch: rows, non-null values and their power sums about a shift."""
+    v = pdf["value"].astype(float)
+    g = pdf.assign(_v=v, _k=v.notna().astype("int64"))
+    shift = g.groupby("user_id")["_v"].transform("first").fillna(0.0)
+    g = g.assign(_d=g["_v"] - shift, _d2=(g["_v"] - shift) ** 2, _shift=shift)
+    agg = g.groupby("user_id").agg(rows=("user_id", "size"), k=("_k", "sum"),
+                                   s=("_d", "sum"), ss=("_d2", "sum"), shift=("_shift", "first"))
+    return agg.reset_index()
 
 
 def _moments_combine(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Chunks carry raw power sums; combine with a per-group shift for stability.
-    k = int(pdf["k"].sum())
+    """Merge shifted power sums of one user into mean and sample standard deviation."""
+    k = pdf["k"].astype(float)
     rows = int(pdf["rows"].sum())
-    if k == 0:
+    total = float(k.sum())
+    if total == 0:
         mean, sd = None, None
     else:
-        s, ss = float(pdf["s"].sum()), float(pdf["ss"].sum())
-        mean = s / k
-        var = (ss - k * mean * mean) / (k - 1) if k >= 2 else None
-        sd = None if var is None else (max(var, 0.0) ** 0.5)
+        # Move every batch's sums to a common shift, then use the centred form.
+        c = float(pdf["shift"].iloc[0])
+        a = pdf["shift"] - c
+        s = float((pdf["s"] + k * a).sum())
+        ss = float((pdf["ss"] + 2 * a * pdf["s"] + k * a * a).sum())
+        mean = c + s / total
+        var = (ss - s * s / total) / (total - 1) if total >= 2 else None
+        sd = None if var is None else max(var, 0.0) ** 0.5
     return pd.DataFrame({"user_id": [pdf["user_id"].iloc[0]], "n_user": [rows],
                          "mean": [mean], "sd": [sd]})
 
@@ -195,16 +204,16 @@ FROM events e JOIN s USING (user_id)
 def events_user_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardise each event value within its user, with a per-user function.
 
-    The user function is split into a partial step (power sums per chunk) and a
-    combine step, so a user with a huge share of events is spread over many
-    tasks; the z-scores are then a narrow projection after a join on user_id.
+    The user function is split into a partial step (power sums per user within
+    each batch, map-side) and a combine step, so a user with a huge share of
+    events is spread over many tasks; the z-scores are then a narrow projection
+    after a join on user_id.
     """
     events = read_table(spark, tables_dir, "events").select("event_id", "user_id", "value")
     stats = apply_groups_split(
         events.select("user_id", "value"), ["user_id"],
         _moments_partial, "user_id long, rows long, k long, s double, ss double, shift double",
-        _moments_combine, "user_id long, n_user long, mean double, sd double",
-        salts=16)
+        _moments_combine, "user_id long, n_user long, mean double, sd double")
     z = (F.col("value") - F.col("mean")) / F.col("sd")
     return (events.join(stats, "user_id", "inner")
             .select("event_id", "user_id", "value",

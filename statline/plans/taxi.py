@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statline.functions.geo import EARTH_RADIUS_KM, KM_PER_MILE, haversine_km
 from statline.functions.text import letter_tokens, lower_code, nfc
@@ -243,7 +244,7 @@ def bootstrap_tip_interval(spark: SparkSession, tables_dir: str, replicates: int
         F.lit(replicates).alias("replicates"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _direct_km(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
     p1, p2 = np.radians(lat1.astype(float)), np.radians(lat2.astype(float))
     dphi = p2 - p1

@@ -105,16 +105,20 @@ def grouped_regression_fare_vendor(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _slope_partial(pdf: pd.DataFrame) -> pd.DataFrame:
-    x, y, tr = pdf["trip_distance"].astype(float), pdf["fare_amount"].astype(float), pdf["tip_rate"]
-    # Shift by the chunk's first distance and fare for numerically stable sums.
-    x0, y0 = float(x.iloc[0]), float(y.iloc[0])
-    dx, dy = x - x0, y - y0
-    t = tr.dropna().astype(float)
-    return pd.DataFrame({
-        "medallion": [pdf["medallion"].iloc[0]], "n": [len(pdf)], "x0": [x0], "y0": [y0],
-        "sx": [dx.sum()], "sy": [dy.sum()], "sxx": [(dx * dx).sum()], "sxy": [(dx * dy).sum()],
-        "syy": [(dy * dy).sum()], "xmin": [x.min()], "xmax": [x.max()],
-        "nt": [len(t)], "st": [t.sum()]})
+    """Per cab in one batch: sums for a line fit, shifted by the cab's first point."""
+    x, y = pdf["trip_distance"].astype(float), pdf["fare_amount"].astype(float)
+    g = pdf.assign(_x=x, _y=y)
+    x0 = g.groupby("medallion")["_x"].transform("first")
+    y0 = g.groupby("medallion")["_y"].transform("first")
+    dx, dy = g["_x"] - x0, g["_y"] - y0
+    tr = pdf["tip_rate"].astype(float)
+    g = g.assign(x0=x0, y0=y0, dx=dx, dy=dy, dxx=dx * dx, dxy=dx * dy, dyy=dy * dy,
+                 t=tr.fillna(0.0), tn=tr.notna().astype("int64"))
+    agg = g.groupby("medallion").agg(
+        n=("_x", "size"), x0=("x0", "first"), y0=("y0", "first"), sx=("dx", "sum"),
+        sy=("dy", "sum"), sxx=("dxx", "sum"), sxy=("dxy", "sum"), syy=("dyy", "sum"),
+        xmin=("_x", "min"), xmax=("_x", "max"), nt=("tn", "sum"), st=("t", "sum"))
+    return agg.reset_index()
 
 
 def _slope_combine(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -141,8 +145,8 @@ def _slope_combine(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def per_cab_fare_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-cab user function fitting fare per mile, run in salted chunks so the pooled
-    cab with a tenth of all trips is spread over many tasks."""
+    """Per-cab user function fitting fare per mile. Its partial step runs map-side on
+    every batch, so the pooled cab with a tenth of all trips is spread over many tasks."""
     f = facts(spark, tables_dir).where(F.col("rate_code") == 1).select(
         "trip_id", "medallion", "trip_distance", "fare_amount", "tip_rate")
     return apply_groups_split(
@@ -150,7 +154,7 @@ def per_cab_fare_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
         "medallion string, n long, x0 double, y0 double, sx double, sy double, sxx double, "
         "sxy double, syy double, xmin double, xmax double, nt long, st double",
         _slope_combine, "medallion string, n long, slope double, intercept double, "
-        "mean_tip_rate double", salt_column="trip_id", salts=32)
+        "mean_tip_rate double")
 
 
 def tip_rate_percentiles_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
