@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from statline.operators.quantiles import quantiles_wide
 
 
+def safe_corr(a, b):
+    """Pearson correlation aggregate that is null (never an error) when either side
+    is constant or has fewer than two rows; rows with a null on either side are skipped."""
+    both = a.isNotNull() & b.isNotNull()
+    xa, xb = F.when(both, a), F.when(both, b)
+    den = F.sqrt(F.var_pop(xa) * F.var_pop(xb))
+    return F.try_divide(F.covar_pop(xa, xb), F.when(den > 0, den))
+
+
 def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name",
             value_col: str = "value") -> DataFrame:
     """Unpivot numeric columns into ``(name_col, value_col)`` rows (narrow, no shuffle)."""
@@ -54,7 +63,7 @@ def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
         aggs += [
             F.count(F.when(both, 1)).alias(f"n{k}"),
             F.covar_samp(xa, xb).alias(f"c{k}"),
-            F.corr(xa, xb).alias(f"r{k}"),
+            safe_corr(F.col(a), F.col(b)).alias(f"r{k}"),
             F.var_pop(xa).alias(f"va{k}"),
             F.var_pop(xb).alias(f"vb{k}"),
         ]
@@ -63,8 +72,8 @@ def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(f"n{k}").alias("n"),
                  F.when(F.col(f"n{k}") >= 2, F.col(f"c{k}")).alias("covariance"),
-                 F.when((F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0)
-                        & ~F.isnan(F.col(f"r{k}")), F.col(f"r{k}")).alias("correlation"))
+                 F.when((F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0),
+                        F.col(f"r{k}")).alias("correlation"))
         for k, (a, b) in enumerate(pairs)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -4,11 +4,12 @@ holding a large group in one task.
 For each group the value at quantile ``p`` is ``v[floor(k)] + (k - floor(k)) *
 (v[ceil(k)] - v[floor(k)])`` with ``k = p (n - 1)`` over the sorted non-null values.
 
-Small groups (at most ``exact_limit`` values) use Spark's exact ``percentile``.
-Larger groups use a two-pass bracket search:
+Small groups (at most ``exact_limit`` values, and never fewer than 20 x accuracy)
+use Spark's exact ``percentile``. Larger groups use a two-pass bracket search:
 
 1. a ``percentile_approx`` sketch (rank error at most n / accuracy) gives, for
-   each ``p``, bounds ``lo``/``hi`` whose ranks enclose ``floor(k)`` and ``ceil(k)``;
+   each ``p``, bounds ``lo``/``hi`` at ``p -/+ 3 / accuracy``; their ranks lie at
+   least 2 n / accuracy >= 40 positions below ``floor(k)`` and above ``ceil(k)``;
 2. one pass counts the values below ``lo`` and tallies the distinct values
    inside ``[lo, hi]`` -- about ``6 n / accuracy`` rows per group -- from which
    the exact order statistics follow by a running sum.
@@ -39,6 +40,8 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
         out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, probs,
                               accuracy, exact_limit)
         return out.drop("_g")
+    # The bracket bound needs a rank error of many positions: n / accuracy >= 20.
+    exact_limit = max(exact_limit, 20 * accuracy)
     x = F.col(value).cast("double")
     base = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
     margin = 3.0 / accuracy

@@ -13,7 +13,7 @@ from statline.functions.text import letter_tokens, lower_code, nfc
 from statline.functions.time import (
     hour_floor, iso_weekday, month_start, seconds_between, week_monday)
 from statline.operators.approx import misra_gries
-from statline.operators.describe import fixed_width_histogram
+from statline.operators.describe import fixed_width_histogram, safe_corr
 from statline.operators.graph import connected_components, pagerank_dense
 from statline.operators.intervals import asof_join, overlapping_pairs
 from statline.operators.quantiles import exact_quantiles, quantiles_wide
@@ -182,11 +182,11 @@ def weather_demand_hourly(spark: SparkSession, tables_dir: str, station: int = 1
     has_p = F.col("precip_mm").isNotNull()
     g = j.groupBy("conditions").agg(
         F.count(F.lit(1)).alias("n_hours"), F.avg("trips").alias("mean_trips"),
-        F.corr(F.when(has_p, F.col("trips").cast("double")), F.when(has_p, F.col("precip_mm"))).alias("_r"),
+        safe_corr(F.col("trips").cast("double"), F.col("precip_mm")).alias("_r"),
         F.var_pop(F.when(has_p, F.col("trips"))).alias("_vt"),
         F.var_pop(F.when(has_p, F.col("precip_mm"))).alias("_vp"),
         F.count(F.when(has_p, 1)).alias("_np"))
-    ok = (F.col("_np") >= 2) & (F.col("_vt") > 0) & (F.col("_vp") > 0) & ~F.isnan("_r")
+    ok = (F.col("_np") >= 2) & (F.col("_vt") > 0) & (F.col("_vp") > 0)
     return g.select("conditions", "n_hours", "mean_trips", F.when(ok, F.col("_r")).alias("corr_precip"))
 
 
