@@ -203,12 +203,17 @@ def zone_hour_of_week_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pickup_zone", "borough", F.col("hour_of_week").cast("int"), "n_trips", "share")
 
 
-def approx_distinct_cabs_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct cabs and drivers per pickup day."""
+def approx_distinct_cabs_daily(spark: SparkSession, tables_dir: str, lg_k: int = 12) -> DataFrame:
+    """Distinct cabs and drivers per pickup day from HyperLogLog sketches.
+
+    The DataSketches HLL aggregate keeps exact coupon lists while a day's set is
+    small and a 2^12-bucket sketch (about 1.6% standard error) beyond that; the
+    sketches are mergeable, so the same aggregate rolls days up into weeks.
+    """
     t = _trips(spark, tables_dir)
     return t.groupBy(F.to_date("pickup_datetime").alias("day")).agg(
-        F.approx_count_distinct("medallion", rsd).alias("cabs"),
-        F.approx_count_distinct("hack_license", rsd).alias("drivers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("medallion", lg_k)).alias("cabs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("hack_license", lg_k)).alias("drivers"))
 
 
 def stratified_sample_trips(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
