@@ -16,6 +16,7 @@ from statline.operators.regression import ols_fit
 from statline.plans.taxi import hourly_trip_counts
 from statline.plans.trips import FACTS_DDL, clean_trips, facts, gap_filled_weather, month_start
 from statline.session import new_run_dir
+from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
 
 TIP_NUMERIC = ["trip_distance", "minutes", "pickup_hour", "weekday", "passenger_count"]
@@ -170,7 +171,7 @@ def batch_score_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trip_id", F.lit(model_id).alias("model_id"), "probability",
         month_start("pickup_datetime").alias("pickup_month"))
     out = f"{run}/scores/model_id={model_id}"
-    scored.drop("model_id").write.mode("overwrite").partitionBy("pickup_month").parquet(out)
+    write_partitioned(scored.drop("model_id"), out, "pickup_month", "trip_id")
     return (spark.read.schema("trip_id BIGINT, probability DOUBLE, pickup_month DATE").parquet(out)
             .select("trip_id", F.lit(model_id).alias("model_id"), "probability"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.hashing import hmac_sha256_hex
 from statline.functions.time import minute_floor, month_start
+from statline.sources.sinks import write_partitioned
 
 ERASE_TABLES = ["taxi_trips", "taxi_fares", "trip_feedback"]
 AUDIT_DDL = ("request_id STRING, table_name STRING, rows_before BIGINT, rows_deleted BIGINT, "
@@ -112,6 +113,7 @@ EXPORT_DDL = (
 
 def export_pseudonymized(spark: SparkSession, trips: DataFrame, key: str, out: str) -> DataFrame:
     """Write the pseudonymised export partitioned by pickup month; return the stored files."""
-    (pseudonymize_trips(trips, key).withColumn("pickup_month", month_start("pickup_minute"))
-     .write.mode("overwrite").partitionBy("pickup_month").parquet(out))
+    write_partitioned(pseudonymize_trips(trips, key).withColumn("pickup_month",
+                                                                month_start("pickup_minute")),
+                      out, "pickup_month", "trip_id")
     return spark.read.schema(EXPORT_DDL).parquet(out).drop("pickup_month")

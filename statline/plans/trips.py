@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statline.functions.text import collapse_space, lower_code, nfc, upper_code
 from statline.functions.time import hour_floor, iso_weekday, month_start
 from statline.session import new_run_dir
+from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -110,8 +111,8 @@ def write_trip_tables(trips: DataFrame, out_dir: str) -> tuple[str, str]:
     (each bad trip once, with the rules it broke). Overwrites a previous run in
     ``out_dir``, so a rerun never appends twice."""
     clean_path, bad_path = f"{out_dir}/trips_clean", f"{out_dir}/trips_quarantine"
-    (clean_trips(trips).select(*CLEAN_TRIP_COLUMNS)
-     .write.mode("overwrite").partitionBy("pickup_date").parquet(clean_path))
+    write_partitioned(clean_trips(trips).select(*CLEAN_TRIP_COLUMNS), clean_path,
+                      "pickup_date", "trip_id")
     bad = trips.withColumn("broken_rules", broken_rules(trips)).where(F.size("broken_rules") > 0)
     (distinct_trips(bad).write.mode("overwrite").parquet(bad_path))
     return clean_path, bad_path
@@ -301,8 +302,8 @@ FACTS_DDL = (
 
 
 def write_facts(df: DataFrame, path: str) -> None:
-    (df.withColumn("pickup_month", month_start("pickup_datetime"))
-     .write.mode("overwrite").partitionBy("pickup_month").parquet(path))
+    write_partitioned(df.withColumn("pickup_month", month_start("pickup_datetime")), path,
+                      "pickup_month", "trip_id")
 
 
 def trip_fare_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

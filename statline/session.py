@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", app_name: str = "statline",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .config("spark.hadoop.parquet.summary.metadata.level", "NONE")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
