@@ -51,17 +51,25 @@ def poisson_weight(seed: int, replicate: Column, key: Column) -> Column:
 
 
 def poisson_bootstrap_means(df: DataFrame, by: list[str], value: str, key: str,
-                            replicates: int = 200, seed: int = 11) -> DataFrame:
+                            replicates: int = 200, seed: int = 11, blocks: int = 1024) -> DataFrame:
     """Mean of ``value`` per group in each of ``replicates`` Poisson-bootstrap samples.
 
-    Each row is expanded into one weighted copy per replicate and aggregated with
-    partial aggregation, so no group is ever gathered in one place: a Poisson(1)
-    weight per row and replicate stands in for resampling with replacement.
+    Rows are first summed into ``blocks`` random blocks per group (a hash of the row
+    key), in one aggregate pass with partial aggregation. Each replicate then gives
+    every block an independent Poisson(1) weight from a hash of (seed, replicate,
+    block) and takes the weighted mean of the block sums. The replicate work is
+    groups x blocks x replicates rows whatever the data size; with random blocks
+    the spread of the mean matches a row-level bootstrap, and groups with fewer
+    rows than blocks fall back to (nearly) one row per block.
     """
-    reps = F.sequence(F.lit(0), F.lit(replicates - 1))
     x = df.select(*by, F.col(value).cast("double").alias("_y"), F.col(key).alias("_k"))
     x = x.where(F.col("_y").isNotNull())
-    rep = x.select(*by, "_y", "_k", F.explode(reps).alias("replicate"))
-    rep = rep.withColumn("_w", poisson_weight(seed, F.col("replicate"), F.col("_k")))
+    block = F.pmod(F.xxhash64(F.lit(seed), F.col("_k")), F.lit(blocks))
+    sums = x.groupBy(*by, block.alias("_b")).agg(F.sum("_y").alias("_s"),
+                                                F.count(F.lit(1)).alias("_n"))
+    reps = F.sequence(F.lit(0), F.lit(replicates - 1))
+    rep = sums.select(*by, "_b", "_s", "_n", F.explode(reps).alias("replicate"))
+    rep = rep.withColumn("_w", poisson_weight(seed, F.col("replicate"), F.col("_b")))
     return (rep.groupBy(*by, "replicate")
-            .agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("mean")))
+            .agg(F.try_divide(F.sum(F.col("_w") * F.col("_s")),
+                              F.sum(F.col("_w") * F.col("_n"))).alias("mean")))

@@ -17,6 +17,7 @@ from statline.operators.quantiles import quantiles_wide
 from statline.operators.regression import grouped_line_fit, ols_fit
 from statline.operators.sampling import hash_split
 from statline.operators.user_functions import apply_batches, apply_groups_split
+from statline.plans.trips import correlations_sql, profile_sql
 from statline.session import new_run_dir
 from statline.sources.tables import read_table
 
@@ -323,3 +324,10 @@ def embeddings_kmeans(spark: SparkSession, tables_dir: str, k: int = 10,
     path = new_run_dir(spark, "embeddings_kmeans") + "/model"
     write_model(model, path)
     return read_model_table(spark, path).select(*MODEL_COLUMNS)
+
+
+# DuckDB forms of the line item profile and the customer feature correlations.
+LINEITEM_PROFILE_SQL = profile_sql("SELECT * FROM lineitem", LINEITEM_COLUMNS)
+CUSTOMER_FEATURE_CORRELATIONS_SQL = correlations_sql(
+    f"SELECT f.*, c.c_acctbal FROM ({CUSTOMER_ORDER_FEATURES_SQL}) f JOIN customer c USING (c_custkey)",
+    CUSTOMER_FEATURE_COLUMNS)

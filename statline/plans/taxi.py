@@ -20,8 +20,9 @@ from statline.operators.quantiles import exact_quantiles, quantiles_wide
 from statline.operators.sampling import bernoulli_sample, poisson_bootstrap_means
 from statline.operators.sequences import sessionize, with_neighbour
 from statline.plans.trips import (
-    OUTSIDE_ZONE, UNKNOWN_ZONE, clean_trips, clean_weather, current_fares, distinct_trips, facts,
-    fill_zones, gap_filled_weather)
+    FILL_TRIP_ZONES_SQL, LOAD_TRIPS_SQL, OUTSIDE_ZONE, TRIP_FARE_FACTS_SQL, UNKNOWN_ZONE,
+    UPSERT_FARES_SQL, WEATHER_GAP_FILL_SQL, clean_trips, clean_weather, current_fares,
+    distinct_trips, facts, fill_zones, gap_filled_weather)
 from statline.sources.tables import read_table
 
 SPECIAL_ZONES = [UNKNOWN_ZONE, OUTSIDE_ZONE]
@@ -526,3 +527,251 @@ def rating_vs_tip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("tipped").cast("double")).alias("tip_share"),
         F.avg("tip_rate").alias("mean_tip_rate"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB forms of the analytics jobs, over tables registered under their names
+# ---------------------------------------------------------------------------
+
+DAILY_REVENUE_MOVING_AVERAGE_SQL = f"""
+WITH f AS ({TRIP_FARE_FACTS_SQL}),
+d AS (SELECT CAST(pickup_datetime AS DATE) AS day, count(*) AS n, sum(total_amount) AS rev FROM f GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT s.day, coalesce(n, 0)::BIGINT AS n_trips, coalesce(rev, 0)::DOUBLE AS revenue,
+       avg(coalesce(rev, 0)) OVER (ORDER BY s.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS revenue_7d_avg
+FROM s LEFT JOIN d USING (day)
+"""
+
+CUMULATIVE_REVENUE_PER_CAB_SQL = f"""
+WITH f AS ({TRIP_FARE_FACTS_SQL}),
+m AS (SELECT medallion, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS n_trips,
+             sum(total_amount) AS revenue FROM f GROUP BY 1, 2)
+SELECT medallion, month, n_trips, revenue,
+       sum(revenue) OVER (PARTITION BY medallion, year(month) ORDER BY month
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_revenue
+FROM m
+"""
+
+_CLEAN_FILLED = f"""
+SELECT c.*, z.pickup_zone_filled, z.dropoff_zone_filled
+FROM ({LOAD_TRIPS_SQL}) c JOIN ({FILL_TRIP_ZONES_SQL}) z USING (trip_id)
+"""
+
+TOP_ROUTES_BY_MONTH_SQL = f"""
+WITH t AS ({_CLEAN_FILLED}),
+p AS (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, pickup_zone_filled AS pz,
+             dropoff_zone_filled AS dz, count(*) AS n FROM t
+      WHERE pickup_zone_filled NOT IN (264, 265) AND dropoff_zone_filled NOT IN (264, 265) GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n DESC, pz, dz) AS rk FROM p)
+SELECT month, rk::INT AS rank, pz AS pickup_zone, dz AS dropoff_zone, a.zone_name AS pickup_name,
+       b.zone_name AS dropoff_name, n AS n_trips
+FROM r LEFT JOIN taxi_zones a ON a.zone_id = pz LEFT JOIN taxi_zones b ON b.zone_id = dz WHERE rk <= 10
+"""
+
+DRIVER_REVENUE_RANK_SQL = f"""
+WITH f AS ({TRIP_FARE_FACTS_SQL}),
+g AS (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, hack_license, count(*) AS n_trips,
+             sum(total_amount) AS revenue, sum(minutes) / 60.0 AS hours
+      FROM f GROUP BY 1, 2 HAVING count(*) >= 10),
+r AS (SELECT *, revenue / hours AS revenue_per_hour,
+             dense_rank() OVER (PARTITION BY month ORDER BY revenue / hours DESC) AS rk FROM g)
+SELECT month, hack_license, n_trips, revenue, hours, revenue_per_hour, rk::INT AS rank FROM r WHERE rk <= 20
+"""
+
+DAILY_COUNT_ANOMALIES_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, pickup_datetime FROM taxi_trips),
+d AS (SELECT CAST(pickup_datetime AS DATE) AS day, count(*) AS n FROM t GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+a AS (SELECT s.day, isodow(s.day)::INT AS weekday, coalesce(n, 0) AS n FROM s LEFT JOIN d USING (day)),
+z AS (SELECT *, avg(n) OVER (PARTITION BY weekday) AS m, stddev_samp(n) OVER (PARTITION BY weekday) AS sd FROM a)
+SELECT day, weekday, n::BIGINT AS n_trips, m AS weekday_mean, (n - m) / sd AS z
+FROM z WHERE sd > 0 AND abs((n - m) / sd) > 2.5
+"""
+
+SPEED_OUTLIERS_SQL = """
+SELECT DISTINCT trip_id, medallion, trip_distance, trip_time_in_secs,
+       trip_distance * 1.609344 / (trip_time_in_secs / 3600.0) AS speed_kmh
+FROM taxi_trips
+WHERE trip_time_in_secs > 0 AND trip_distance * 1.609344 / (trip_time_in_secs / 3600.0) > 120
+"""
+
+FARE_RECONCILIATION_SQL = f"""
+WITH t AS (SELECT DISTINCT trip_id FROM taxi_trips),
+cur AS ({UPSERT_FARES_SQL}),
+d AS (SELECT trip_id, total_amount - (fare_amount + surcharge + mta_tax + coalesce(tip_amount, 0) + tolls_amount) AS diff FROM cur)
+SELECT trip_id, 'missing_fare' AS problem, NULL::DOUBLE AS diff FROM t WHERE trip_id NOT IN (SELECT trip_id FROM cur)
+UNION ALL SELECT trip_id, 'orphan_fare', NULL::DOUBLE FROM cur WHERE trip_id NOT IN (SELECT trip_id FROM t)
+UNION ALL SELECT trip_id, 'total_mismatch', diff FROM d WHERE abs(diff) > 0.005
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (SELECT *, epoch_us(ingested_at - pickup_datetime) / 3600e6 AS lag FROM taxi_trips),
+f AS (SELECT CAST(min(ingested_at) AS DATE) AS d FROM taxi_trips GROUP BY trip_id),
+fc AS (SELECT d, count(*) AS c FROM f GROUP BY d)
+SELECT CAST(r.ingested_at AS DATE) AS arrival_day, count(*) AS n_rows, count(*) FILTER (WHERE lag > 24) AS n_late,
+       count(*) - coalesce(any_value(fc.c), 0) AS n_repeats, max(lag) AS max_lag_hours
+FROM r LEFT JOIN fc ON fc.d = CAST(r.ingested_at AS DATE) GROUP BY 1
+"""
+
+ZONE_HOUR_OF_WEEK_DEMAND_SQL = f"""
+WITH z AS ({FILL_TRIP_ZONES_SQL}), t AS (SELECT DISTINCT trip_id, pickup_datetime FROM taxi_trips),
+j AS (SELECT z.pickup_zone_filled AS pz, ((isodow(pickup_datetime) - 1) * 24 + hour(pickup_datetime))::INT AS how
+      FROM t JOIN z USING (trip_id)),
+g AS (SELECT pz, how, count(*) AS n FROM j GROUP BY 1, 2)
+SELECT pz AS pickup_zone, zz.borough, how AS hour_of_week, n AS n_trips, n / sum(n) OVER (PARTITION BY pz) AS share
+FROM g LEFT JOIN taxi_zones zz ON zz.zone_id = pz
+"""
+
+DRIVER_WEEKLY_HOURS_SQL = f"""
+WITH c AS ({LOAD_TRIPS_SQL})
+SELECT hack_license, CAST(date_trunc('week', pickup_datetime) AS DATE) AS week, count(*) AS n_trips,
+       count(DISTINCT medallion) AS n_cabs, sum(trip_time_in_secs) / 3600.0 AS hours,
+       sum(trip_time_in_secs) / 3600.0 > 60 AS over_limit
+FROM c GROUP BY 1, 2
+"""
+
+HISTOGRAM_TRIP_DISTANCE_SQL = f"""
+WITH c AS ({LOAD_TRIPS_SQL}),
+b AS (SELECT CASE WHEN trip_distance >= 30 THEN 60 ELSE floor(trip_distance / 0.5)::INT END AS bin FROM c),
+s AS (SELECT unnest(range(0, 61))::INT AS bin), g AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT s.bin, s.bin * 0.5 AS bin_start, coalesce(n, 0)::BIGINT AS n_trips,
+       coalesce(n, 0) / (SELECT count(*) FROM c) AS share
+FROM s LEFT JOIN g USING (bin)
+"""
+
+TRIPS_WITH_WEATHER_ASOF_SQL = f"""
+WITH c AS ({LOAD_TRIPS_SQL}),
+w AS (SELECT DISTINCT obs_time, CASE WHEN temp_c BETWEEN -60 AND 60 THEN temp_c END AS temp_c, precip_mm,
+             snow_cm, conditions FROM weather_hourly WHERE station_id = 101),
+m AS (SELECT c.trip_id, c.pickup_datetime, w.obs_time, w.temp_c, w.precip_mm, w.snow_cm, w.conditions,
+             row_number() OVER (PARTITION BY c.trip_id ORDER BY w.obs_time DESC) AS rn
+      FROM c LEFT JOIN w ON w.obs_time <= c.pickup_datetime AND w.obs_time > c.pickup_datetime - INTERVAL 3 HOUR)
+SELECT trip_id, pickup_datetime, obs_time, temp_c, precip_mm, snow_cm, conditions FROM m WHERE rn = 1
+"""
+
+OVERLAPPING_CAB_TRIPS_SQL = f"""
+WITH c AS ({LOAD_TRIPS_SQL})
+SELECT a.trip_id, a.medallion, count(*) AS n_overlapping, min(b.trip_id) AS first_overlapping,
+       max(epoch_us(least(a.dropoff_datetime, b.dropoff_datetime)
+                    - greatest(a.pickup_datetime, b.pickup_datetime)) / 1e6) AS max_overlap_secs
+FROM c a JOIN c b ON a.medallion = b.medallion AND a.trip_id <> b.trip_id
+     AND a.pickup_datetime < b.dropoff_datetime AND b.pickup_datetime < a.dropoff_datetime
+GROUP BY 1, 2
+"""
+
+HIRED_EVENT_TRIP_MATCH_SQL = """
+WITH e AS (SELECT DISTINCT event_id, medallion, event_time FROM meter_events WHERE lower(trim(status)) = 'hired'),
+t AS (SELECT DISTINCT trip_id, medallion, pickup_datetime FROM taxi_trips),
+m AS (SELECT e.event_id, e.medallion, t.trip_id, abs(epoch_us(e.event_time - t.pickup_datetime)) / 1e6 AS gap,
+             row_number() OVER (PARTITION BY e.event_id
+                                ORDER BY abs(epoch_us(e.event_time - t.pickup_datetime)), t.trip_id) AS rn
+      FROM e LEFT JOIN t ON t.medallion = e.medallion
+           AND abs(epoch_us(e.event_time - t.pickup_datetime)) <= 60000000)
+SELECT event_id, medallion, trip_id, gap AS gap_secs FROM m WHERE rn = 1
+"""
+
+CAB_UTILIZATION_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, medallion, event_time, lower(trim(status)) AS status FROM meter_events),
+n AS (SELECT *, lead(event_time) OVER (PARTITION BY medallion ORDER BY event_time, event_id) AS nt FROM e),
+iv AS (SELECT medallion, event_time AS s, nt FROM n WHERE status = 'hired' AND nt IS NOT NULL),
+days AS (SELECT medallion, s, nt,
+                CAST(unnest(generate_series(CAST(s AS DATE), CAST(nt AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM iv),
+secs AS (SELECT medallion, day,
+                sum(epoch_us(least(nt, day + INTERVAL 1 DAY) - greatest(s, CAST(day AS TIMESTAMP))) / 1e6) AS hs
+         FROM days GROUP BY 1, 2),
+cnt AS (SELECT medallion, CAST(event_time AS DATE) AS day, count(*) FILTER (WHERE status = 'hired') AS nh
+        FROM e GROUP BY 1, 2)
+SELECT coalesce(cnt.medallion, secs.medallion) AS medallion, coalesce(cnt.day, secs.day) AS day,
+       coalesce(hs, 0.0) AS hired_secs, coalesce(nh, 0)::BIGINT AS n_hired
+FROM cnt FULL JOIN secs ON cnt.medallion = secs.medallion AND cnt.day = secs.day
+"""
+
+GPS_TRACE_DISTANCE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, medallion, event_time, latitude, longitude FROM meter_events
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (SELECT *, lag(event_time) OVER w AS pt, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+      FROM e WINDOW w AS (PARTITION BY medallion ORDER BY event_time, event_id)),
+l AS (SELECT medallion, CAST(event_time AS DATE) AS day,
+             CASE WHEN CAST(pt AS DATE) = CAST(event_time AS DATE) THEN
+               2 * 6371.0088 * asin(sqrt(least(1, greatest(0, pow(sin(radians(latitude - plat) / 2), 2)
+                 + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)))))
+             END AS leg FROM p)
+SELECT medallion, day, count(*) AS n_points, coalesce(sum(leg), 0) AS km, coalesce(max(leg), 0) AS max_leg_km
+FROM l GROUP BY 1, 2
+"""
+
+FEEDBACK_TERM_FREQUENCY_SQL = r"""
+WITH c AS (SELECT feedback_id, lang,
+                  unnest(regexp_extract_all(lower(nfc_normalize(comment)), '\p{L}+')) AS token
+           FROM trip_feedback WHERE comment IS NOT NULL AND lang IS NOT NULL),
+g AS (SELECT lang, token, count(*) AS n, count(DISTINCT feedback_id) AS n_docs FROM c GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n DESC, token) AS rk FROM g)
+SELECT lang, rk::INT AS rank, token, n, n_docs FROM r WHERE rk <= 20
+"""
+
+FEEDBACK_TAG_COUNTS_SQL = """
+WITH x AS (SELECT feedback_id, rating, lower(trim(channel)) AS channel, lower(trim(unnest(tags))) AS tag
+           FROM trip_feedback),
+per AS (SELECT channel, tag, feedback_id, count(*) AS m, any_value(rating) AS rating
+        FROM x WHERE tag IS NOT NULL GROUP BY 1, 2, 3)
+SELECT channel, tag, sum(m)::BIGINT AS n_mentions, count(*) AS n_feedback, avg(rating) AS mean_rating
+FROM per GROUP BY 1, 2
+"""
+
+DRIVER_RATING_SUMMARY_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, hack_license FROM taxi_trips),
+j AS (SELECT hack_license, rating FROM trip_feedback f JOIN t USING (trip_id) WHERE rating IS NOT NULL),
+m AS (SELECT avg(rating) AS m FROM j)
+SELECT hack_license, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       (sum(rating) + 10 * (SELECT m FROM m)) / (count(*) + 10) AS shrunk_rating,
+       avg(CASE WHEN rating <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM j GROUP BY 1
+"""
+
+RATING_VS_TIP_SQL = f"""
+WITH f AS ({TRIP_FARE_FACTS_SQL})
+SELECT rating, count(*) AS n, avg(CASE WHEN tipped THEN 1.0 WHEN NOT tipped THEN 0.0 END) AS tip_share,
+       avg(tip_rate) AS mean_tip_rate
+FROM trip_feedback fb JOIN f USING (trip_id) WHERE rating IS NOT NULL GROUP BY rating
+"""
+
+ZONE_PAIR_FARE_MATRIX_SQL = f"""
+WITH f AS ({TRIP_FARE_FACTS_SQL}), z AS ({FILL_TRIP_ZONES_SQL}),
+j AS (SELECT z.pickup_zone_filled AS pz, z.dropoff_zone_filled AS dz, fare_amount, minutes
+      FROM f JOIN z USING (trip_id)
+      WHERE rate_code = 1 AND z.pickup_zone_filled NOT IN (264, 265) AND z.dropoff_zone_filled NOT IN (264, 265)),
+g AS (SELECT pz, dz, count(*) AS n, avg(fare_amount) AS mf, quantile_cont(fare_amount, 0.5) AS med,
+             avg(minutes) AS mm FROM j GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT pz AS pickup_zone, dz AS dropoff_zone, a.borough AS pickup_borough, b.borough AS dropoff_borough,
+       n AS n_trips, mf AS mean_fare, med AS median_fare, mm AS mean_minutes
+FROM g LEFT JOIN taxi_zones a ON a.zone_id = pz LEFT JOIN taxi_zones b ON b.zone_id = dz
+"""
+
+WEATHER_DEMAND_HOURLY_SQL = f"""
+WITH t AS (SELECT DISTINCT trip_id, pickup_datetime FROM taxi_trips),
+h AS (SELECT date_trunc('hour', pickup_datetime) AS hour, count(*) AS trips FROM t GROUP BY 1),
+s AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h),
+hc AS (SELECT s.hour, coalesce(trips, 0) AS trips FROM s LEFT JOIN h USING (hour)),
+w AS (SELECT obs_hour AS hour, conditions, precip_mm FROM ({WEATHER_GAP_FILL_SQL}) g
+      WHERE station_id = 101),
+j AS (SELECT hc.trips, w.conditions, w.precip_mm FROM hc LEFT JOIN w USING (hour))
+SELECT conditions, count(*) AS n_hours, avg(trips) AS mean_trips,
+       CASE WHEN count(precip_mm) >= 2 AND var_pop(trips) FILTER (WHERE precip_mm IS NOT NULL) > 0
+                 AND var_pop(precip_mm) > 0 THEN corr(trips, precip_mm) END AS corr_precip
+FROM j GROUP BY conditions
+"""
+
+SHIFT_REVENUE_SQL = f"""
+WITH e AS (SELECT DISTINCT event_id, medallion, event_time FROM meter_events),
+p AS (SELECT *, lag(event_time) OVER (PARTITION BY medallion ORDER BY event_time, event_id) AS pt FROM e),
+g AS (SELECT *, sum(CASE WHEN pt IS NULL OR epoch_us(event_time - pt) > 1800000000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY medallion ORDER BY event_time, event_id) AS sid FROM p),
+s AS (SELECT medallion, min(event_time) AS session_start, max(event_time) AS session_end FROM g GROUP BY medallion, sid),
+f AS ({TRIP_FARE_FACTS_SQL}),
+m AS (SELECT s.medallion, s.session_start, count(*) AS n, sum(total_amount) AS rev, sum(tip_amount) AS tips
+      FROM s JOIN f ON f.medallion = s.medallion AND f.pickup_datetime BETWEEN s.session_start AND s.session_end
+      GROUP BY 1, 2)
+SELECT s.medallion, s.session_start, s.session_end, coalesce(n, 0)::BIGINT AS n_trips,
+       coalesce(rev, 0.0) AS revenue, coalesce(tips, 0.0) AS tips
+FROM s LEFT JOIN m USING (medallion, session_start)
+"""

@@ -12,7 +12,8 @@ from statline.operators.hypothesis import chi_square_independence, one_way_anova
 from statline.operators.quantiles import quantiles_wide
 from statline.operators.regression import grouped_line_fit
 from statline.operators.user_functions import apply_groups_split
-from statline.plans.trips import current_fares, facts
+from statline.plans.trips import (
+    TRIP_FARE_FACTS_SQL, chi_square_sql, correlations_sql, current_fares, facts, profile_sql)
 from statline.sources.tables import read_table
 
 PROFILE_COLUMNS = ["trip_distance", "minutes", "passenger_count", "fare_amount", "tip_amount",
@@ -189,3 +190,84 @@ def pca_trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((comp, float(vals[j]), float(vals[j] / k), [float(x) for x in v]))
     return spark.createDataFrame(
         rows, "component int, eigenvalue double, explained double, loadings array<double>")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB forms of the statistics jobs, over tables registered under their names
+# ---------------------------------------------------------------------------
+
+PROFILE_TRIP_COLUMNS_SQL = profile_sql(TRIP_FARE_FACTS_SQL, PROFILE_COLUMNS)
+
+CORRELATION_MATRIX_TRIPS_SQL = correlations_sql(TRIP_FARE_FACTS_SQL, CORRELATION_COLUMNS)
+
+CHI_SQUARE_PAYMENT_VENDOR_SQL = chi_square_sql(TRIP_FARE_FACTS_SQL, "payment_type", "vendor_id")
+
+CROSSTAB_PAYMENT_HOUR_SQL = f"""
+WITH f AS ({TRIP_FARE_FACTS_SQL})
+SELECT payment_type, pickup_hour, count(*) AS n_trips, count(*) FILTER (WHERE tipped) AS n_tipped,
+       avg(CASE WHEN tipped THEN 1.0 WHEN NOT tipped THEN 0.0 END) AS tip_share, avg(tip_amount) AS mean_tip
+FROM f GROUP BY 1, 2
+"""
+
+CUBE_FARE_VENDOR_RATE_SQL = f"""
+WITH f AS (SELECT *, weekday >= 6 AS weekend FROM ({TRIP_FARE_FACTS_SQL}))
+SELECT vendor_id, rate_code, weekend,
+       (1 - grouping(vendor_id))::VARCHAR || (1 - grouping(rate_code))::VARCHAR || (1 - grouping(weekend))::VARCHAR AS level,
+       count(*) AS n_trips, sum(fare_amount) AS total_fare, avg(fare_amount) AS mean_fare
+FROM f GROUP BY CUBE (vendor_id, rate_code, weekend)
+"""
+
+WELCH_T_TEST_TIP_RATE_SQL = f"""
+WITH f AS (SELECT weekday >= 6 AS we, tip_rate FROM ({TRIP_FARE_FACTS_SQL})
+           WHERE payment_type = 'CRD' AND tip_rate IS NOT NULL),
+s AS (SELECT count(*) FILTER (WHERE we) AS n1, avg(tip_rate) FILTER (WHERE we) AS m1,
+             var_samp(tip_rate) FILTER (WHERE we) AS v1, count(*) FILTER (WHERE NOT we) AS n2,
+             avg(tip_rate) FILTER (WHERE NOT we) AS m2, var_samp(tip_rate) FILTER (WHERE NOT we) AS v2 FROM f)
+SELECT n1 AS n_weekend, m1 AS mean_weekend, v1 AS var_weekend, n2 AS n_weekday, m2 AS mean_weekday,
+       v2 AS var_weekday, (m1 - m2) / sqrt(v1 / n1 + v2 / n2) AS t,
+       power(v1 / n1 + v2 / n2, 2) / (power(v1 / n1, 2) / (n1 - 1) + power(v2 / n2, 2) / (n2 - 1)) AS dof
+FROM s
+"""
+
+ANOVA_FARE_PER_MILE_BOROUGH_SQL = f"""
+WITH f AS (SELECT z.borough AS g, fare_amount / trip_distance AS y FROM ({TRIP_FARE_FACTS_SQL}) t
+           JOIN taxi_zones z ON z.zone_id = t.pickup_zone WHERE rate_code = 1 AND pickup_zone IS NOT NULL),
+m AS (SELECT avg(y) AS grand FROM f),
+gs AS (SELECT g, count(*) AS ng, avg(y) AS mg FROM f GROUP BY g),
+w AS (SELECT sum(power(y - mg, 2)) AS ssw FROM f JOIN gs USING (g))
+SELECT (SELECT count(*) FROM gs)::INT AS k, (SELECT count(*) FROM f) AS n,
+       (SELECT sum(ng * power(mg - (SELECT grand FROM m), 2)) FROM gs) AS ss_between,
+       (SELECT ssw FROM w) AS ss_within,
+       CASE WHEN (SELECT count(*) FROM gs) >= 2 AND (SELECT ssw FROM w) > 0 THEN
+         ((SELECT sum(ng * power(mg - (SELECT grand FROM m), 2)) FROM gs) / ((SELECT count(*) FROM gs) - 1))
+         / ((SELECT ssw FROM w) / ((SELECT count(*) FROM f) - (SELECT count(*) FROM gs))) END AS f
+"""
+
+
+def _line_fit_sql(source: str, key: str, y: str, x: str, n_name: str = "n",
+                  extra: str = "") -> str:
+    ok = f"count(*) >= 2 AND var_pop({x}) > 0"
+    return f"""
+WITH f AS ({source})
+SELECT {key}, count(*) AS {n_name},
+       CASE WHEN {ok} THEN regr_slope({y}, {x}) END AS slope,
+       CASE WHEN {ok} THEN regr_intercept({y}, {x}) END AS intercept{extra}
+FROM f GROUP BY {key}
+"""
+
+
+GROUPED_REGRESSION_FARE_VENDOR_SQL = _line_fit_sql(
+    f"SELECT * FROM ({TRIP_FARE_FACTS_SQL}) WHERE rate_code = 1", "vendor_id", "fare_amount",
+    "trip_distance", extra=",\n       CASE WHEN count(*) >= 2 AND var_pop(trip_distance) > 0 "
+                           "THEN regr_r2(fare_amount, trip_distance) END AS r2")
+
+PER_CAB_FARE_SLOPE_SQL = _line_fit_sql(
+    f"SELECT * FROM ({TRIP_FARE_FACTS_SQL}) WHERE rate_code = 1", "medallion", "fare_amount",
+    "trip_distance", extra=",\n       avg(tip_rate) AS mean_tip_rate")
+
+TIP_RATE_PERCENTILES_ZONE_SQL = f"""
+WITH f AS (SELECT * FROM ({TRIP_FARE_FACTS_SQL})
+           WHERE payment_type = 'CRD' AND tip_rate IS NOT NULL AND pickup_zone IS NOT NULL)
+SELECT pickup_zone, count(*) AS n, quantile_cont(tip_rate, 0.5) AS median, quantile_cont(tip_rate, 0.9) AS p90
+FROM f GROUP BY pickup_zone
+"""

@@ -326,27 +326,37 @@ def zone_boxes(zones: DataFrame) -> DataFrame:
         .select("zone_id", "min_lat", "min_lon", "max_lat", "max_lon")
 
 
+# Latitude cell size (degrees) for the zone lookup join.
+ZONE_CELL_DEG = 0.01
+
+
 def fill_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Adds ``pickup_zone_filled``, ``dropoff_zone_filled`` and ``filled_from``.
 
-    Points are looked up in the zone boxes with a broadcast range join: the zone
-    table is a city dimension (its row count is checked), so each trip row is
-    matched locally with no shuffle of the trips.
+    Points are looked up in the zone boxes with a broadcast hash join on latitude
+    cells: each box is listed under the cells its latitude range covers, and only
+    rows that miss a zone get a cell key, so the other rows pass through the join
+    untouched. The zone table is a city dimension, so broadcasting it is bounded.
     """
     boxes = zone_boxes(zones)
+    first = F.floor(F.col("min_lat") / ZONE_CELL_DEG).cast("long")
+    last = F.floor(F.col("max_lat") / ZONE_CELL_DEG).cast("long")
+    cells = boxes.select("*", F.explode(F.sequence(first, last)).alias("cell"))
     out = trips
     for end in ("pickup", "dropoff"):
         lat, lon = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
-        b = boxes.select(*[F.col(c).alias(f"_{end}_{c}") for c in boxes.columns])
-        cond = ((lat >= F.col(f"_{end}_min_lat")) & (lat < F.col(f"_{end}_max_lat"))
+        b = cells.select(*[F.col(c).alias(f"_{end}_{c}") for c in cells.columns])
+        need = F.col(f"{end}_zone").isNull() & lat.isNotNull() & lon.isNotNull()
+        out = out.withColumn(f"_{end}_key", F.when(need, F.floor(lat / ZONE_CELL_DEG).cast("long")))
+        cond = ((F.col(f"_{end}_key") == F.col(f"_{end}_cell"))
+                & (lat >= F.col(f"_{end}_min_lat")) & (lat < F.col(f"_{end}_max_lat"))
                 & (lon >= F.col(f"_{end}_min_lon")) & (lon < F.col(f"_{end}_max_lon")))
-        need = F.col(f"{end}_zone").isNull()
-        out = out.join(F.broadcast(b), need & cond, "left")
+        out = out.join(F.broadcast(b), cond, "left")
         no_fix = lat.isNull() | lon.isNull() | ((lat == 0.0) & (lon == 0.0))
         filled = F.coalesce(
             F.col(f"{end}_zone"), F.col(f"_{end}_zone_id"),
             F.when(no_fix, F.lit(UNKNOWN_ZONE)).otherwise(F.lit(OUTSIDE_ZONE)))
-        out = out.withColumn(f"{end}_zone_filled", filled.cast("int")).drop(*b.columns)
+        out = out.withColumn(f"{end}_zone_filled", filled.cast("int")).drop(*b.columns, f"_{end}_key")
     both = F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull()
     return out.withColumn("filled_from", F.when(both, "meter").otherwise("coordinates"))
 
@@ -465,3 +475,49 @@ def load_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("feedback_id", "trip_id", "submitted_at", "rating", "lang", "channel", "tags",
                     "comment_clean", "n_words",
                     F.coalesce("known_trip", F.lit(False)).alias("known_trip")))
+
+
+def chi_square_sql(source: str, a: str, b: str) -> str:
+    """DuckDB form of the chi-square independence test over the full level grid."""
+    return f"""
+WITH src AS ({source}),
+cells AS (SELECT {a} AS a, {b} AS b, count(*) AS o FROM src WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 1, 2),
+ra AS (SELECT a, sum(o) AS r FROM cells GROUP BY a),
+cb AS (SELECT b, sum(o) AS c FROM cells GROUP BY b),
+n AS (SELECT sum(o) AS n FROM cells),
+grid AS (SELECT ra.a, cb.b, r, c FROM ra CROSS JOIN cb)
+SELECT (SELECT n FROM n)::BIGINT AS n, (SELECT count(*) FROM ra)::INT AS n_rows,
+       (SELECT count(*) FROM cb)::INT AS n_cols,
+       sum(power(coalesce(o, 0) - r * c / (SELECT n FROM n), 2) / (r * c / (SELECT n FROM n))) AS statistic,
+       (((SELECT count(*) FROM ra) - 1) * ((SELECT count(*) FROM cb) - 1))::INT AS dof
+FROM grid LEFT JOIN cells USING (a, b)
+"""
+
+
+def profile_sql(source: str, cols: list[str]) -> str:
+    """DuckDB form of a column profile with interpolated quartiles."""
+    longs = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM src" for c in cols)
+    return f"""
+WITH src AS ({source}),
+l AS ({longs}),
+v AS (SELECT column_name, value, CASE WHEN value IS NULL OR isnan(value) THEN NULL ELSE value END AS x FROM l)
+SELECT column_name, count(*) AS n_rows, count(*) FILTER (WHERE x IS NULL) AS n_null, avg(x) AS mean,
+       stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM v GROUP BY column_name
+"""
+
+
+def correlations_sql(source: str, cols: list[str]) -> str:
+    """DuckDB form of pairwise covariance and correlation (pairs in column order)."""
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {both}) AS n, "
+                f"covar_samp({a}, {b}) AS covariance, "
+                f"CASE WHEN var_pop({a}) FILTER (WHERE {both}) > 0 AND var_pop({b}) FILTER (WHERE {both}) > 0 "
+                f"THEN corr({a}, {b}) END AS correlation FROM src")
+    return f"WITH src AS ({source})\n" + "\nUNION ALL ".join(parts)

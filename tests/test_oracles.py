@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statline.plans import customers, loads, trips
+from statline.plans import customers, loads, taxi, trip_stats, trips
 from statline.streaming import fares as fare_stream
 from tests.conftest import duck_for
 from tests.helpers import assert_rows_close
@@ -25,6 +25,41 @@ CASES = [
     (trips.weather_gap_fill, trips.WEATHER_GAP_FILL_SQL),
     (loads.fare_history_scd2, loads.FARE_HISTORY_SCD2_SQL),
     (fare_stream.fare_stream_daily_revenue, fare_stream.FARE_STREAM_DAILY_REVENUE_SQL),
+    (customers.lineitem_profile, customers.LINEITEM_PROFILE_SQL),
+    (customers.customer_feature_correlations, customers.CUSTOMER_FEATURE_CORRELATIONS_SQL),
+    (taxi.daily_revenue_moving_average, taxi.DAILY_REVENUE_MOVING_AVERAGE_SQL),
+    (taxi.cumulative_revenue_per_cab, taxi.CUMULATIVE_REVENUE_PER_CAB_SQL),
+    (taxi.top_routes_by_month, taxi.TOP_ROUTES_BY_MONTH_SQL),
+    (taxi.driver_revenue_rank, taxi.DRIVER_REVENUE_RANK_SQL),
+    (taxi.daily_count_anomalies, taxi.DAILY_COUNT_ANOMALIES_SQL),
+    (taxi.speed_outliers, taxi.SPEED_OUTLIERS_SQL),
+    (taxi.fare_reconciliation, taxi.FARE_RECONCILIATION_SQL),
+    (taxi.late_arrival_report, taxi.LATE_ARRIVAL_REPORT_SQL),
+    (taxi.zone_hour_of_week_demand, taxi.ZONE_HOUR_OF_WEEK_DEMAND_SQL),
+    (taxi.driver_weekly_hours, taxi.DRIVER_WEEKLY_HOURS_SQL),
+    (taxi.histogram_trip_distance, taxi.HISTOGRAM_TRIP_DISTANCE_SQL),
+    (taxi.trips_with_weather_asof, taxi.TRIPS_WITH_WEATHER_ASOF_SQL),
+    (taxi.overlapping_cab_trips, taxi.OVERLAPPING_CAB_TRIPS_SQL),
+    (taxi.hired_event_trip_match, taxi.HIRED_EVENT_TRIP_MATCH_SQL),
+    (taxi.cab_utilization_daily, taxi.CAB_UTILIZATION_DAILY_SQL),
+    (taxi.gps_trace_distance, taxi.GPS_TRACE_DISTANCE_SQL),
+    (taxi.feedback_term_frequency, taxi.FEEDBACK_TERM_FREQUENCY_SQL),
+    (taxi.feedback_tag_counts, taxi.FEEDBACK_TAG_COUNTS_SQL),
+    (taxi.driver_rating_summary, taxi.DRIVER_RATING_SUMMARY_SQL),
+    (taxi.rating_vs_tip, taxi.RATING_VS_TIP_SQL),
+    (taxi.zone_pair_fare_matrix, taxi.ZONE_PAIR_FARE_MATRIX_SQL),
+    (taxi.weather_demand_hourly, taxi.WEATHER_DEMAND_HOURLY_SQL),
+    (taxi.shift_revenue, taxi.SHIFT_REVENUE_SQL),
+    (trip_stats.profile_trip_columns, trip_stats.PROFILE_TRIP_COLUMNS_SQL),
+    (trip_stats.correlation_matrix_trips, trip_stats.CORRELATION_MATRIX_TRIPS_SQL),
+    (trip_stats.chi_square_payment_vendor, trip_stats.CHI_SQUARE_PAYMENT_VENDOR_SQL),
+    (trip_stats.crosstab_payment_hour, trip_stats.CROSSTAB_PAYMENT_HOUR_SQL),
+    (trip_stats.cube_fare_vendor_rate, trip_stats.CUBE_FARE_VENDOR_RATE_SQL),
+    (trip_stats.welch_t_test_tip_rate, trip_stats.WELCH_T_TEST_TIP_RATE_SQL),
+    (trip_stats.anova_fare_per_mile_borough, trip_stats.ANOVA_FARE_PER_MILE_BOROUGH_SQL),
+    (trip_stats.grouped_regression_fare_vendor, trip_stats.GROUPED_REGRESSION_FARE_VENDOR_SQL),
+    (trip_stats.per_cab_fare_slope, trip_stats.PER_CAB_FARE_SLOPE_SQL),
+    (trip_stats.tip_rate_percentiles_zone, trip_stats.TIP_RATE_PERCENTILES_ZONE_SQL),
 ]
 
 
