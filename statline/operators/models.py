@@ -103,62 +103,87 @@ def indicator_terms(df: DataFrame, column: str, max_levels: int = 1000) -> list[
     return [f"{column}={r[column]}" for r in levels[1:]]
 
 
-def _newton_sums(data: DataFrame, p: int, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-loss gradient and Hessian sums at ``beta``: numpy per Arrow batch inside
-    the tasks; one row of partial sums per task reaches the driver."""
+def _newton_sums(data: DataFrame, p: int, betas: np.ndarray):
+    """Log-loss gradient and Hessian sums of several fits at once.
+
+    Fit ``j`` uses the rows whose mask column ``_m<j>`` is 1. numpy does the work
+    per Arrow batch inside the tasks; one row of partial sums per task comes back.
+    """
+    j_fits = betas.shape[0]
     xcols = [f"_x{i}" for i in range(p)]
-    b = beta.copy()
+    mcols = [f"_m{j}" for j in range(j_fits)]
+    b = betas.copy()
 
     def run(batches):
-        n, g, h = 0, np.zeros(p), np.zeros((p, p))
+        n, g, h = np.zeros(j_fits), np.zeros((j_fits, p)), np.zeros((j_fits, p, p))
         for pdf in batches:
             x = pdf[xcols].to_numpy(dtype=float)
             y = pdf["_y"].to_numpy(dtype=float)
-            pr = 1.0 / (1.0 + np.exp(-np.clip(x @ b, -500, 500)))
-            g += x.T @ (y - pr)
-            h += (x * (pr * (1.0 - pr))[:, None]).T @ x
-            n += len(y)
-        yield pd.DataFrame({"n": [n], "g": [g.tolist()], "h": [h.ravel().tolist()]})
-
-    parts = data.mapInPandas(run, "n long, g array<double>, h array<double>").collect()
-    n = float(sum(r["n"] for r in parts))
-    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
-    h = np.sum([np.asarray(r["h"]) for r in parts], axis=0).reshape(p, p)
+            m = pdf[mcols].to_numpy(dtype=float)
+            pr = 1.0 / (1.0 + np.exp(-np.clip(x @ b.T, -500, 500)))
+            for j in range(j_fits):
+                mj = m[:, j]
+                g[j] += x.T @ ((y - pr[:, j]) * mj)
+                h[j] += (x * (pr[:, j] * (1.0 - pr[:, j]) * mj)[:, None]).T @ x
+                n[j] += mj.sum()
+        yield pd.DataFrame({"n": [n.tolist()], "g": [g.ravel().tolist()], "h": [h.ravel().tolist()]})
+
+    parts = data.mapInPandas(run, "n array<double>, g array<double>, h array<double>").collect()
+    n = np.sum([np.asarray(r["n"]) for r in parts], axis=0)
+    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0).reshape(j_fits, p)
+    h = np.sum([np.asarray(r["h"]) for r in parts], axis=0).reshape(j_fits, p, p)
     return n, g, h
 
 
-def fit_logistic(df: DataFrame, label: str, terms: list[str], reg_param: float = 0.0,
-                 max_iter: int = 50, tol: float = 1e-9) -> list[tuple[int, str, float]]:
-    """Binary logistic regression by Newton's method (iteratively reweighted least squares).
+def fit_logistic_many(df: DataFrame, label: str, terms: list[str],
+                      fits: list[tuple[Column, float]], max_iter: int = 50,
+                      tol: float = 1e-9) -> list[list[tuple[int, str, float]]]:
+    """Several binary logistic regressions in one set of data passes.
 
-    Objective: mean log-loss + ``reg_param / 2 * ||w||^2`` (intercept not penalised).
-    Each iteration is one pass over the cached feature rows that returns the
-    gradient and the p x p Hessian as per-task partial sums, so driver memory
-    depends on the number of terms only. Newton needs a handful of passes.
+    Each fit is ``(row mask, L2 strength)``: cross-validation folds or a grid of
+    regularisation settings share every pass over the cached rows. Newton's
+    method (iteratively reweighted least squares) on mean log-loss plus
+    ``reg / 2 * ||w||^2`` (intercept not penalised); only gradients and p x p
+    Hessians reach the driver, so driver memory depends on the terms alone.
     """
     names = [t for t in terms if t != "intercept"]
     cols = ["intercept", *names]
-    p = len(cols)
+    p, j_fits = len(cols), len(fits)
     data = df.select(F.col(label).cast("double").alias("_y"),
-                     *[term_column(t).alias(f"_x{i}") for i, t in enumerate(cols)]).dropna()
+                     *[term_column(t).alias(f"_x{i}") for i, t in enumerate(cols)],
+                     *[F.coalesce(m, F.lit(False)).cast("double").alias(f"_m{j}")
+                       for j, (m, _) in enumerate(fits)]).dropna()
     data = data.persist()
-    beta = np.zeros(p)
-    penalty = np.full(p, float(reg_param))
-    penalty[0] = 0.0
+    betas = np.zeros((j_fits, p))
+    active = np.ones(j_fits, dtype=bool)
     try:
         for _ in range(max_iter):
-            n, g, h = _newton_sums(data, p, beta)
-            if n == 0:
-                raise ValueError("no rows to fit")
-            grad = g / n - penalty * beta
-            hess = h / n + np.diag(penalty) + 1e-12 * np.eye(p)
-            step = np.linalg.solve(hess, grad)
-            beta = beta + step
-            if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
+            n, g, h = _newton_sums(data, p, betas)
+            for j, (_, reg) in enumerate(fits):
+                if not active[j]:
+                    continue
+                if n[j] == 0:
+                    raise ValueError("a fit has no rows")
+                pen = np.full(p, float(reg))
+                pen[0] = 0.0
+                grad = g[j] / n[j] - pen * betas[j]
+                hess = h[j] / n[j] + np.diag(pen) + 1e-12 * np.eye(p)
+                step = np.linalg.solve(hess, grad)
+                betas[j] = betas[j] + step
+                if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(betas[j]))):
+                    active[j] = False
+            if not active.any():
                 break
     finally:
         data.unpersist()
-    return [(0, t, float(v)) for t, v in zip(cols, beta)]
+    return [[(0, t, float(v)) for t, v in zip(cols, betas[j])] for j in range(j_fits)]
+
+
+def fit_logistic(df: DataFrame, label: str, terms: list[str], reg_param: float = 0.0,
+                 max_iter: int = 50, tol: float = 1e-9) -> list[tuple[int, str, float]]:
+    """Binary logistic regression by Newton's method on all rows of ``df``
+    (see :func:`fit_logistic_many`). Returns model triples."""
+    return fit_logistic_many(df, label, terms, [(F.lit(True), reg_param)], max_iter, tol)[0]
 
 
 def _assign_expr(centers: np.ndarray, vec: str) -> Column:

@@ -5,10 +5,10 @@
   because the function sees each row independently.
 * :func:`apply_groups_split` -- a per-group function written as two steps, a
   *partial* step that summarises the rows of each group within one batch and a
-  *combine* step that merges a group's summaries. The partial step runs in every
-  task before the shuffle (like a map-side combine), so a group holding a third
-  of all rows is processed by many tasks, and the combine step only sees one
-  small summary per batch.
+  *combine* step that merges the summaries of each group. The partial step runs
+  in every task before the shuffle (like a map-side combine), so a group holding
+  a third of all rows is processed by many tasks, and the combine step only sees
+  one small summary per group and batch.
 """
 
 from __future__ import annotations
@@ -33,15 +33,18 @@ def apply_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 def apply_groups_split(df: DataFrame, by: list[str],
                        partial: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str,
-                       combine: Callable[[pd.DataFrame], pd.DataFrame], result_schema: str) -> DataFrame:
+                       combine: Callable[[pd.DataFrame], pd.DataFrame], result_schema: str,
+                       buckets: int = 64) -> DataFrame:
     """Run a decomposable per-group function over ``by`` groups of any size.
 
     ``partial(pdf)`` gets one Arrow batch holding rows of many groups and returns
     one summary row per group present (with the ``by`` columns) -- typically a
     vectorised ``groupby``. It runs map-side in every task, before any shuffle, so
     a group holding a third of all rows is summarised by all tasks in parallel.
-    ``combine(pdf)`` then gets all summary rows of one group (one per batch at
-    most) and returns the group's result rows.
+    ``combine(pdf)`` gets all summary rows of a set of groups (one row per group
+    and batch) and returns one result row per group, again vectorised; summaries
+    are shuffled into ``buckets`` hash buckets of the group key so each Python
+    call handles many small groups at once.
     """
 
     def run_partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,4 +53,10 @@ def apply_groups_split(df: DataFrame, by: list[str],
                 yield partial(pdf)
 
     partials = df.mapInPandas(run_partial, partial_schema)
-    return partials.groupBy(*by).applyInPandas(combine, result_schema)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(buckets))
+    cols = partials.columns
+
+    def run_combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        return combine(pdf[cols])
+
+    return partials.groupBy(bucket.alias("_bucket")).applyInPandas(run_combine, result_schema)

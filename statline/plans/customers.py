@@ -173,23 +173,20 @@ def _moments_partial(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _moments_combine(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Merge shifted power sums of one user into mean and sample standard deviation."""
+    """Merge shifted power sums per user into mean and sample standard deviation."""
+    c = pdf.groupby("user_id", dropna=False)["shift"].transform("first")
+    a = pdf["shift"] - c
     k = pdf["k"].astype(float)
-    rows = int(pdf["rows"].sum())
-    total = float(k.sum())
-    if total == 0:
-        mean, sd = None, None
-    else:
-        # Move every batch's sums to a common shift, then use the centred form.
-        c = float(pdf["shift"].iloc[0])
-        a = pdf["shift"] - c
-        s = float((pdf["s"] + k * a).sum())
-        ss = float((pdf["ss"] + 2 * a * pdf["s"] + k * a * a).sum())
-        mean = c + s / total
-        var = (ss - s * s / total) / (total - 1) if total >= 2 else None
-        sd = None if var is None else max(var, 0.0) ** 0.5
-    return pd.DataFrame({"user_id": [pdf["user_id"].iloc[0]], "n_user": [rows],
-                         "mean": [mean], "sd": [sd]})
+    t = pdf.assign(_c=c, _s=pdf["s"] + k * a, _ss=pdf["ss"] + 2 * a * pdf["s"] + k * a * a, _k=k)
+    g = t.groupby("user_id", dropna=False).agg(n_user=("rows", "sum"), k=("_k", "sum"), s=("_s", "sum"),
+                                 ss=("_ss", "sum"), c=("_c", "first")).reset_index()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = np.where(g["k"] > 0, g["c"] + g["s"] / g["k"], np.nan)
+        var = np.where(g["k"] >= 2, (g["ss"] - g["s"] ** 2 / g["k"]) / (g["k"] - 1), np.nan)
+    sd = np.sqrt(np.maximum(var, 0.0))
+    return pd.DataFrame({"user_id": g["user_id"], "n_user": g["n_user"].astype("int64"),
+                         "mean": pd.Series(mean).where(g["k"] > 0, None),
+                         "sd": pd.Series(sd).where(g["k"] >= 2, None)})
 
 
 EVENTS_USER_ZSCORE_SQL = """

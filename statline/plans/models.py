@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.time import iso_weekday
 from statline.operators.models import (
-    MODEL_COLUMNS, fit_logistic, indicator_terms, kmeans_fit, linear_predictor, load_terms,
+    MODEL_COLUMNS, fit_logistic, fit_logistic_many, indicator_terms, kmeans_fit, linear_predictor, load_terms,
     logistic_probability, model_frame, new_model_id, newest_model_id, read_model_table, term_column,
     write_model)
 from statline.operators.regression import ols_fit
@@ -36,7 +36,10 @@ def tip_terms(train: DataFrame) -> list[str]:
             *indicator_terms(train, "vendor_id")]
 
 
-def fit_tip_model(train: DataFrame, reg_param: float = 1e-4) -> list[tuple[int, str, float]]:
+TIP_REG = 1e-4
+
+
+def fit_tip_model(train: DataFrame, reg_param: float = TIP_REG) -> list[tuple[int, str, float]]:
     return fit_logistic(train, "tipped", tip_terms(train), reg_param=reg_param)
 
 
@@ -123,14 +126,21 @@ def _score_inline(rows: DataFrame, terms) -> DataFrame:
 
 
 def cross_validate_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-fold cross-validation (fold = trip_id mod 5): held-out size, positives and AUC."""
+    """Five-fold cross-validation (fold = trip_id mod 5): held-out size, positives and AUC.
+
+    The five fits share their data passes (one Newton pass fits all folds).
+    """
     rows = tip_rows(spark, tables_dir).persist()
+    terms = tip_terms(rows)
+    fits = fit_logistic_many(rows, "tipped", terms,
+                             [(F.col("fold") != f, TIP_REG) for f in range(5)])
+    counts = {r["fold"]: r for r in rows.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("tipped"), 1)).alias("p")).collect()}
     out = []
     for fold in range(5):
-        terms = fit_tip_model(rows.where(F.col("fold") != fold))
         test = rows.where(F.col("fold") == fold)
-        c = test.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("tipped"), 1)).alias("p")).first()
-        out.append((fold, int(c["n"]), int(c["p"]), auc(_score_inline(test, terms))))
+        out.append((fold, int(counts[fold]["n"]), int(counts[fold]["p"]),
+                    auc(_score_inline(test, fits[fold]))))
     rows.unpersist()
     return spark.createDataFrame(out, "fold int, n_test bigint, n_positive bigint, auc double")
 
@@ -140,20 +150,21 @@ REG_SETTINGS = [1e-4, 1e-3, 1e-2, 1e-1]
 
 def tune_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pick the L2 strength by 3-fold cross-validation on the training rows
-    (fold = trip_id mod 3), then refit on all training rows and test."""
+    (fold = trip_id mod 3), then refit on all training rows and test.
+    All settings and folds are fitted together in shared data passes."""
     rows = tip_rows(spark, tables_dir).persist()
     train = rows.where(F.col("fold") != TEST_FOLD).withColumn(
         "cv", F.pmod(F.col("trip_id"), F.lit(3)).cast("int"))
+    terms = tip_terms(train)
+    grid = [(reg, k) for reg in REG_SETTINGS for k in range(3)]
+    fits = fit_logistic_many(train, "tipped", terms, [(F.col("cv") != k, reg) for reg, k in grid])
     results = []
-    for reg in REG_SETTINGS:
-        aucs = []
-        for k in range(3):
-            terms = fit_tip_model(train.where(F.col("cv") != k), reg)
-            aucs.append(auc(_score_inline(train.where(F.col("cv") == k), terms)))
+    for i, reg in enumerate(REG_SETTINGS):
+        aucs = [auc(_score_inline(train.where(F.col("cv") == k), fits[i * 3 + k])) for k in range(3)]
         results.append((f"regParam={reg:g}", sum(aucs) / 3.0))
     best = max(range(len(results)), key=lambda i: (results[i][1], -i))
-    terms = fit_tip_model(train, REG_SETTINGS[best])
-    test_auc = auc(_score_inline(rows.where(F.col("fold") == TEST_FOLD), terms))
+    final = fit_logistic_many(train, "tipped", terms, [(F.lit(True), REG_SETTINGS[best])])[0]
+    test_auc = auc(_score_inline(rows.where(F.col("fold") == TEST_FOLD), final))
     rows.unpersist()
     out = [(s, a, i == best, test_auc if i == best else None) for i, (s, a) in enumerate(results)]
     return spark.createDataFrame(out, "setting string, mean_auc double, chosen boolean, test_auc double")

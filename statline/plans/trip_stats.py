@@ -123,26 +123,28 @@ def _slope_partial(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _slope_combine(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Re-centre every chunk's sums on a common origin, then solve the line.
+    """Re-centre every batch's sums on a common origin per cab, then solve the line."""
+    ox = pdf.groupby("medallion", dropna=False)["x0"].transform("first")
+    oy = pdf.groupby("medallion", dropna=False)["y0"].transform("first")
     n = pdf["n"].astype(float)
-    ox, oy = float(pdf["x0"].iloc[0]), float(pdf["y0"].iloc[0])
     ax, ay = pdf["x0"] - ox, pdf["y0"] - oy
-    sx = (pdf["sx"] + n * ax).sum()
-    sy = (pdf["sy"] + n * ay).sum()
-    sxx = (pdf["sxx"] + 2 * ax * pdf["sx"] + n * ax * ax).sum()
-    sxy = (pdf["sxy"] + ax * pdf["sy"] + ay * pdf["sx"] + n * ax * ay).sum()
-    total = float(n.sum())
-    vx = sxx - sx * sx / total
-    constant = pdf["xmin"].min() == pdf["xmax"].max()
-    if total < 2 or constant or vx <= 0:
-        slope = intercept = None
-    else:
-        slope = (sxy - sx * sy / total) / vx
-        intercept = (oy + sy / total) - slope * (ox + sx / total)
-    nt = int(pdf["nt"].sum())
-    mean_tip = float(pdf["st"].sum()) / nt if nt else None
-    return pd.DataFrame({"medallion": [pdf["medallion"].iloc[0]], "n": [int(total)],
-                         "slope": [slope], "intercept": [intercept], "mean_tip_rate": [mean_tip]})
+    t = pdf.assign(
+        _ox=ox, _oy=oy, _n=n, _sx=pdf["sx"] + n * ax, _sy=pdf["sy"] + n * ay,
+        _sxx=pdf["sxx"] + 2 * ax * pdf["sx"] + n * ax * ax,
+        _sxy=pdf["sxy"] + ax * pdf["sy"] + ay * pdf["sx"] + n * ax * ay)
+    g = t.groupby("medallion", dropna=False).agg(
+        n=("_n", "sum"), ox=("_ox", "first"), oy=("_oy", "first"), sx=("_sx", "sum"),
+        sy=("_sy", "sum"), sxx=("_sxx", "sum"), sxy=("_sxy", "sum"), xmin=("xmin", "min"),
+        xmax=("xmax", "max"), nt=("nt", "sum"), st=("st", "sum")).reset_index()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        vx = g["sxx"] - g["sx"] ** 2 / g["n"]
+        ok = (g["n"] >= 2) & (g["xmin"] < g["xmax"]) & (vx > 0)
+        slope = (g["sxy"] - g["sx"] * g["sy"] / g["n"]) / vx
+        intercept = (g["oy"] + g["sy"] / g["n"]) - slope * (g["ox"] + g["sx"] / g["n"])
+        tip = g["st"] / g["nt"]
+    return pd.DataFrame({"medallion": g["medallion"], "n": g["n"].astype("int64"),
+                         "slope": slope.where(ok, None), "intercept": intercept.where(ok, None),
+                         "mean_tip_rate": tip.where(g["nt"] > 0, None)})
 
 
 def per_cab_fare_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
