@@ -47,11 +47,12 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     margin = 3.0 / accuracy
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
+    # One sketch per group answers both bracket ends.
+    m = len(probs)
     sizes = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", lo_p, accuracy).alias("_lo"),
-        F.percentile_approx("_x", hi_p, accuracy).alias("_hi"),
-    )
+        F.percentile_approx("_x", lo_p + hi_p, accuracy).alias("_b"),
+    ).select(*by, "_n", F.slice("_b", 1, m).alias("_lo"), F.slice("_b", m + 1, m).alias("_hi"))
     big = sizes.where(F.col("_n") > exact_limit)
     small_rows = base.join(sizes.where(F.col("_n") <= exact_limit).select(*by), by, "left_semi")
     small = (small_rows.groupBy(*by)
