@@ -13,6 +13,12 @@ def write_partitioned(df: DataFrame, path: str, part_col: str, spread_col: str,
     contiguous span of partition values, so the file count stays near the number
     of partition values, and a partition value holding a large share of the rows
     is still split across several tasks by ``spread_col``.
+
+    The number of write tasks is the session's ``spark.sql.shuffle.partitions``,
+    which a cluster sizes for its data. It is given explicitly because adaptive
+    execution would otherwise merge a small shuffle into a single task, and that
+    task would then create every partition folder one after another.
     """
-    (df.repartitionByRange(part_col, spread_col)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, part_col, spread_col)
      .write.mode(mode).partitionBy(part_col).parquet(path))
