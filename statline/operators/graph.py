@@ -50,24 +50,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .select(F.col("n").alias("node"), F.coalesce("c", "n").alias("component")))
 
 
-def pagerank_dense(spark: SparkSession, weights: DataFrame, nodes: list, damping: float = 0.85,
-                   tol: float = 1e-12, max_iter: int = 1000, max_nodes: int = 20000):
-    """PageRank with dangling-node redistribution on a weighted graph whose node set
-    is a small dimension (checked against ``max_nodes``). The weighted edge list is
-    aggregated by Spark; the power iteration runs on the N x N matrix."""
+def pagerank(spark: SparkSession, weights: DataFrame, nodes: list, damping: float = 0.85,
+             tol: float = 1e-12, max_iter: int = 1000, max_edges: int = 5_000_000):
+    """PageRank with dangling-node redistribution on a weighted graph over a node
+    dimension (``nodes``). Spark aggregates the weighted edge list ``(a, b, w)``; the
+    power iteration then runs on the edge arrays, so memory is linear in the edge
+    count, which is checked against ``max_edges`` before any edge is fetched."""
     n = len(nodes)
-    if n > max_nodes:
-        raise ValueError(f"{n} nodes exceed the dense PageRank limit of {max_nodes}")
+    rows = weights.select("a", "b", "w").limit(max_edges + 1).collect()
+    if len(rows) > max_edges:
+        raise ValueError(f"the graph has more than {max_edges} edges")
     index = {v: i for i, v in enumerate(nodes)}
-    w = np.zeros((n, n))
-    for r in weights.collect():
-        w[index[r["a"]], index[r["b"]]] += float(r["w"])
-    out = w.sum(axis=1)
+    a = np.fromiter((index[r["a"]] for r in rows), dtype=np.int64, count=len(rows))
+    b = np.fromiter((index[r["b"]] for r in rows), dtype=np.int64, count=len(rows))
+    w = np.fromiter((float(r["w"]) for r in rows), dtype=float, count=len(rows))
+    out = np.bincount(a, weights=w, minlength=n)
     dangling = out == 0
-    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=~dangling[:, None])
+    share = w / out[a] if len(rows) else w
     r = np.full(n, 1.0 / n)
     for _ in range(max_iter):
-        nr = (1 - damping) / n + damping * (r @ p + r[dangling].sum() / n)
+        nr = (1 - damping) / n + damping * (np.bincount(b, weights=r[a] * share, minlength=n)
+                                            + r[dangling].sum() / n)
         done = np.abs(nr - r).sum() < tol
         r = nr
         if done:

@@ -107,7 +107,7 @@ def _newton_sums(data: DataFrame, p: int, betas: np.ndarray):
     """Log-loss gradient and Hessian sums of several fits at once.
 
     Fit ``j`` uses the rows whose mask column ``_m<j>`` is 1. numpy does the work
-    per Arrow batch inside the tasks; one row of partial sums per task comes back.
+    per Arrow batch inside the tasks, and each task emits one vector of partial sums.
     """
     j_fits = betas.shape[0]
     xcols = [f"_x{i}" for i in range(p)]
@@ -126,12 +126,19 @@ def _newton_sums(data: DataFrame, p: int, betas: np.ndarray):
                 g[j] += x.T @ ((y - pr[:, j]) * mj)
                 h[j] += (x * (pr[:, j] * (1.0 - pr[:, j]) * mj)[:, None]).T @ x
                 n[j] += mj.sum()
-        yield pd.DataFrame({"n": [n.tolist()], "g": [g.ravel().tolist()], "h": [h.ravel().tolist()]})
-
-    parts = data.mapInPandas(run, "n array<double>, g array<double>, h array<double>").collect()
-    n = np.sum([np.asarray(r["n"]) for r in parts], axis=0)
-    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0).reshape(j_fits, p)
-    h = np.sum([np.asarray(r["h"]) for r in parts], axis=0).reshape(j_fits, p, p)
+        yield pd.DataFrame({"v": [np.concatenate([n, g.ravel(), h.ravel()]).tolist()]})
+
+    # Per-task vectors are summed element-wise by Spark (partial sums before the
+    # shuffle), so the driver receives one vector however many tasks there are.
+    parts = data.mapInPandas(run, "v array<double>")
+    sums = (parts.select(F.posexplode("v").alias("i", "x")).groupBy("i")
+            .agg(F.sum("x").alias("x")).collect())
+    v = np.zeros(j_fits * (1 + p + p * p))
+    for r in sums:
+        v[r["i"]] = r["x"]
+    n = v[:j_fits]
+    g = v[j_fits:j_fits + j_fits * p].reshape(j_fits, p)
+    h = v[j_fits + j_fits * p:].reshape(j_fits, p, p)
     return n, g, h
 
 

@@ -14,7 +14,7 @@ from statline.functions.time import (
     hour_floor, iso_weekday, month_start, seconds_between, week_monday)
 from statline.operators.approx import misra_gries
 from statline.operators.describe import fixed_width_histogram, safe_corr
-from statline.operators.graph import connected_components, pagerank_dense
+from statline.operators.graph import connected_components, pagerank
 from statline.operators.intervals import asof_join, overlapping_pairs
 from statline.operators.quantiles import exact_quantiles, quantiles_wide
 from statline.operators.sampling import bernoulli_sample, poisson_bootstrap_means
@@ -364,19 +364,26 @@ def approx_heavy_cabs(spark: SparkSession, tables_dir: str, min_share: float = 0
                     (F.col("est_rows") / F.col("n")).alias("share_estimate")))
 
 
+MAX_GRAPH_ZONES = 1_000_000
+
+
 def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of city zones in the trip flow graph (damping 0.85)."""
     zones = _zones(spark, tables_dir)
     boxed = zones.where(F.col("min_lat").isNotNull()).select("zone_id", "zone_name")
-    node_rows = boxed.orderBy("zone_id").collect()
+    # Zones are a city dimension; the bound keeps the node list small on the driver.
+    node_rows = boxed.orderBy("zone_id").limit(MAX_GRAPH_ZONES + 1).collect()
+    if len(node_rows) > MAX_GRAPH_ZONES:
+        raise ValueError(f"more than {MAX_GRAPH_ZONES} zones")
     node_ids = [r["zone_id"] for r in node_rows]
     t = fill_zones(clean_trips(_trips(spark, tables_dir)), zones)
-    ids = [int(i) for i in node_ids]
-    w = (t.where(F.col("pickup_zone_filled").isin(ids) & F.col("dropoff_zone_filled").isin(ids)
-                 & (F.col("pickup_zone_filled") != F.col("dropoff_zone_filled")))
+    ids = boxed.select("zone_id")
+    w = (t.where(F.col("pickup_zone_filled") != F.col("dropoff_zone_filled"))
+         .join(ids.withColumnRenamed("zone_id", "pickup_zone_filled"), "pickup_zone_filled", "left_semi")
+         .join(ids.withColumnRenamed("zone_id", "dropoff_zone_filled"), "dropoff_zone_filled", "left_semi")
          .groupBy(F.col("pickup_zone_filled").alias("a"), F.col("dropoff_zone_filled").alias("b"))
          .agg(F.count(F.lit(1)).alias("w")))
-    ranks = pagerank_dense(spark, w, node_ids)
+    ranks = pagerank(spark, w, node_ids)
     out = [(int(z), float(r)) for z, r in zip(node_ids, ranks)]
     rdf = spark.createDataFrame(out, "zone_id int, rank double")
     return boxed.join(rdf, "zone_id").select("zone_id", "zone_name", "rank")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statline.functions.hashing import hmac_sha256_hex, md5_unit
 from statline.operators.approx import misra_gries
 from statline.operators.describe import pairwise_correlations, profile
-from statline.operators.graph import connected_components, pagerank_dense
+from statline.operators.graph import connected_components, pagerank
 from statline.operators.hypothesis import chi_square_independence, one_way_anova, welch_t
 from statline.operators.intervals import asof_join, overlapping_pairs
 from statline.operators.quantiles import exact_quantiles
@@ -212,7 +212,7 @@ def test_connected_components_against_union_find(spark):
 def test_pagerank_fixed_point(spark):
     w = spark.createDataFrame([(1, 2, 3), (2, 1, 1), (2, 3, 1), (3, 1, 2)], "a int, b int, w long")
     nodes = [1, 2, 3, 4]
-    r = pagerank_dense(spark, w, nodes)
+    r = pagerank(spark, w, nodes)
     assert r.sum() == pytest.approx(1.0) and (r > 0).all()
     wm = np.zeros((4, 4))
     wm[0, 1], wm[1, 0], wm[1, 2], wm[2, 0] = 3, 1, 1, 2
