@@ -10,8 +10,8 @@ use Spark's exact ``percentile``. Larger groups use a two-pass bracket search:
 1. a ``percentile_approx`` sketch (rank error at most n / accuracy) gives, for
    each ``p``, bounds ``lo``/``hi`` at ``p -/+ 3 / accuracy``; their ranks lie at
    least 2 n / accuracy >= 40 positions below ``floor(k)`` and above ``ceil(k)``;
-2. one pass counts the values below ``lo`` and tallies the distinct values
-   inside ``[lo, hi]`` -- about ``6 n / accuracy`` rows per group -- from which
+2. one grouped pass counts the values below ``lo`` and tallies the distinct
+   values inside ``[lo, hi]`` -- about ``6 n / accuracy`` rows per group -- from which
    the exact order statistics follow by a running sum.
 
 No task ever holds more than ``exact_limit`` values or one sketch per group, so a
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 DEFAULT_EXACT_LIMIT = 200_000
+# Most groups above the exact limit that are broadcast to their rows (about 100 bytes each).
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float],
@@ -36,10 +38,17 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     Nulls and NaN are ignored; groups with no values give no rows.
     """
     probs = sorted(float(p) for p in probs)
-    if not by:
-        out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, probs,
-                              accuracy, exact_limit)
-        return out.drop("_g")
+    # Groups are keyed by one struct of the group columns: joins on it also match
+    # groups whose key has nulls.
+    key = F.struct(*by) if by else F.struct(F.lit(0).alias("_all"))
+    out = _keyed_quantiles(df.select(key.alias("_g"), F.col(value).alias("_v")), probs,
+                           accuracy, exact_limit)
+    return out.select(*[F.col("_g")[c].alias(c) for c in by], "p", "value")
+
+
+def _keyed_quantiles(df: DataFrame, probs: list[float], accuracy: int,
+                     exact_limit: int) -> DataFrame:
+    by, value = ["_g"], "_v"
     # The bracket bound needs a rank error of many positions: n / accuracy >= 20.
     exact_limit = max(exact_limit, 20 * accuracy)
     x = F.col(value).cast("double")
@@ -47,14 +56,20 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     margin = 3.0 / accuracy
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
-    # One sketch per group answers both bracket ends.
+    # One sketch per group answers both bracket ends. The summary has one small row
+    # per group and is kept, since both paths below read it.
     m = len(probs)
     sizes = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_x", lo_p + hi_p, accuracy).alias("_b"),
-    ).select(*by, "_n", F.slice("_b", 1, m).alias("_lo"), F.slice("_b", m + 1, m).alias("_hi"))
+    ).select(*by, "_n", F.slice("_b", 1, m).alias("_lo"), F.slice("_b", m + 1, m).alias("_hi")).persist()
     big = sizes.where(F.col("_n") > exact_limit)
-    small_rows = base.join(sizes.where(F.col("_n") <= exact_limit).select(*by), by, "left_semi")
+    # Each big group holds more than exact_limit values, so they are few; with the
+    # count checked they are broadcast, and no row is shuffled by its group key to
+    # reach its bracket or to be told apart from the small groups.
+    if big.count() <= MAX_BROADCAST_GROUPS:
+        big = F.broadcast(big)
+    small_rows = base.join(big.select(*by), by, "left_anti")
     small = (small_rows.groupBy(*by)
              .agg(F.percentile("_x", F.array(*[F.lit(p) for p in probs])).alias("_v"))
              .select(*by, F.posexplode("_v").alias("_i", "value"))
@@ -67,31 +82,34 @@ def _bracket_quantiles(base: DataFrame, big: DataFrame, by: list[str],
                        probs: list[float]) -> DataFrame:
     m = len(probs)
     rows = base.join(big, by, "inner")
-    below = rows.groupBy(*by).agg(
-        F.first("_n").alias("_n"),
-        *[F.sum(F.when(F.col("_x") < F.col("_lo")[i], 1).otherwise(0)).alias(f"_b{i}")
-          for i in range(m)])
-    below = below.select(*by, "_n", F.posexplode(F.array(*[F.col(f"_b{i}") for i in range(m)]))
-                         .alias("_i", "_below"))
-    inside = (rows.select(*by, "_x", F.explode(F.filter(
-        F.sequence(F.lit(0), F.lit(m - 1)),
-        lambda i: (F.col("_x") >= F.col("_lo")[i]) & (F.col("_x") <= F.col("_hi")[i]))).alias("_i"))
-        .groupBy(*by, "_i", "_x").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*by, "_i").orderBy("_x")
-    inside = inside.withColumn("_cum", F.sum("_c").over(w))
+    # One grouped pass per group and probability: values below the bracket share
+    # the null key (their count), each distinct value inside the bracket keeps its
+    # own key; values above it are not needed.
+    tally = (rows.select(*by, "_x", "_lo", F.explode(F.filter(
+        F.sequence(F.lit(0), F.lit(m - 1)), lambda i: F.col("_x") <= F.col("_hi")[i])).alias("_i"))
+        .select(*by, "_i", F.when(F.col("_x") >= F.col("_lo")[F.col("_i")], F.col("_x")).alias("_k"))
+        .groupBy(*by, "_i", "_k").agg(F.count(F.lit(1)).alias("_c")))
+    # Ordered with the below-count row first, the running count is the 1-based rank
+    # of the last copy of each value inside the bracket.
+    part = Window.partitionBy(*by, "_i")
+    run = F.sum("_c").over(part.orderBy(F.col("_k").asc_nulls_first())
+                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     p_arr = F.array(*[F.lit(p) for p in probs])
-    j = inside.join(below, [*by, "_i"], "inner").select(
-        *by, "_i", "_x", "_c", "_cum", "_below", "_n",
-        (F.element_at(p_arr, F.col("_i") + 1) * (F.col("_n") - 1)).alias("_k"))
-    j = j.withColumn("_r1", F.floor("_k")).withColumn("_r2", F.ceil("_k"))
-    end = F.col("_below") + F.col("_cum") - 1
+    j = (tally.select(*by, "_i", "_k", "_c", run.alias("_run"),
+                      F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_c"))).over(part),
+                                 F.lit(0)).alias("_below"))
+         .join(big.select(*by, "_n"), by, "inner")
+         .withColumn("_q", F.element_at(p_arr, F.col("_i") + 1) * (F.col("_n") - 1)))
+    j = j.withColumn("_r1", F.floor("_q")).withColumn("_r2", F.ceil("_q"))
+    end = F.col("_run") - 1
+    value = F.col("_k")
     agg = j.groupBy(*by, "_i").agg(
-        F.first("_k").alias("_k"), F.first("_r1").alias("_r1"), F.first("_r2").alias("_r2"),
-        F.first("_below").alias("_below"), F.sum("_c").alias("_inside"),
-        F.min(F.when(end >= F.col("_r1"), F.col("_x"))).alias("_v1"),
-        F.min(F.when(end >= F.col("_r2"), F.col("_x"))).alias("_v2"))
+        F.first("_q").alias("_q"), F.first("_r1").alias("_r1"), F.first("_r2").alias("_r2"),
+        F.first("_below").alias("_below"), F.sum(F.when(value.isNotNull(), F.col("_c"))).alias("_inside"),
+        F.min(F.when(value.isNotNull() & (end >= F.col("_r1")), value)).alias("_v1"),
+        F.min(F.when(value.isNotNull() & (end >= F.col("_r2")), value)).alias("_v2"))
     valid = (F.col("_below") <= F.col("_r1")) & (F.col("_below") + F.col("_inside") >= F.col("_r2") + 1)
-    val = F.col("_v1") + (F.col("_k") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
+    val = F.col("_v1") + (F.col("_q") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
     return agg.select(
         *by, F.element_at(p_arr, F.col("_i") + 1).alias("p"),
         F.when(valid, val).otherwise(

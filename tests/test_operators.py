@@ -39,8 +39,9 @@ def interp_quantile(values, p):
 def test_exact_quantiles_both_paths(spark, exact_limit):
     rnd = random.Random(3)
     rows = []
-    for g in range(3):
-        n = [1, 7, 3000][g]
+    # The largest group has a null key: it must still be its own group on both paths.
+    keys = [0, 1, None]
+    for g, n in zip(keys, [1, 7, 3000]):
         for _ in range(n):
             # Many ties and a heavy value, plus nulls and NaN that must be ignored.
             rows.append((g, float(rnd.choice([rnd.random(), 0.5, 0.5, 2.0]))))
@@ -51,7 +52,8 @@ def test_exact_quantiles_both_paths(spark, exact_limit):
     got = {(r["g"], r["p"]): r["value"]
            for r in exact_quantiles(df, ["g"], "x", probs, accuracy=100,
                                     exact_limit=exact_limit).collect()}
-    for g in range(3):
+    assert {g for g, _ in got} == set(keys)
+    for g in keys:
         vals = [x for gg, x in rows if gg == g and x is not None and not math.isnan(x)]
         for p in probs:
             assert got[(g, p)] == pytest.approx(interp_quantile(vals, p), abs=1e-12)
