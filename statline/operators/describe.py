@@ -24,7 +24,7 @@ def to_long(df: DataFrame, cols: list[str], name_col: str = "column_name",
         [], cols, name_col, value_col)
 
 
-def profile(df: DataFrame, cols: list[str], **quantile_kw) -> DataFrame:
+def profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: n_rows, n_null (null or NaN), mean, stddev, min, quartiles, max.
 
     The columns are unpivoted so every statistic is a grouped aggregate keyed by
@@ -42,7 +42,7 @@ def profile(df: DataFrame, cols: list[str], **quantile_kw) -> DataFrame:
         F.max(v).alias("max"),
     )
     quart = quantiles_wide(long, ["column_name"], "value",
-                           {"q1": 0.25, "median": 0.5, "q3": 0.75}, **quantile_kw)
+                           {"q1": 0.25, "median": 0.5, "q3": 0.75})
     return basic.join(quart, "column_name", "left").select(
         "column_name", "n_rows", "n_null", "mean", "stddev", "min", "q1", "median", "q3", "max")
 

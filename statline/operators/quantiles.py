@@ -1,22 +1,12 @@
-"""Exact quantiles (linear interpolation between order statistics) without
-holding a large group in one task.
+"""Exact quantiles (linear interpolation between order statistics) for groups of any size.
 
 For each group the value at quantile ``p`` is ``v[floor(k)] + (k - floor(k)) *
 (v[ceil(k)] - v[floor(k)])`` with ``k = p (n - 1)`` over the sorted non-null values.
 
-Small groups (at most ``exact_limit`` values, and never fewer than 20 x accuracy)
-use Spark's exact ``percentile``. Larger groups use a two-pass bracket search:
-
-1. a ``percentile_approx`` sketch (rank error at most n / accuracy) gives, for
-   each ``p``, bounds ``lo``/``hi`` at ``p -/+ 3 / accuracy``; their ranks lie at
-   least 2 n / accuracy >= 40 positions below ``floor(k)`` and above ``ceil(k)``;
-2. one grouped pass counts the values below ``lo`` and tallies the distinct
-   values inside ``[lo, hi]`` -- about ``6 n / accuracy`` rows per group -- from which
-   the exact order statistics follow by a running sum.
-
-No task ever holds more than ``exact_limit`` values or one sketch per group, so a
-group holding a third of all rows is handled like any other. If the sketch bound
-were ever violated the query fails loudly instead of returning a wrong value.
+One method serves every size. Equal values of a group are counted first. The counts are
+range-partitioned by (group, value), so a large group is spread over many tasks, and
+written. The total of each group in each partition then places every value in its
+group's order, and only the values at the wanted places go on.
 """
 
 from __future__ import annotations
@@ -24,103 +14,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
-DEFAULT_EXACT_LIMIT = 200_000
-# Most groups above the exact limit that are broadcast to their rows (about 100 bytes each).
-MAX_BROADCAST_GROUPS = 100_000
+from statline.session import stored
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    exact_limit: int = DEFAULT_EXACT_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]) -> DataFrame:
     """Long result: ``by..., p, value`` for every group and probability.
 
-    Nulls and NaN are ignored; groups with no values give no rows.
+    Nulls and NaN are ignored; groups with no values give no rows. A null is a group key
+    like any other.
     """
-    probs = sorted(float(p) for p in probs)
-    # Groups are keyed by one struct of the group columns: joins on it also match
-    # groups whose key has nulls.
+    # One struct of the group columns: joins on it also match keys that hold nulls.
     key = F.struct(*by) if by else F.struct(F.lit(0).alias("_all"))
-    out = _keyed_quantiles(df.select(key.alias("_g"), F.col(value).alias("_v")), probs,
-                           accuracy, exact_limit)
-    return out.select(*[F.col("_g")[c].alias(c) for c in by], "p", "value")
-
-
-def _keyed_quantiles(df: DataFrame, probs: list[float], accuracy: int,
-                     exact_limit: int) -> DataFrame:
-    by, value = ["_g"], "_v"
-    # The bracket bound needs a rank error of many positions: n / accuracy >= 20.
-    exact_limit = max(exact_limit, 20 * accuracy)
-    x = F.col(value).cast("double")
-    base = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    margin = 3.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    # One sketch per group answers both bracket ends. The summary has one small row
-    # per group and is kept, since both paths below read it.
-    m = len(probs)
-    sizes = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", lo_p + hi_p, accuracy).alias("_b"),
-    ).select(*by, "_n", F.slice("_b", 1, m).alias("_lo"), F.slice("_b", m + 1, m).alias("_hi")).persist()
-    big = sizes.where(F.col("_n") > exact_limit)
-    # Each big group holds more than exact_limit values, so they are few; with the
-    # count checked they are broadcast, and no row is shuffled by its group key to
-    # reach its bracket or to be told apart from the small groups.
-    if big.count() <= MAX_BROADCAST_GROUPS:
-        big = F.broadcast(big)
-    small_rows = base.join(big.select(*by), by, "left_anti")
-    small = (small_rows.groupBy(*by)
-             .agg(F.percentile("_x", F.array(*[F.lit(p) for p in probs])).alias("_v"))
-             .select(*by, F.posexplode("_v").alias("_i", "value"))
-             .select(*by, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
-                     .alias("p"), "value"))
-    return small.unionByName(_bracket_quantiles(base, big, by, probs))
-
-
-def _bracket_quantiles(base: DataFrame, big: DataFrame, by: list[str],
-                       probs: list[float]) -> DataFrame:
-    m = len(probs)
-    rows = base.join(big, by, "inner")
-    # One grouped pass per group and probability: values below the bracket share
-    # the null key (their count), each distinct value inside the bracket keeps its
-    # own key; values above it are not needed.
-    tally = (rows.select(*by, "_x", "_lo", F.explode(F.filter(
-        F.sequence(F.lit(0), F.lit(m - 1)), lambda i: F.col("_x") <= F.col("_hi")[i])).alias("_i"))
-        .select(*by, "_i", F.when(F.col("_x") >= F.col("_lo")[F.col("_i")], F.col("_x")).alias("_k"))
-        .groupBy(*by, "_i", "_k").agg(F.count(F.lit(1)).alias("_c")))
-    # Ordered with the below-count row first, the running count is the 1-based rank
-    # of the last copy of each value inside the bracket.
-    part = Window.partitionBy(*by, "_i")
-    run = F.sum("_c").over(part.orderBy(F.col("_k").asc_nulls_first())
-                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    p_arr = F.array(*[F.lit(p) for p in probs])
-    j = (tally.select(*by, "_i", "_k", "_c", run.alias("_run"),
-                      F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_c"))).over(part),
-                                 F.lit(0)).alias("_below"))
-         .join(big.select(*by, "_n"), by, "inner")
-         .withColumn("_q", F.element_at(p_arr, F.col("_i") + 1) * (F.col("_n") - 1)))
-    j = j.withColumn("_r1", F.floor("_q")).withColumn("_r2", F.ceil("_q"))
-    end = F.col("_run") - 1
-    value = F.col("_k")
-    agg = j.groupBy(*by, "_i").agg(
-        F.first("_q").alias("_q"), F.first("_r1").alias("_r1"), F.first("_r2").alias("_r2"),
-        F.first("_below").alias("_below"), F.sum(F.when(value.isNotNull(), F.col("_c"))).alias("_inside"),
-        F.min(F.when(value.isNotNull() & (end >= F.col("_r1")), value)).alias("_v1"),
-        F.min(F.when(value.isNotNull() & (end >= F.col("_r2")), value)).alias("_v2"))
-    valid = (F.col("_below") <= F.col("_r1")) & (F.col("_below") + F.col("_inside") >= F.col("_r2") + 1)
-    val = F.col("_v1") + (F.col("_q") - F.col("_r1")) * (F.col("_v2") - F.col("_v1"))
-    return agg.select(
-        *by, F.element_at(p_arr, F.col("_i") + 1).alias("p"),
-        F.when(valid, val).otherwise(
-            F.raise_error(F.lit("quantile bracket missed its order statistic"))
-        ).cast("double").alias("value"))
-
-
-def quantiles_wide(df: DataFrame, by: list[str], value: str, named: dict[str, float],
-                   **kw) -> DataFrame:
+    values = df.select(key.alias("_g"), F.col(value).cast("double").alias("_x"))
+    counts = (values.where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+              .groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_c")))
+    placed = stored(counts.repartitionByRange("_g", "_x").withColumn("_part", F.spark_partition_id()),
+                    "quantile_counts")
+
+    before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_g", "_part").agg(F.sum("_c").alias("_c")).select(
+        "_g", "_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_earlier"),
+        F.sum("_c").over(Window.partitionBy("_g")).alias("_n"))
+    so_far = Window.partitionBy("_g", "_part").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (placed.select("_g", "_part", "_x", "_c", F.sum("_c").over(so_far).alias("_end"))
+              .join(parts, ["_g", "_part"]).withColumn("_end", F.col("_earlier") + F.col("_end")))
+
+    wanted = F.transform(F.array(*[F.lit(float(p)) for p in sorted(probs)]),
+                         lambda p: F.struct(p.alias("p"), (p * (F.col("_n") - 1)).alias("k")))
+    holds = lambda place: (place >= F.col("_end") - F.col("_c")) & (place < F.col("_end"))
+    hits = ranked.select("_g", "_x", "_end", "_c", F.explode(F.filter(
+        wanted, lambda q: holds(F.floor(q["k"])) | holds(F.ceil(q["k"])))).alias("_q"))
+    ends = hits.groupBy("_g", "_q").agg(F.min("_x").alias("_low"), F.max("_x").alias("_high"))
+    between = F.col("_q.k") - F.floor("_q.k")
+    return ends.select(*[F.col("_g")[c].alias(c) for c in by], F.col("_q.p").alias("p"),
+                       (F.col("_low") + between * (F.col("_high") - F.col("_low"))).alias("value"))
+
+
+def quantiles_wide(df: DataFrame, by: list[str], value: str, named: dict[str, float]) -> DataFrame:
     """Exact quantiles as one column per name, one row per group."""
-    long = exact_quantiles(df, by, value, list(named.values()), **kw)
+    long = exact_quantiles(df, by, value, list(named.values()))
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
             for name, p in named.items()]
     return long.groupBy(*by).agg(*aggs) if by else long.agg(*aggs)

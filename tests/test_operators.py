@@ -35,11 +35,20 @@ def interp_quantile(values, p):
     return v[lo] + (k - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("exact_limit", [0, 10_000])
-def test_exact_quantiles_both_paths(spark, exact_limit):
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_exact_quantiles(spark, partitions):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        _check_exact_quantiles(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def _check_exact_quantiles(spark):
     rnd = random.Random(3)
     rows = []
-    # The largest group has a null key: it must still be its own group on both paths.
+    # The largest group has a null key: it must still be its own group.
     keys = [0, 1, None]
     for g, n in zip(keys, [1, 7, 3000]):
         for _ in range(n):
@@ -50,8 +59,7 @@ def test_exact_quantiles_both_paths(spark, exact_limit):
     df = spark.createDataFrame(rows, "g int, x double").repartition(5)
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
     got = {(r["g"], r["p"]): r["value"]
-           for r in exact_quantiles(df, ["g"], "x", probs, accuracy=100,
-                                    exact_limit=exact_limit).collect()}
+           for r in exact_quantiles(df, ["g"], "x", probs).collect()}
     assert {g for g, _ in got} == set(keys)
     for g in keys:
         vals = [x for gg, x in rows if gg == g and x is not None and not math.isnan(x)]
@@ -169,6 +177,10 @@ def test_hmac_matches_python(spark):
         got = [r["h"] for r in df.select(hmac_sha256_hex("s", key).alias("h")).collect()]
         want = [hmac.new(key.encode(), s.encode(), hashlib.sha256).hexdigest() for s in ["abc", "ü", ""]]
         assert got == want
+        # Made-up ids for the test.
+        plan = df.select(hmac_sha256_hex("s", key).alias("h"))._jdf.queryExecution().toString()
+        inner = bytes(b ^ 0x36 for b in key.encode().ljust(64, b"\0")[:64])
+        assert inner.hex() not in plan.lower() and f"'{key}'" not in plan
 
 
 def test_misra_gries_bound(spark):
