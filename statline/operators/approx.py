@@ -28,7 +28,8 @@ def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
     """Heavy-hitter candidates ``(item, est_rows)`` plus ``n`` (rows seen) from one pass.
 
     Partial summaries (at most ``k`` rows per task) are produced by ``mapInPandas``;
-    the final merge sees ``k`` rows per input partition, never the data.
+    the final merge sees ``k`` rows per input partition, never the data. They are
+    shuffled to it, so that the scan keeps its own tasks.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,4 +54,4 @@ def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
 
     partial = df.select(F.col(item).cast("string").alias(item)).mapInPandas(
         summarise, "item string, c long, n long")
-    return partial.coalesce(1).mapInPandas(merge, "item string, est_rows long, n long")
+    return partial.repartition(1).mapInPandas(merge, "item string, est_rows long, n long")

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from statline.session import checkpoint_cut
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and checksum of distinct edges; equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")),
+                           F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Connected components of an undirected graph: ``(node, component)`` where the
     component label is the smallest node id in it.
 
@@ -18,13 +23,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Components in MapReduce and Beyond", 2014): every round is a few grouped
     aggregates and joins over the edge list, the number of rounds grows with the
     logarithm of the graph size, and the lineage is cut by a reliable checkpoint
-    each round so long chains survive executor loss.
+    each round so long chains survive executor loss. Rounds go on until the edges
+    no longer change.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     nodes = edges.select(F.col(src).alias("n")).union(edges.select(F.col(dst).alias("n"))).distinct()
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = checkpoint_cut(e)
-    for _ in range(max_rounds):
+    seen = _fingerprint(e)
+    while True:
         # Large star: connect every strictly larger neighbour of u to min(N(u) + u).
         both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.min("v").alias("m"))
@@ -39,10 +46,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
               .union(m2.select(F.col("x").alias("a"), F.col("m").alias("b"))))
         ss = ss.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
-        ss = checkpoint_cut(ss)
-        changed = (ss.exceptAll(e).limit(1).count() + e.exceptAll(ss).limit(1).count())
-        e = ss
-        if changed == 0:
+        e = checkpoint_cut(ss)
+        last, seen = seen, _fingerprint(e)
+        if seen == last:
             break
     # At convergence every edge joins a node to its component's smallest node.
     label = e.groupBy("v").agg(F.min("u").alias("c"))
@@ -74,5 +80,5 @@ def pagerank(spark: SparkSession, weights: DataFrame, nodes: list, damping: floa
         done = np.abs(nr - r).sum() < tol
         r = nr
         if done:
-            break
-    return r / r.sum()
+            return r / r.sum()
+    raise RuntimeError(f"PageRank has not converged in {max_iter} iterations")

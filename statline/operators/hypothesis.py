@@ -27,13 +27,13 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
         F.sum("o").alias("n"),
         F.count_distinct(a).alias("n_rows"),
         F.count_distinct(b).alias("n_cols"),
-        F.sum(F.col("o") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("q"),
+        F.sum(F.pow("o", F.lit(2.0)) / (F.col("ra").cast("double") * F.col("cb"))).alias("q"),
     )
     return stats.select(
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         F.col("n_rows").cast("int").alias("n_rows"),
         F.col("n_cols").cast("int").alias("n_cols"),
-        (F.col("q") * F.col("n") - F.col("n")).cast("double").alias("statistic"),
+        (F.col("q") * F.col("n").cast("double") - F.col("n")).cast("double").alias("statistic"),
         ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("int").alias("dof"),
     )
 

@@ -181,6 +181,8 @@ def fit_logistic_many(df: DataFrame, label: str, terms: list[str],
                     active[j] = False
             if not active.any():
                 break
+        else:
+            raise RuntimeError(f"a logistic fit has not converged in {max_iter} iterations")
     finally:
         data.unpersist()
     return [[(0, t, float(v)) for t, v in zip(cols, betas[j])] for j in range(j_fits)]
@@ -206,7 +208,7 @@ def _assign_expr(centers: np.ndarray, vec: str) -> Column:
 
 
 def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
-               max_iter: int = 100, refine_iter: int = 50) -> tuple[np.ndarray, DataFrame]:
+               max_iter: int = 100, refine_iter: int = 500) -> tuple[np.ndarray, DataFrame]:
     """k-means (Euclidean) on an ``array<double>`` column of length ``dim``.
 
     MLlib's k-means|| initialisation and Lloyd iterations do the heavy lifting;
@@ -234,6 +236,8 @@ def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
         centers = new
         if shift == 0.0:
             break
+    else:
+        raise RuntimeError(f"k-means has not converged in {refine_iter} further steps")
     out = pts.drop("_v").withColumn("cluster", _assign_expr(centers, vec))
     pts.unpersist()
     return centers, out

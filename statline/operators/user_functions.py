@@ -34,7 +34,7 @@ def apply_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 def apply_groups_split(df: DataFrame, by: list[str],
                        partial: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str,
                        combine: Callable[[pd.DataFrame], pd.DataFrame], result_schema: str,
-                       buckets: int = 64) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Run a decomposable per-group function over ``by`` groups of any size.
 
     ``partial(pdf)`` gets one Arrow batch holding rows of many groups and returns
@@ -44,8 +44,10 @@ def apply_groups_split(df: DataFrame, by: list[str],
     ``combine(pdf)`` gets all summary rows of a set of groups (one row per group
     and batch) and returns one result row per group, again vectorised; summaries
     are shuffled into ``buckets`` hash buckets of the group key so each Python
-    call handles many small groups at once.
+    call handles many small groups at once. By default there are 16 for each of the
+    session's shuffle partitions, which a cluster sizes for its data.
     """
+    buckets = buckets or 16 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run_partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

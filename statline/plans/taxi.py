@@ -517,10 +517,9 @@ def driver_rating_summary(spark: SparkSession, tables_dir: str, prior_weight: fl
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_s"),
         F.avg("rating").alias("mean_rating"),
         F.avg(F.when(F.col("rating") <= 2, 1.0).otherwise(0.0)).alias("low_share"))
-    # The overall mean from the per-driver table (one row per driver).
-    allw = Window.partitionBy()
-    m = F.sum("_s").over(allw) / F.sum("n_ratings").over(allw)
-    return g.select("hack_license", "n_ratings", "mean_rating",
+    overall = g.agg((F.sum("_s") / F.sum("n_ratings")).alias("_mean"))
+    m = F.col("_mean")
+    return g.join(overall).select("hack_license", "n_ratings", "mean_rating",
                     ((F.col("_s") + prior_weight * m) / (F.col("n_ratings") + prior_weight))
                     .alias("shrunk_rating"), "low_share")
 
