@@ -2,7 +2,7 @@
 high-water mark, and the full version history (SCD type 2) of each trip's fare.
 
 Tables written here are plain Parquet folders. Re-running a step rewrites only
-the partition that step owns (dynamic partition overwrite), which is what makes
+the partitions that step owns (dynamic partition overwrite), which is what makes
 a restart after a stop free of duplicates.
 """
 
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from statline.functions.text import upper_code
 from statline.session import new_run_dir
+from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
 
-LOADED_DDL = "trip_id BIGINT, load_batch DATE, load_run STRING"
-SEEN_DDL = "trip_id BIGINT, n_rows BIGINT, load_run STRING"
-MARK_DDL = "batch DATE, load_run STRING"
+LOADED_DDL = "trip_id BIGINT, load_batch DATE"
+SEEN_DDL = "trip_id BIGINT, n_rows BIGINT, batch DATE"
+MARK_DDL = "batch DATE"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,55 +40,37 @@ def load_trip_batches(spark: SparkSession, raw: DataFrame, store: str,
                       until: dt.date | None = None) -> dt.date | None:
     """Load every arrival batch after the high-water mark up to ``until`` (inclusive).
 
-    A batch is one date of ``ingested_at``. Batches are applied in date order, so a
-    trip belongs to the earliest batch holding one of its rows; applying several
-    pending batches in one job gives the same rows as applying them one by one.
-    New trip_ids are appended; every raw row is counted in the seen log; finally
-    the mark moves to the last batch. The run's partitions are overwritten on a
-    retry, so a stop anywhere before the mark is written leaves no duplicates.
-    Returns the new mark.
+    A batch is one date of ``ingested_at``, and both tables are partitioned by it. All pending
+    dates are written in one job, each to its own partition, and then get one mark each.
+    Readers see nothing beyond the marks. So a stop before the marks leaves nothing behind
+    that counts: the next run writes the same partitions again, whatever has arrived since.
+    New trip_ids go to the earliest date that has one of their rows. Returns the new mark.
     """
     mark = high_water_mark(spark, store)
-    batch = F.to_date("ingested_at")
-    pending = raw.select("trip_id", batch.alias("batch"))
+    pending = raw.select("trip_id", F.to_date("ingested_at").alias("batch"))
     if mark is not None:
         pending = pending.where(F.col("batch") > F.lit(mark))
     if until is not None:
         pending = pending.where(F.col("batch") <= F.lit(until))
-    last = pending.agg(F.max("batch")).first()[0]
-    if last is None:
+    dates = [r["batch"] for r in pending.where("batch IS NOT NULL").select("batch").distinct().orderBy("batch").collect()]
+    if not dates:
         return mark
-    run = f"{mark or 'start'}_{last}"
-    per_trip = pending.groupBy("trip_id").agg(F.min("batch").alias("load_batch"),
-                                              F.count(F.lit(1)).alias("n_rows"))
-    new = per_trip
-    if _exists(spark, f"{store}/trips"):
-        known = (spark.read.schema(LOADED_DDL).parquet(f"{store}/trips")
-                 .where(F.col("load_run") != run).select("trip_id"))
-        new = per_trip.join(known, "trip_id", "left_anti")
-    writer_conf = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    old = {k: spark.conf.get(k, None) for k in writer_conf}
-    for k, v in writer_conf.items():
-        spark.conf.set(k, v)
-    try:
-        (new.select("trip_id", "load_batch", F.lit(run).alias("load_run"))
-         .write.mode("overwrite").partitionBy("load_run").parquet(f"{store}/trips"))
-        (per_trip.select("trip_id", "n_rows", F.lit(run).alias("load_run"))
-         .write.mode("overwrite").partitionBy("load_run").parquet(f"{store}/seen"))
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    spark.createDataFrame([(last, run)], MARK_DDL).write.mode("append").parquet(f"{store}/mark")
-    return last
+    seen = pending.groupBy("trip_id", "batch").agg(F.count(F.lit(1)).alias("n_rows"))
+    new = pending.groupBy("trip_id").agg(F.min("batch").alias("load_batch"))
+    if mark is not None:
+        known = spark.read.schema(LOADED_DDL).parquet(f"{store}/trips").where(F.col("load_batch") <= F.lit(mark))
+        new = new.join(known.select("trip_id"), "trip_id", "left_anti")
+    for df, name, date in ((new, "trips", "load_batch"), (seen, "seen", "batch")):
+        write_partitioned(df, f"{store}/{name}", date, "trip_id", replace_written_only=True)
+    spark.createDataFrame([(d,) for d in dates], MARK_DDL).coalesce(1).write.mode("append").parquet(f"{store}/mark")
+    return dates[-1]
 
 
 def loaded_trips(spark: SparkSession, store: str) -> DataFrame:
-    """The loaded trip table with the number of raw rows seen per trip."""
-    trips = spark.read.schema(LOADED_DDL).parquet(f"{store}/trips")
-    seen = (spark.read.schema(SEEN_DDL).parquet(f"{store}/seen")
+    """The loaded trip table with the number of raw rows seen per trip, up to the high-water mark."""
+    mark = F.lit(high_water_mark(spark, store)).cast("date")
+    trips = spark.read.schema(LOADED_DDL).parquet(f"{store}/trips").where(F.col("load_batch") <= mark)
+    seen = (spark.read.schema(SEEN_DDL).parquet(f"{store}/seen").where(F.col("batch") <= mark)
             .groupBy("trip_id").agg(F.sum("n_rows").cast("int").alias("n_rows_seen")))
     return trips.join(seen, "trip_id", "left").select("trip_id", "load_batch", "n_rows_seen")
 

@@ -14,81 +14,75 @@ from statline.functions.time import minute_floor, month_start
 from statline.sources.sinks import write_partitioned
 
 ERASE_TABLES = ["taxi_trips", "taxi_fares", "trip_feedback"]
-AUDIT_DDL = ("request_id STRING, table_name STRING, rows_before BIGINT, rows_deleted BIGINT, "
-             "rows_after BIGINT, requested_at TIMESTAMP")
-# An erasure request names a handful of people, not a table's worth.
-MAX_REQUEST_SIZE = 100_000
+COMMIT_DDL = ("version BIGINT, request_id STRING, table_name STRING, rows_before BIGINT, "
+              "rows_deleted BIGINT, rows_after BIGINT, committed_at TIMESTAMP")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+class TableStore:
+    """Tables that change together, in versions under one folder.
 
+    A version becomes current with the one file that logs it, after all its tables are
+    written. What a stopped run has written before that is never read, and is overwritten by the
+    next one. Older versions are removed if this object wrote them; those of earlier runs
+    are left to the storage's retention rules.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.written = spark, root, []
+
+    def log(self) -> DataFrame:
+        """One row for each table and committed change."""
+        return self.spark.read.schema(COMMIT_DDL).parquet(f"{self.root}/log")
 
-def latest_version(spark: SparkSession, table_dir: str) -> int:
-    """Highest ``v=<n>`` folder of a versioned table, -1 when there is none."""
-    p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return -1
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(p)
-                if s.getPath().getName().startswith("v=")]
-    return max(versions, default=-1)
+    def version(self) -> int:
+        return self.log().agg(F.max("version")).first()[0]
 
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v={self.version()}/{table}")
 
-def read_current(spark: SparkSession, store: str, table: str) -> DataFrame:
-    v = latest_version(spark, f"{store}/{table}")
-    if v < 0:
-        raise ValueError(f"{table} has no version in {store}")
-    return spark.read.parquet(f"{store}/{table}/v={v}")
+    def commit(self, version: int, tables: dict[str, DataFrame] | None, rows: list[tuple]) -> None:
+        """Write ``tables`` as ``version`` if given, then log it with ``rows``: request, table, rows before, deleted and after."""
+        for name, df in (tables or {}).items():
+            df.write.mode("overwrite").parquet(f"{self.root}/v={version}/{name}")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        log = self.spark.createDataFrame([(version, *row, now) for row in rows], COMMIT_DDL)
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        if tables:
+            for old in self.written:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={old}")
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.written = [version]
 
 
-def write_version(df: DataFrame, store: str, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{store}/{table}/v={version}")
+def stage_tables(store: TableStore, tables: dict[str, DataFrame]) -> None:
+    """Write the first version of the tables."""
+    store.commit(0, tables, [(None, name, None, None, None) for name in tables])
 
 
-def erase_drivers(spark: SparkSession, store: str, licenses: list[str],
-                  request_id: str | None = None) -> DataFrame:
+def erase_drivers(store: TableStore, licenses: list[str], request_id: str | None = None) -> DataFrame:
     """Delete every record of the given drivers from the stored trip, fare and feedback tables.
 
     Trip rows of the drivers go; fare rows go when they name a listed driver or
     belong to a deleted trip; feedback rows go when they belong to a deleted trip.
-    Each table gets a new version without those rows (older versions stay until
-    the storage retention removes them), and one audit row per table is appended.
-    A rerun finds nothing to delete and writes no new version.
+    All three tables switch to their new version together, with the audit row of each, so
+    a run that stops before has changed nothing and can be repeated. A rerun after the
+    end finds nothing to delete and writes no new version.
     """
-    if len(licenses) > MAX_REQUEST_SIZE:
-        raise ValueError("erasure request too large")
-    request_id = request_id or uuid.uuid4().hex
-    req = spark.createDataFrame([(x,) for x in sorted(set(licenses))], "hack_license STRING")
-    trips = read_current(spark, store, "taxi_trips")
-    fares = read_current(spark, store, "taxi_fares")
-    feedback = read_current(spark, store, "trip_feedback")
-    # The request is small (checked above), so it is broadcast to every task.
-    hit = F.broadcast(req)
-    gone_trips = trips.join(hit, "hack_license", "left_semi").select("trip_id").distinct()
+    spark, request_id, version = store.spark, request_id or uuid.uuid4().hex, store.version()
+    hit = spark.createDataFrame([(x,) for x in sorted(set(licenses))], "hack_license STRING")
+    before = {t: store.read(t) for t in ERASE_TABLES}
+    gone_trips = before["taxi_trips"].join(hit, "hack_license", "left_semi").select("trip_id").distinct()
     keep = {
-        "taxi_trips": trips.join(hit, "hack_license", "left_anti"),
-        "taxi_fares": fares.join(hit, "hack_license", "left_anti").join(gone_trips, "trip_id", "left_anti"),
-        "trip_feedback": feedback.join(gone_trips, "trip_id", "left_anti"),
+        "taxi_trips": before["taxi_trips"].join(hit, "hack_license", "left_anti"),
+        "taxi_fares": before["taxi_fares"].join(hit, "hack_license", "left_anti").join(gone_trips, "trip_id", "left_anti"),
+        "trip_feedback": before["trip_feedback"].join(gone_trips, "trip_id", "left_anti"),
     }
-    before = {"taxi_trips": trips, "taxi_fares": fares, "trip_feedback": feedback}
     counts = {t: (before[t].count(), keep[t].count()) for t in ERASE_TABLES}
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(request_id, t, b, b - a, a, now) for t, (b, a) in counts.items()]
-    if any(b != a for b, a in counts.values()):
-        for t in ERASE_TABLES:
-            v = latest_version(spark, f"{store}/{t}")
-            write_version(keep[t], store, t, v + 1)
-    audit = spark.createDataFrame(rows, AUDIT_DDL)
-    audit.coalesce(1).write.mode("append").parquet(f"{store}/_erasure_audit")
-    return audit.select("table_name", "rows_before", "rows_deleted", "rows_after")
-
-
-def stage_tables(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> None:
-    """Write version 0 of each managed table."""
-    for name, df in tables.items():
-        write_version(df, store, name, 0)
+    rows = [(request_id, t, b, b - a, a) for t, (b, a) in counts.items()]
+    changed = any(b != a for b, a in counts.values())
+    store.commit(version + changed, keep if changed else None, rows)
+    return spark.createDataFrame([row[1:] for row in rows],
+                                 "table_name STRING, rows_before BIGINT, rows_deleted BIGINT, rows_after BIGINT")
 
 
 def pseudonymize_trips(trips: DataFrame, key: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, part_col: str, spread_col: str,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", replace_written_only: bool = False) -> None:
     """Write ``df`` partitioned by ``part_col`` with few files per partition.
 
+    With ``replace_written_only``, overwriting keeps the partitions that ``df`` has no rows for.
+
     Rows are range-partitioned on (``part_col``, ``spread_col``): each task writes a
     contiguous span of partition values, so the file count stays near the number
     of partition values, and a partition value holding a large share of the rows
@@ -19,6 +21,7 @@ def write_partitioned(df: DataFrame, path: str, part_col: str, spread_col: str,
     execution would otherwise merge a small shuffle into a single task, and that
     task would then create every partition folder one after another.
     """
+    overwritten = "dynamic" if replace_written_only else "static"
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(tasks, part_col, spread_col)
-     .write.mode(mode).partitionBy(part_col).parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", overwritten).partitionBy(part_col).parquet(path))
