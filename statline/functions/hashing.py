@@ -1,9 +1,10 @@
-"""Deterministic hashing for splits, samples and pseudonyms, all JVM-side."""
+"""Deterministic hashing for splits, samples and pseudonyms."""
 
 from __future__ import annotations
 
-import hashlib
+import hmac
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,16 +25,20 @@ def md5_unit(seed: int | str, key) -> Column:
 def hmac_sha256_hex(value, key: str) -> Column:
     """Lower-case hex HMAC-SHA-256 of the UTF-8 text under a UTF-8 key (RFC 2104).
 
-    The padded inner and outer keys are computed once on the driver; the two
-    SHA-256 rounds run as native ``sha2`` expressions on the executors.
+    A vectorised function holds the key, so neither the key nor anything that it could
+    be worked out from is a literal of the query plan, which event logs keep.
     """
-    block = 64
-    k = key.encode("utf-8")
-    if len(k) > block:
-        k = hashlib.sha256(k).digest()
-    k = k.ljust(block, b"\x00")
-    ipad = bytes(b ^ 0x36 for b in k)
-    opad = bytes(b ^ 0x5C for b in k)
-    v = F.col(value) if isinstance(value, str) else value
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), F.encode(v, "UTF-8")), 256))
-    return F.sha2(F.concat(F.lit(opad), inner), 256)
+    @F.pandas_udf("string")
+    def keyed_hash(values: pd.Series) -> pd.Series:
+        start = hmac.new(key.encode(), digestmod="sha256")
+
+        def digest(text: str | None) -> str | None:
+            if text is None:
+                return None
+            own = start.copy()
+            own.update(text.encode())
+            return own.hexdigest()
+
+        return values.map(digest)
+
+    return keyed_hash(F.col(value) if isinstance(value, str) else value)

@@ -165,9 +165,9 @@ def _moments_partial(pdf: pd.DataFrame) -> pd.DataFrame:
     """Per user in one batch: rows, non-null values and their power sums about a shift."""
     v = pdf["value"].astype(float)
     g = pdf.assign(_v=v, _k=v.notna().astype("int64"))
-    shift = g.groupby("user_id")["_v"].transform("first").fillna(0.0)
+    shift = g.groupby("user_id", dropna=False)["_v"].transform("first").fillna(0.0)
     g = g.assign(_d=g["_v"] - shift, _d2=(g["_v"] - shift) ** 2, _shift=shift)
-    agg = g.groupby("user_id").agg(rows=("user_id", "size"), k=("_k", "sum"),
+    agg = g.groupby("user_id", dropna=False).agg(rows=("_k", "size"), k=("_k", "sum"),
                                    s=("_d", "sum"), ss=("_d2", "sum"), shift=("_shift", "first"))
     return agg.reset_index()
 
@@ -195,7 +195,7 @@ WITH s AS (SELECT user_id, count(*) n_user, avg(value) m, stddev_samp(value) sd,
 SELECT event_id, e.user_id, value,
        CASE WHEN value IS NULL OR k < 2 OR sd = 0 OR sd IS NULL THEN NULL ELSE (value - m) / sd END AS z,
        n_user
-FROM events e JOIN s USING (user_id)
+FROM events e JOIN s ON e.user_id IS NOT DISTINCT FROM s.user_id
 """
 
 
@@ -209,12 +209,14 @@ def events_user_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     events = read_table(spark, tables_dir, "events").select("event_id", "user_id", "value")
     stats = apply_groups_split(
-        events.select("user_id", "value"), ["user_id"],
-        _moments_partial, "user_id long, rows long, k long, s double, ss double, shift double",
-        _moments_combine, "user_id long, n_user long, mean double, sd double")
+        events.select(F.col("user_id").cast("string").alias("user_id"), "value"), ["user_id"],
+        _moments_partial, "user_id string, rows long, k long, s double, ss double, shift double",
+        _moments_combine, "user_id string, n_user long, mean double, sd double")
     z = (F.col("value") - F.col("mean")) / F.col("sd")
-    return (events.join(stats, "user_id", "inner")
-            .select("event_id", "user_id", "value",
+    # Events without a user are one group; the text form keeps null ids apart from numbers in pandas.
+    same_user = events["user_id"].cast("string").eqNullSafe(stats["user_id"])
+    return (events.join(stats, same_user)
+            .select("event_id", events["user_id"], "value",
                     F.when(F.col("value").isNotNull() & (F.col("sd") > 0), z).alias("z"),
                     "n_user"))
 

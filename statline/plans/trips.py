@@ -147,18 +147,26 @@ def _fare_order_key() -> Column:
         F.col("pickup_datetime").alias("k11"))
 
 
-def current_fares(fares: DataFrame) -> DataFrame:
+#: Records of a trip are ordered by these columns in turn, nulls lowest; the greatest one is current.
+FARE_ORDER = ["updated_at", "total_amount", "fare_amount", "tip_amount", "payment_type", "surcharge",
+              "mta_tax", "tolls_amount", "medallion", "hack_license", "pickup_datetime"]
+
+
+def current_fares(fares: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest fare record per trip_id plus ``n_versions`` (distinct updated_at).
 
-    One grouped aggregate (partial aggregation before the shuffle): ``max_by``
-    over the ordering key picks the winning record.
+    With ``columns``, only trip_id and these are returned, and no fare column is read that
+    neither they nor the order before them need. One grouped aggregate (partial aggregation
+    before the shuffle) picks the greatest record.
     """
     norm = fares.withColumn("payment_type", upper_code("payment_type"))
-    rec = F.struct(*[F.col(c) for c in FARE_COLUMNS])
-    g = norm.groupBy("trip_id").agg(
-        F.max_by(rec, _fare_order_key()).alias("r"),
-        F.count_distinct("updated_at").cast("int").alias("n_versions"))
-    return g.select("r.*", "n_versions")
+    wanted = columns or [c for c in FARE_COLUMNS if c != "trip_id"]
+    needed = FARE_ORDER[:max(4, *(FARE_ORDER.index(c) + 1 for c in wanted))]
+    record = F.max(F.struct(*needed)).alias("r")
+    if columns:
+        return norm.groupBy("trip_id").agg(record).select("trip_id", *(f"r.{c}" for c in columns))
+    return (norm.groupBy("trip_id").agg(record, F.count_distinct("updated_at").cast("int").alias("n_versions"))
+            .select("trip_id", *(f"r.{c}" for c in wanted), "n_versions"))
 
 
 UPSERT_FARES_SQL = """
@@ -256,8 +264,7 @@ def fact_rows(trips: DataFrame, fares: DataFrame, zones: DataFrame | None = None
         "trip_id", "medallion", "hack_license", "vendor_id", "rate_code", "pickup_datetime",
         "passenger_count", "trip_distance", "trip_time_in_secs", "pickup_zone", "dropoff_zone",
         *extra)
-    f = current_fares(fares).select("trip_id", "payment_type", "fare_amount", "tip_amount",
-                                    "total_amount")
+    f = current_fares(fares, ["payment_type", "fare_amount", "tip_amount", "total_amount"])
     j = t.join(f, "trip_id", "inner")
     tip = F.col("tip_amount")
     return j.select(
