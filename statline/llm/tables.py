@@ -1,10 +1,9 @@
-"""Reading the text tables, and intermediate tables in the shared folder."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statline.session import new_run_dir
 from statline.sources.tables import table_path
 
 #: Column types of the input tables, in file order.
@@ -19,14 +18,3 @@ SCHEMAS = {
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the text tables with its declared columns."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    Later steps then start from files that every executor can read: nothing is
-    computed twice, and a lost executor costs only its running tasks.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
