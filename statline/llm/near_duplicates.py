@@ -13,8 +13,8 @@ Steps:
 3. Within a key, every class is paired with the smallest doc_id and with the ``BEFORE`` classes
    before it in an order that differs from key to key. That is linear in the size of the key,
    and a document meets other partners under each of its keys.
-4. Pairs are confirmed on the full shingle sets of the texts: first one partner for each
-   class; then all remaining pairs that the links found so far leave unconnected.
+4. Pairs are confirmed on the full shingle sets of the texts, in two rounds: one partner for each
+   class, then all pairs that the links of the first round haven't put in one group.
 
 Two documents at the threshold of 0.75 share at least one key with a probability of 0.9999.
 """
@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.llm.shingles import shingle_sets
-from statline.llm.tables import read_corpus, stored
+from statline.llm.tables import read_corpus
 from statline.llm.text_arrays import mix, text_blocks
 from statline.operators.graph import connected_components
+from statline.session import stored
 
 MIN_PERCENT = 75
 HALVES = 12
@@ -102,29 +103,37 @@ def _confirmed(batches):
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of class representatives, a < b, that share a table key."""
+def _shared_half_keys(classes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``own``, its half-keys that other classes have too."""
     halves = classes.select("doc_id", F.posexplode("half_keys").alias("half", "value"))
     shared = halves.groupBy("half", "value").count().where("count > 1").select("half", "value")
-    own = halves.join(shared, ["half", "value"], "left_semi").groupBy("doc_id").agg(
+    return halves.join(shared, ["half", "value"], "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("half", "value")).alias("own"))
-    left = own.select("doc_id", "own", F.explode(F.filter("own", lambda x: x["half"] < HALVES)).alias("left"))
-    keys = (left.select("doc_id", "left", F.explode(F.filter("own", lambda x: x["half"] >= HALVES)).alias("right"))
-            .select("doc_id", F.xxhash64("left", "right").alias("key")))
-    by_id = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc_id"), "doc_id")
-    partners = (keys.select("doc_id", F.first("doc_id").over(by_id).alias("smallest"),
-                            *(F.lag("doc_id", k).over(shuffled).alias(f"before_{k}") for k in range(1, BEFORE + 1)))
-                .select("doc_id", F.explode(F.array("smallest", *(f"before_{k}" for k in range(1, BEFORE + 1)))).alias("other")))
-    return (partners.where("other != doc_id")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+
+
+def _partners(halves: DataFrame, before: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of classes of different groups that share a table key.
+
+    Within a key a class is paired with the smallest doc_id and the ``before`` classes before it.
+    """
+    left = halves.select("doc_id", "group", "own", F.explode(F.filter("own", lambda x: x["half"] < HALVES)).alias("left"))
+    keys = (left.select("doc_id", "group", "left", F.explode(F.filter("own", lambda x: x["half"] >= HALVES)).alias("right"))
+            .select(F.struct("doc_id", "group").alias("doc"), F.xxhash64("left", "right").alias("key")))
+    by_id = Window.partitionBy("key").orderBy("doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc.doc_id"), "doc.doc_id")
+    others = [F.first("doc").over(by_id), *(F.lag("doc", k).over(shuffled) for k in range(1, before + 1))]
+    met = keys.select("doc", F.array(*others).alias("others"))
+    return (met.select("doc", F.explode(F.filter("others", lambda x: x["group"] != F.col("doc.group"))).alias("other"))
+            .select(F.least("doc.doc_id", "other.doc_id").alias("a"), F.greatest("doc.doc_id", "other.doc_id").alias("b")).distinct())
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-    return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .mapInArrow(_confirmed, "a BIGINT, b BIGINT"))
+    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Pairs grow with the corpus, so they are merged with the texts and never sent to every task.
+    compared = stored(texts.join(members.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near_duplicate_texts")
+    side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirmed, "a BIGINT, b BIGINT")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -146,23 +155,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed_classes = named.join(classes.select("doc_id", "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi"
                                 ).dropDuplicates(["doc_id"])
     sketches = signed_classes.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
-    pairs = _candidate_pairs(signed_classes)
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(*(F.col(c).alias(f"{c}_{side}" if c != "doc_id" else side)
-                                             for c in sketches.columns)), side)
-    pairs = stored(pairs.mapInArrow(_likely, "a BIGINT, b BIGINT"), "near_duplicate_pairs")
-
-    members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    compared = stored(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near_duplicate_texts")
-    first = pairs.groupBy("b").agg(F.min("a").alias("a"))
-    links = stored(_confirm(first, compared), "near_duplicate_links")
-    groups = connected_components(links, "a", "b")
-    rest = pairs.join(first, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
-    rest = rest.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    links = links.unionByName(stored(_confirm(rest, compared), "near_duplicate_links"))
-    groups = connected_components(links, "a", "b")
+    halves = stored(_shared_half_keys(signed_classes), "near_duplicate_half_keys")
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sketches.select(*(F.col(c).alias(f"{c}_{side}" if c != "doc_id" else side)
+                                                 for c in sketches.columns)), side)
+        return pairs.mapInArrow(_likely, "a BIGINT, b BIGINT")
+
+    tested = links = None
+    grouped = halves.withColumn("group", F.col("doc_id"))
+    for before in (0, BEFORE):
+        pairs = _partners(grouped, before)
+        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = stored(likely(pairs), "near_duplicate_pairs")
+        found = stored(_confirm(pairs, texts), "near_duplicate_links")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, "a", "b")
+        grouped = (halves.join(groups, halves["doc_id"] == groups["node"], "left")
+                   .select("doc_id", "own", F.coalesce("component", "doc_id").alias("group")))
 
     named_groups = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
                     .where("n_docs > 1 OR component IS NOT NULL")
