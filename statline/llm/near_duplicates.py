@@ -182,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b")
             .join(named_groups, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
             .select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 

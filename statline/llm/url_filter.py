@@ -99,26 +99,29 @@ def lexical_features(urls: list[str | None], blocked: tuple[dict[str, float], di
     return rows
 
 
+def _blocked_shares(names: list[str], is_blocked: np.ndarray, usual: float) -> dict[str, float]:
+    """Share of blocked URLs for each suffix, smoothed with ten URLs of the usual share."""
+    distinct, which = np.unique(np.array(names, dtype=str), return_inverse=True)
+    blocked, n = np.bincount(which, is_blocked, len(distinct)), np.bincount(which, minlength=len(distinct))
+    return dict(zip(distinct.tolist(), ((blocked + 10 * usual) / (n + 10)).tolist()))
+
+
 def fit_url_model(urls: list[str], is_blocked: np.ndarray) -> UrlModel:
-    """Learn from labelled URLs. Suffix statistics are smoothed with ten URLs of the usual share.
+    """Learn from labelled URLs.
 
-    While learning, a URL's own label is left out of its suffixes' shares, which else would give it away.
+    While learning, the suffix statistics of each half of the URLs come from the other half, so
+    that no URL's own label is in them.
     """
     usual = float(is_blocked.mean())
-    pairs = [suffixes(*split_url(u)) for u in urls]
-    blocked, own = [], []
-    for k in range(2):
-        names = [p[k] for p in pairs]
-        sums: dict[str, list[float]] = {}
-        for name, y in zip(names, is_blocked):
-            entry = sums.setdefault(name, [0.0, 0])
-            entry[0] += y
-            entry[1] += 1
-        blocked.append({name: (s + 10 * usual) / (n + 10) for name, (s, n) in sums.items()})
-        own.append([(sums[name][0] - y + 10 * usual) / (sums[name][1] + 9) for name, y in zip(names, is_blocked)])
-    x = lexical_features(urls, tuple(blocked), usual)
-    x[:, -2:] = np.column_stack(own)
-    return UrlModel(fit_boosted_trees(x, is_blocked), tuple(blocked), usual)
+    names = list(zip(*(suffixes(*split_url(u)) for u in urls)))
+    blocked = tuple(_blocked_shares(own, is_blocked, usual) for own in names)
+    x = lexical_features(urls, blocked, usual)
+    half = np.arange(len(urls)) % 2
+    for k, own in enumerate(names):
+        for side in (0, 1):
+            other = _blocked_shares([s for s, h in zip(own, half) if h != side], is_blocked[half != side], usual)
+            x[half == side, k - 2] = [other.get(s, usual) for s, h in zip(own, half) if h == side]
+    return UrlModel(fit_boosted_trees(x, is_blocked), blocked, usual)
 
 
 def apply_rules(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
