@@ -28,6 +28,8 @@ from statline.llm.token_files import tokenizer_file
 from statline.session import stored
 
 CHUNK_CHARS = 1 << 16
+#: Ids that are decoded together; a longer document is decoded alone.
+DECODE_IDS = 1 << 18
 #: How pieces write a space. The character itself in a text is encoded as its bytes.
 SPACE_MARK = "▁"
 
@@ -189,9 +191,17 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         pieces = load_pieces(model_path)
         for batch in batches:
             column = batch.column("token_ids").fill_null([])
-            lengths = np.diff(column.offsets.to_numpy())
-            decoded = pieces.decode(column.flatten().to_numpy(zero_copy_only=False), lengths)
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.string())], names=[*batch.schema.names, "decoded"])
+            ends = np.cumsum(np.diff(column.offsets.to_numpy()))
+            first = 0
+            while first < len(ends):
+                done = ends[first - 1] if first else 0
+                last = max(int(np.searchsorted(ends, done + DECODE_IDS, side="right")), first + 1)
+                part = column.slice(first, last - first)
+                lengths = np.diff(ends[first:last], prepend=done)
+                decoded = pieces.decode(part.flatten().to_numpy(zero_copy_only=False), lengths)
+                own = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([*own.columns, decoded.cast(pa.string())], names=[*own.schema.names, "decoded"])
+                first = last
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(texts, f"{_columns(encoded)}, decoded STRING")

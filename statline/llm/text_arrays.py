@@ -3,7 +3,7 @@
 The Python operators of this package get Arrow batches. An Arrow string column is
 already one run of bytes plus offsets, so words, hashes and counts of all its texts are
 found with a few array operations and no loop over texts. Batches are worked on in
-blocks of a few megabytes, which bounds memory; a longer text is a block of its own.
+blocks of half a megabyte, which bounds memory; a longer text is a block of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 LONG_SPAN = 512
 
 #: Space and the control characters tab to carriage return.
