@@ -104,27 +104,32 @@ def _confirmed(batches):
 
 
 def _shared_half_keys(classes: DataFrame) -> DataFrame:
-    """``doc_id`` and ``own``, its half-keys that other classes have too."""
-    halves = classes.select("doc_id", F.posexplode("half_keys").alias("half", "value"))
+    """``doc_id``, the ``size`` of its set, and ``own``, its half-keys that other classes have too."""
+    halves = classes.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("half_keys").alias("half", "value"))
     shared = halves.groupBy("half", "value").count().where("count > 1").select("half", "value")
-    return halves.join(shared, ["half", "value"], "left_semi").groupBy("doc_id").agg(
+    return halves.join(shared, ["half", "value"], "left_semi").groupBy("doc_id", "size").agg(
         F.collect_list(F.struct("half", "value")).alias("own"))
 
 
 def _partners(halves: DataFrame, before: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of classes of different groups that share a table key.
+    """Pairs (a, b), a < b, of classes of different groups, with the number of table keys at which they met.
 
-    Within a key a class is paired with the smallest doc_id and the ``before`` classes before it.
+    Within a key a class meets the smallest doc_id and the ``before`` classes before it. Sets whose
+    sizes rule the threshold out make no pair.
     """
-    left = halves.select("doc_id", "group", "own", F.explode(F.filter("own", lambda x: x["half"] < HALVES)).alias("left"))
-    keys = (left.select("doc_id", "group", "left", F.explode(F.filter("own", lambda x: x["half"] >= HALVES)).alias("right"))
-            .select(F.struct("doc_id", "group").alias("doc"), F.xxhash64("left", "right").alias("key")))
+    doc = ["doc_id", "group", "size"]
+    left = halves.select(*doc, "own", F.explode(F.filter("own", lambda x: x["half"] < HALVES)).alias("left"))
+    keys = (left.select(*doc, "left", F.explode(F.filter("own", lambda x: x["half"] >= HALVES)).alias("right"))
+            .select(F.struct(*doc).alias("doc"), F.xxhash64("left", "right").alias("key")))
     by_id = Window.partitionBy("key").orderBy("doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
     shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc.doc_id"), "doc.doc_id")
     others = [F.first("doc").over(by_id), *(F.lag("doc", k).over(shuffled) for k in range(1, before + 1))]
     met = keys.select("doc", F.array(*others).alias("others"))
-    return (met.select("doc", F.explode(F.filter("others", lambda x: x["group"] != F.col("doc.group"))).alias("other"))
-            .select(F.least("doc.doc_id", "other.doc_id").alias("a"), F.greatest("doc.doc_id", "other.doc_id").alias("b")).distinct())
+    possible = lambda x: (x["group"] != F.col("doc.group")) & (
+        100 * F.least(x["size"], "doc.size") >= MIN_PERCENT * F.greatest(x["size"], "doc.size"))
+    return (met.select("doc", F.explode(F.filter("others", possible)).alias("other"))
+            .groupBy(F.least("doc.doc_id", "other.doc_id").alias("a"), F.greatest("doc.doc_id", "other.doc_id").alias("b"))
+            .agg(F.count("*").alias("n_keys")))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -167,14 +172,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grouped = halves.withColumn("group", F.col("doc_id"))
     for before in (0, BEFORE):
         pairs = _partners(grouped, before)
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("n_keys", -F.col("a"))).alias("a")) if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(likely(pairs), "near_duplicate_pairs")
         found = stored(_confirm(pairs, texts), "near_duplicate_links")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links, "a", "b")
         grouped = (halves.join(groups, halves["doc_id"] == groups["node"], "left")
-                   .select("doc_id", "own", F.coalesce("component", "doc_id").alias("group")))
+                   .select("doc_id", "size", "own", F.coalesce("component", "doc_id").alias("group")))
 
     named_groups = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
                     .where("n_docs > 1 OR component IS NOT NULL")
