@@ -18,6 +18,7 @@ from statline.plans.trips import FACTS_DDL, clean_trips, facts, gap_filled_weath
 from statline.session import new_run_dir
 from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
+from statline.streaming.state_tables import commit_version, next_version, read_state
 
 TIP_NUMERIC = ["trip_distance", "minutes", "pickup_hour", "weekday", "passenger_count"]
 TIP_KIND = "logistic"
@@ -52,9 +53,10 @@ def train_tip_model_to(spark: SparkSession, tables_dir: str, model_path: str) ->
     return model_id
 
 
-def train_tip_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the tip classifier and append it to a model table; returns the new model's rows."""
-    path = new_run_dir(spark, "tip_models") + "/models"
+def train_tip_classifier(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Fit the tip classifier and append it to the model table in folder ``models`` (a fresh one by
+    default), which keeps all earlier models; returns the new model's rows."""
+    path = models or new_run_dir(spark, "tip_models") + "/models"
     model_id = train_tip_model_to(spark, tables_dir, path)
     return read_model_table(spark, path).where(F.col("model_id") == model_id).select(*MODEL_COLUMNS)
 
@@ -170,20 +172,30 @@ def tune_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "setting string, mean_auc double, chosen boolean, test_auc double")
 
 
-def batch_score_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every fact row with the newest stored tip model and write the scores
-    partitioned by pickup month; rerunning for the same model replaces its scores."""
-    run = new_run_dir(spark, "tip_scoring")
-    models = f"{run}/models"
-    train_tip_model_to(spark, tables_dir, models)
+SCORE_DDL = "trip_id BIGINT, probability DOUBLE, pickup_month DATE"
+
+
+def batch_score_trips(spark: SparkSession, tables_dir: str, models: str | None = None,
+                      scores: str | None = None) -> DataFrame:
+    """Score every fact row with the newest tip model of the model table in folder ``models``.
+
+    The scores go to the folder ``scores``, partitioned by pickup month. Each run commits a new
+    version of the model's scores, which replaces the one before. Without ``models`` a model is
+    trained first, and without ``scores`` the folder is a fresh one.
+    """
+    if models is None:
+        models = new_run_dir(spark, "tip_models") + "/models"
+        train_tip_model_to(spark, tables_dir, models)
     model_id = newest_model_id(spark, models, TIP_KIND)
     f = facts(spark, tables_dir)
     scored = score_with_stored(spark, f, models, model_id).select(
         "trip_id", F.lit(model_id).alias("model_id"), "probability",
         month_start("pickup_datetime").alias("pickup_month"))
-    out = f"{run}/scores/model_id={model_id}"
-    write_partitioned(scored.drop("model_id"), out, "pickup_month", "trip_id")
-    return (spark.read.schema("trip_id BIGINT, probability DOUBLE, pickup_month DATE").parquet(out)
+    store = f"{scores or new_run_dir(spark, 'tip_scores')}/model_id={model_id}"
+    version = next_version(spark, store)
+    write_partitioned(scored.drop("model_id"), f"{store}/scores/v={version}", "pickup_month", "trip_id")
+    commit_version(spark, store, version)
+    return (read_state(spark, store, {"scores": SCORE_DDL})["scores"]
             .select("trip_id", F.lit(model_id).alias("model_id"), "probability"))
 
 

@@ -17,6 +17,7 @@ from statline.functions.time import hour_floor, iso_weekday, month_start
 from statline.session import new_run_dir
 from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
+from statline.streaming.state_tables import next_version, read_state, versioned_sink
 
 # ---------------------------------------------------------------------------
 # Trip validation
@@ -221,23 +222,26 @@ def fares_from_state(state: DataFrame) -> DataFrame:
     return state.select("r.*", F.size("versions").cast("int").alias("n_versions"))
 
 
-def upsert_fares(spark: SparkSession, tables_dir: str, n_batches: int = 2) -> DataFrame:
-    """Merge the fare feed into a stored current-fare table, batch by batch.
+def upsert_fare_records(fares: DataFrame, store: str, n_batches: int = 2) -> DataFrame:
+    """Merge fare records into the current-fare table in folder ``store``, batch by batch.
 
-    The feed is cut into ``n_batches`` batches by a row hash (so not in time
-    order); each merged state is written to storage before the next batch, and a
-    restart simply re-merges from the last written state.
+    The table is made by the first run, and later runs insert and update by trip_id. Records
+    are cut into ``n_batches`` batches by a row hash (so not in time order). Each batch
+    commits a new version of the table. After a stop the same call goes on from the last
+    committed one, and merging a record again changes nothing.
     """
-    fares = read_table(spark, tables_dir, "taxi_fares")
-    run = new_run_dir(spark, "upsert_fares")
+    spark = fares.sparkSession
+    schemas = {"fares": CURRENT_FARES_STATE_DDL}
+    merge = versioned_sink(store, schemas, lambda old, new: {"fares": merge_fares(old and old["fares"], new)})
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fares.columns]), F.lit(n_batches))
-    state = None
     for b in range(n_batches):
-        merged = merge_fares(state, fares.where(bucket == b))
-        path = f"{run}/state-{b}"
-        merged.write.mode("overwrite").parquet(path)
-        state = spark.read.schema(CURRENT_FARES_STATE_DDL).parquet(path)
-    return fares_from_state(state)
+        merge(fares.where(bucket == b), next_version(spark, store))
+    return fares_from_state(read_state(spark, store, schemas)["fares"])
+
+
+def upsert_fares(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the fare feed into the current-fare table in ``store`` (a fresh folder by default)."""
+    return upsert_fare_records(read_table(spark, tables_dir, "taxi_fares"), store or new_run_dir(spark, "current_fares"))
 
 
 FACT_COLUMNS = [

@@ -44,7 +44,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statline.plans.trips import CURRENT_FARES_STATE_DDL, merge_fares
 from statline.session import new_run_dir
-from statline.sources.replay import arrival_slots, write_slots
+from statline.sources.replay import landed_stream, replay
 from statline.sources.tables import SCHEMAS, read_table
 from statline.streaming.state_tables import read_state, versioned_sink
 
@@ -49,18 +49,13 @@ def fare_stream_daily_revenue(spark: SparkSession, tables_dir: str, n_slots: int
     """Replay the fare feed in updated_at order through a stream with one stop and
     restart; returns the final daily revenue table."""
     run = new_run_dir(spark, "fare_stream")
-    slotted = arrival_slots(read_table(spark, tables_dir, "taxi_fares"), "updated_at", n_slots).persist()
     landing, store, ck = f"{run}/landing", f"{run}/state", f"{run}/ck"
     schemas = {"fares": CURRENT_FARES_STATE_DDL, "daily": DAILY_DDL}
     sink = versioned_sink(store, schemas, _merge)
-    half = n_slots // 2
-    for part in (range(0, half), range(half, n_slots)):
-        write_slots(slotted, landing, part)
-        src = spark.readStream.schema(FARE_DDL).option("maxFilesPerTrigger", 1).parquet(landing)
-        q = (src.drop("slot").writeStream.foreachBatch(sink).option("checkpointLocation", ck)
+    for _ in replay(read_table(spark, tables_dir, "taxi_fares"), "updated_at", landing, n_slots):
+        q = (landed_stream(spark, FARE_DDL, landing).writeStream.foreachBatch(sink).option("checkpointLocation", ck)
              .trigger(availableNow=True).start())
         q.awaitTermination()
-    slotted.unpersist()
     return read_state(spark, store, schemas)["daily"].select("day", "n_trips", "revenue", "tips")
 
 

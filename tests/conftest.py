@@ -51,7 +51,7 @@ def spark():
     s = build_session(master="local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="statline-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="statline-tests-"))
     yield s
 
 
