@@ -4,6 +4,8 @@ forecast. Models are stored as rows; scoring reads them back from storage."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from statline.operators.models import (
 from statline.operators.regression import ols_fit
 from statline.plans.taxi import hourly_trip_counts
 from statline.plans.trips import FACTS_DDL, clean_trips, facts, gap_filled_weather, month_start
-from statline.session import new_run_dir
+from statline.session import new_run_dir, stored
 from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
 from statline.streaming.state_tables import commit_version, next_version, read_state
@@ -302,32 +304,44 @@ def kmeans_pickup_hotspots(spark: SparkSession, tables_dir: str, k: int = 4) ->
     return spark.createDataFrame(rows, "cluster int, centroid_lat double, centroid_lon double, n_points bigint")
 
 
-def demand_forecast_hourly(spark: SparkSession, tables_dir: str, holdout_days: int = 14,
-                           station: int = 101) -> DataFrame:
-    """Forecast trips per hour for the final two weeks from earlier history and weather.
+WEATHER = ["temp_c", "precip_mm", "snow_cm", "wind_kph"]
+FORECAST_DDL = "hour TIMESTAMP_NTZ, trips BIGINT, forecast DOUBLE, baseline DOUBLE"
+
+
+def forecast_hours(known: DataFrame, days: int, recent_days: int = 28) -> DataFrame:
+    """Trips expected in each hour of the ``days`` after the last hour of ``known``.
 
-    Model: least squares on the training period's hour-of-week mean (a seasonal
-    profile learned from training hours only) plus temperature, precipitation,
-    snow and wind. Returns, for each held-out hour, the actual count, the forecast
-    and the seasonal-profile baseline, so accuracy can be judged out of sample.
+    ``known`` has one row per hour: ``hour``, ``trips`` and the weather. The model is least squares
+    on the mean of the hour of the week and the weather. Weather to come isn't known, so each hour
+    of the day gets its mean of the last ``recent_days``. Returns ``hour``, ``forecast`` and
+    ``baseline``, the mean of the hour of the week alone.
     """
-    hours = hourly_trip_counts(spark, tables_dir)
-    wx = (gap_filled_weather(read_table(spark, tables_dir, "weather_hourly")
-                             .where(F.col("station_id") == station))
-          .select(F.col("obs_hour").alias("hour"), "temp_c", "precip_mm", "snow_cm", "wind_kph"))
-    d = (hours.join(wx, "hour", "left")
-         .withColumn("how", (iso_weekday("hour") - 1) * 24 + F.hour("hour")))
-    cut = d.agg(F.max("hour")).first()[0]
-    import datetime as _dt
-    cutoff = cut - _dt.timedelta(days=holdout_days)
-    train = d.where(F.col("hour") <= F.lit(cutoff))
-    profile = train.groupBy("how").agg(F.avg("trips").alias("seasonal"))
-    d = d.join(F.broadcast(profile), "how", "left").fillna(0.0, ["seasonal"])
-    feats = ["seasonal", "temp_c", "precip_mm", "snow_cm", "wind_kph"]
-    filled = d.fillna(0.0, feats[1:])
-    res = ols_fit(filled.where(F.col("hour") <= F.lit(cutoff)), "trips", feats)
-    terms = [(0, t, c) for t, c in zip(res.terms, res.coefficients)]
-    test = filled.where(F.col("hour") > F.lit(cutoff))
-    return test.select("hour", F.col("trips").cast("long").alias("trips"),
-                       F.greatest(linear_predictor(terms), F.lit(0.0)).alias("forecast"),
-                       F.col("seasonal").alias("baseline"))
+    week_hour = ((iso_weekday("hour") - 1) * 24 + F.hour("hour")).alias("week_hour")
+    profile = known.groupBy(week_hour).agg(F.avg("trips").alias("seasonal"))
+    fit = ols_fit(known.select("*", week_hour).join(profile, "week_hour").dropna(subset=WEATHER), "trips", ["seasonal", *WEATHER])
+    terms = [(0, t, c) for t, c in zip(fit.terms, fit.coefficients)]
+    last = known.agg(F.max("hour").alias("last"))
+    recent = (known.join(last, F.col("hour") > F.col("last") - F.make_dt_interval(F.lit(recent_days)))
+              .groupBy(F.hour("hour").alias("day_hour")).agg(*(F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in WEATHER)))
+    ahead = last.select(F.explode(F.expr(f"sequence(last + INTERVAL 1 HOUR, last + INTERVAL {days} DAY, INTERVAL 1 HOUR)")).alias("hour"))
+    return (ahead.select("hour", week_hour, F.hour("hour").alias("day_hour"))
+            .join(profile, "week_hour", "left").join(recent, "day_hour", "left").fillna(0.0, ["seasonal", *WEATHER])
+            .select("hour", F.greatest(linear_predictor(terms), F.lit(0.0)).alias("forecast"), F.col("seasonal").alias("baseline")))
+
+
+def demand_forecast_hourly(spark: SparkSession, tables_dir: str, days: int = 14, station: int = 101) -> DataFrame:
+    """Forecast trips per hour for the ``days`` after the data, and for the last ``days`` in it.
+
+    The second part is forecast from earlier hours only, so its actual ``trips`` show how good the
+    forecast is; hours to come have null there. Without trips the result is empty.
+    """
+    weather = (gap_filled_weather(read_table(spark, tables_dir, "weather_hourly").where(F.col("station_id") == station))
+               .select(F.col("obs_hour").alias("hour"), *WEATHER))
+    known = stored(hourly_trip_counts(spark, tables_dir).join(weather, "hour", "left"), "hourly_demand")
+    last = known.agg(F.max("hour")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], FORECAST_DDL)
+    earlier = known.where(F.col("hour") <= F.lit((last - dt.timedelta(days=days)).isoformat(" ")).cast("timestamp_ntz"))
+    both = forecast_hours(earlier, days).unionByName(forecast_hours(known, days))
+    return both.join(known.select("hour", F.col("trips").cast("bigint").alias("trips")), "hour", "left").select(
+        "hour", "trips", "forecast", "baseline")
