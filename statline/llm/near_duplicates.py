@@ -10,13 +10,14 @@ Steps:
 1. One pass over the texts makes each document's half-keys, the size of its shingle set and
    a 128-bit identity of the set. Documents with equal sets form a class and go on as one row.
 2. Half-keys that occur once cannot make a shared key, so only shared ones are paired.
-3. Within a key, every class is paired with the smallest doc_id and with the ``BEFORE`` classes
-   before it in an order that differs from key to key. That is linear in the size of the key,
-   and a document meets other partners under each of its keys.
-4. Pairs are confirmed on the full shingle sets of the texts, in two rounds: one partner for each
-   class, then all pairs that the links of the first round haven't put in one group.
-
-Two documents at the threshold of 0.75 share at least one key with a probability of 0.9999.
+3. Within a key, every class is paired with the smallest doc_id. Of these partners, the one with the
+   most shared keys is confirmed on the full shingle sets of the texts. That links most copies.
+4. All classes that still share a key with another group are joined exactly: sets that reach the
+   threshold have one of their rarest shingles in common, so only those are compared, and only
+   across groups. A passage that many texts quote is not among the rarest of long texts.
+
+Two documents at the threshold of 0.75 share at least one key with a probability of 0.9999, and
+those that share one are compared or already linked, however many others have it.
 """
 
 from __future__ import annotations
@@ -35,10 +36,13 @@ from statline.session import stored
 MIN_PERCENT = 75
 HALVES = 12
 HASHES_EACH = 2
-BEFORE = 3
 #: Equal bytes of two sketches below which a pair isn't compared; at the threshold 36 of 48
 #: are expected, and fewer than 21 are seen once in a million pairs.
 MIN_EQUAL = 21
+#: Counters for how common shingles are. Shingles that share one only look more common.
+COUNTERS = 1 << 17
+#: Sets with one rare shingle are joined in squares of about so many on a side.
+SQUARE = 1000
 
 _RNG = np.random.default_rng(20)
 _FLIPS = _RNG.integers(0, 2**63, 2 * HALVES * HASHES_EACH, dtype=np.uint64)
@@ -103,6 +107,31 @@ def _confirmed(batches):
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _shingle_counts(batches):
+    """How many sets have a shingle of each counter."""
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            counts += np.bincount((shingle_sets(block)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+
+def _rarest(batches, counts: np.ndarray):
+    """The rarest shingles of each set, so many that two sets at the threshold have one in common, with their places."""
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            shingles, sizes = shingle_sets(block)
+            own = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)], own))
+            place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rare = place <= (sizes + -MIN_PERCENT * sizes // 100)[own]
+            columns = [batch.column(c).slice(block.first, block.last - block.first).take(pa.array(own[rare])) for c in ("doc_id", "group")]
+            yield pa.RecordBatch.from_arrays([
+                *columns, pa.array(sizes[own[rare]].astype(np.int64)), pa.array(place[rare]), pa.array(shingles[order][rare].view(np.int64)),
+            ], names=["doc_id", "group", "size", "place", "shingle"])
+
+
 def _shared_half_keys(classes: DataFrame) -> DataFrame:
     """``doc_id``, the ``size`` of its set, and ``own``, its half-keys that other classes have too."""
     halves = classes.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("half_keys").alias("half", "value"))
@@ -111,25 +140,59 @@ def _shared_half_keys(classes: DataFrame) -> DataFrame:
         F.collect_list(F.struct("half", "value")).alias("own"))
 
 
-def _partners(halves: DataFrame, before: int) -> DataFrame:
-    """Pairs (a, b), a < b, of classes of different groups, with the number of table keys at which they met.
-
-    Within a key a class meets the smallest doc_id and the ``before`` classes before it. Sets whose
-    sizes rule the threshold out make no pair.
-    """
+def _table_keys(halves: DataFrame) -> DataFrame:
+    """``doc`` (its id, group and size) and ``key`` for every pair of a left and a right half-key."""
     doc = ["doc_id", "group", "size"]
     left = halves.select(*doc, "own", F.explode(F.filter("own", lambda x: x["half"] < HALVES)).alias("left"))
-    keys = (left.select(*doc, "left", F.explode(F.filter("own", lambda x: x["half"] >= HALVES)).alias("right"))
+    return (left.select(*doc, "left", F.explode(F.filter("own", lambda x: x["half"] >= HALVES)).alias("right"))
             .select(F.struct(*doc).alias("doc"), F.xxhash64("left", "right").alias("key")))
+
+
+def _first_partners(halves: DataFrame) -> DataFrame:
+    """A pair (a, b), a < b, for each class b that shares a key with a smaller doc_id.
+
+    Of the smallest doc_ids of its keys, ``a`` is the one at most keys. Sets whose sizes rule the
+    threshold out make no pair.
+    """
     by_id = Window.partitionBy("key").orderBy("doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    shuffled = Window.partitionBy("key").orderBy(F.xxhash64("key", "doc.doc_id"), "doc.doc_id")
-    others = [F.first("doc").over(by_id), *(F.lag("doc", k).over(shuffled) for k in range(1, before + 1))]
-    met = keys.select("doc", F.array(*others).alias("others"))
-    possible = lambda x: (x["group"] != F.col("doc.group")) & (
-        100 * F.least(x["size"], "doc.size") >= MIN_PERCENT * F.greatest(x["size"], "doc.size"))
-    return (met.select("doc", F.explode(F.filter("others", possible)).alias("other"))
-            .groupBy(F.least("doc.doc_id", "other.doc_id").alias("a"), F.greatest("doc.doc_id", "other.doc_id").alias("b"))
-            .agg(F.count("*").alias("n_keys")))
+    return (_table_keys(halves).select("doc", F.first("doc").over(by_id).alias("other"))
+            .where((F.col("other.doc_id") < F.col("doc.doc_id")) & (
+                100 * F.least("other.size", "doc.size") >= MIN_PERCENT * F.greatest("other.size", "doc.size")))
+            .groupBy(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b")).agg(F.count("*").alias("n_keys"))
+            .groupBy("b").agg(F.max_by("a", F.struct("n_keys", -F.col("a"))).alias("a")))
+
+
+def _unsettled(halves: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of the classes that share a key with a class of another group."""
+    keys = _table_keys(halves)
+    mixed = keys.groupBy("key").agg(F.min("doc.group").alias("least"), F.max("doc.group").alias("most")).where("least < most")
+    return keys.join(mixed, "key", "left_semi").select("doc.doc_id", "doc.group").distinct()
+
+
+def _rare_pairs(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b), a < b, of different groups in ``classes`` whose sets may reach the threshold.
+
+    Shingles have one order, the rarest first. Sets at the threshold share one within the first
+    quarter of both, and at the first that they share enough must follow in both.
+    """
+    members = stored(texts.join(classes.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "near_duplicate_unsettled")
+    counted = members.mapInArrow(_shingle_counts, "counter BIGINT, n BIGINT").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    rare = stored(members.mapInArrow(lambda b: _rarest(b, counts), "doc_id BIGINT, group BIGINT, size BIGINT, place BIGINT, shingle BIGINT"),
+                  "near_duplicate_rare")
+    shared = (rare.groupBy("shingle").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+              .where("least < most").select("shingle", F.ceil(F.col("n") / SQUARE).alias("strips")))
+    split = stored(rare.join(shared, "shingle").withColumn("strip", F.pmod(F.xxhash64("doc_id"), "strips")), "near_duplicate_shared")
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        return split.select("shingle", F.col("strip").alias(own), F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias(other),
+                            *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "group", "size", "place")))
+
+    a, b = side("a", "row", "column").alias("a"), side("b", "column", "row").alias("b")
+    possible = F.expr(f"""a.shingle = b.shingle AND a.row = b.row AND a.column = b.column AND doc_id_a < doc_id_b AND group_a <> group_b
+        AND {100 + MIN_PERCENT} * least(size_a - place_a, size_b - place_b) >= {MIN_PERCENT} * (size_a + size_b)""")
+    return a.join(b, possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -168,18 +231,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                                  for c in sketches.columns)), side)
         return pairs.mapInArrow(_likely, "a BIGINT, b BIGINT")
 
-    tested = links = None
+    def links(pairs: DataFrame) -> DataFrame:
+        return stored(_confirm(stored(likely(pairs), "near_duplicate_pairs"), texts), "near_duplicate_links")
+
     grouped = halves.withColumn("group", F.col("doc_id"))
-    for before in (0, BEFORE):
-        pairs = _partners(grouped, before)
-        pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("n_keys", -F.col("a"))).alias("a")) if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(likely(pairs), "near_duplicate_pairs")
-        found = stored(_confirm(pairs, texts), "near_duplicate_links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links, "a", "b")
-        grouped = (halves.join(groups, halves["doc_id"] == groups["node"], "left")
-                   .select("doc_id", "size", "own", F.coalesce("component", "doc_id").alias("group")))
+    first = links(_first_partners(grouped))
+    groups = connected_components(first, "a", "b")
+    grouped = (halves.join(groups, halves["doc_id"] == groups["node"], "left")
+               .select("doc_id", "size", "own", F.coalesce("component", "doc_id").alias("group")))
+    groups = connected_components(first.unionByName(links(_rare_pairs(_unsettled(grouped), texts))), "a", "b")
 
     named_groups = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
                     .where("n_docs > 1 OR component IS NOT NULL")
