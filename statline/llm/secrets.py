@@ -36,11 +36,12 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: A string of 20 or more letters and digits that stands alone and has small and capital letters and two digits.
-BARE = (r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z_+-]*[0-9][A-Za-z_+-]*[0-9])(?=[A-Z0-9_+-]*[a-z])(?=[a-z0-9_+-]*[A-Z])"
-        r"[A-Za-z0-9_+-]{20,}(?![A-Za-z0-9+/_=.-])")
+#: A whole run of 20 or more letters, digits and +/_.- with small and capital letters and two digits. An equals sign may
+#: come before it, its padding belongs to it, and the full stop of a sentence doesn't.
+BARE = (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9][A-Za-z+/_.-]*[0-9])(?=[A-Z0-9+/_.-]*[a-z])(?=[a-z0-9+/_.-]*[A-Z])"
+        r"[A-Za-z0-9+/_.-]{19,}[A-Za-z0-9+/_-](?:={1,2}(?![A-Za-z0-9+/_=.-]))?")
 #: What every match of a kind contains; most texts are done with after this test.
-HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": r"[0-9a-f]{24}", "bare": r"[A-Za-z0-9_+-]{20}"}
+HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": r"[0-9a-f]{24}", "bare": r"[A-Za-z0-9+/_.-]{20}"}
 SPAN = "array<struct<start:bigint,kind_rank:int,kind:string,end:bigint,value:string>>"
 
 
