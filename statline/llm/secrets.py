@@ -26,7 +26,6 @@ from statline.session import stored
 
 #: At most so many sources may hold a live credential.
 MAX_OWNERS = 2
-MAX_DOCUMENTS = 10
 MASK = "[secret]"
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
@@ -64,13 +63,13 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, lea
     return F.when(text.rlike(HINTS[kind]), found).otherwise(F.array()).cast(SPAN)
 
 
-def scan_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
     """Find credentials in whole texts.
 
     Returns for each document with a finding ``doc_id`` and ``found``, an array of structs
     ``start, kind_rank, kind, end, value, n_documents, n_owners, live`` in order of place.
-    ``live`` is true if at most ``max_owners`` sources and ``max_documents`` documents have the
-    value. ``docs`` needs ``doc_id, text, source``; a null source is an owner of its own. A null
+    ``live`` is true if at most ``max_owners`` sources have the value, in however many documents.
+    ``docs`` needs ``doc_id, text, source``; a null source is an owner of its own. A null
     text has no findings, and neither has a row without doc_id. Rows that repeat a doc_id
     are one document, whose findings are given once.
     """
@@ -84,7 +83,7 @@ def scan_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS, max_documents: i
     # Distinct pairs first: a value in a third of all documents is then counted in parts.
     count = lambda by: each.select("hash", by).distinct().groupBy("hash").agg(F.count("*").alias(f"n_{by}"))
     owned = count("doc_id").join(count("owner"), "hash")
-    live = (F.col("n_owner") <= max_owners) & (F.col("n_doc_id") <= max_documents)
+    live = F.col("n_owner") <= max_owners
     judged = each.join(owned, "hash").withColumn("live", live).where((F.col("span.kind") != "bare") | F.col("live"))
     return judged.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
         "span.start", "span.kind_rank", "span.kind", "span.end", "span.value",
