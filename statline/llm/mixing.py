@@ -5,7 +5,8 @@ before slot (i - 1) / w and must have run by slot i / w. Of the blocks that may
 the earliest deadline takes the next slot. All deadlines are then met, and at every slot each
 source has had its weight's share of blocks to within less than one block.
 
-Weights are whole shares of a cycle of slots. At the end of a cycle every source has had
+Weights are rounded to whole shares of a cycle of slots. The cycle is as long as the input has
+blocks, so rounding adds less than one block to the deviation of a share of one slot or more. At the end of a cycle every source has had
 exactly its share, so the schedule repeats: it is worked out for one cycle, and the slot of any
 block follows from its number alone. No task has to see the schedule as a whole.
 """
@@ -13,7 +14,10 @@ block follows from its number alone. No task has to see the schedule as a whole.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,35 +32,34 @@ PARTS = 4096
 def cycle_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
     """Whole shares of a cycle that are nearest to the weights, at least one for each source.
 
-    The cycle is longer than ``cycle`` if there are more than a tenth as many sources.
+    The cycle is longer than ``cycle`` if there are more than a tenth as many sources, and by the
+    slots that raise shares below one.
     """
     cycle = max(cycle, 10 * len(weights))
     total = sum(weights.values())
-    exact = {s: 1 + w / total * (cycle - len(weights)) for s, w in weights.items()}
+    exact = {s: w / total * cycle for s, w in weights.items()}
     shares = {s: int(x) for s, x in exact.items()}
     by_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
     for s in by_rest[:cycle - sum(shares.values())]:
         shares[s] += 1
-    return shares
+    return {s: max(n, 1) for s, n in shares.items()}
 
 
-def cycle_slots(shares: dict[str, int]) -> list[tuple[str, int, int]]:
+def cycle_slots(shares: dict[str, int]) -> Iterator[tuple[str, int, int]]:
     """Earliest deadline first over one cycle: (source, number of the block in the cycle, slot)."""
     cycle = sum(shares.values())
     window = lambda s, i: (i * cycle // shares[s], -(-(i + 1) * cycle // shares[s]))
     waiting = [(window(s, 0)[0], s, 0) for s in shares]
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
-    slots = []
     for slot in range(cycle):
         while waiting and waiting[0][0] <= slot:
             _, s, i = heapq.heappop(waiting)
             heapq.heappush(ready, (window(s, i)[1], s, i))
         _, s, i = heapq.heappop(ready)
-        slots.append((s, i, slot))
+        yield s, i, slot
         if i + 1 < shares[s]:
             heapq.heappush(waiting, (window(s, i + 1)[0], s, i + 1))
-    return slots
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.7) -> dict[str, float]:
@@ -75,8 +78,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_rows: int = BL
     counts as the source named by the empty string. Columns of ``docs`` with the two names are replaced.
     """
     spark = docs.sparkSession
-    shares = cycle_shares(weights) if weights else {}
-    slots = spark.createDataFrame(cycle_slots(shares), "source STRING, in_cycle BIGINT, slot BIGINT")
+    shares = cycle_shares(weights, max(CYCLE, -(-docs.count() // block_rows))) if weights else {}
+
+    def schedule(batches):
+        for _ in batches:
+            for some in batched(cycle_slots(shares), 10_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*some)], names=["source", "in_cycle", "slot"])
+
+    slots = spark.range(0, 1, 1, 1).mapInArrow(schedule, "source STRING, in_cycle BIGINT, slot BIGINT")
     own_share = spark.createDataFrame(list(shares.items()), "source STRING, share BIGINT")
 
     hashed = F.xxhash64("doc_id")
@@ -88,12 +97,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_rows: int = BL
              .groupBy("source", "part").count()
              .select("source", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")))
     place = F.col("earlier") + F.row_number().over(Window.partitionBy("source", "part").orderBy("order", "doc_id")) - 1
-    # A cycle has at most ten slots for each weight that the caller gave, so these two are small.
+    # The shares are as few as the weights that the caller gave; the slots grow with the input.
     return (rows.join(parts, ["source", "part"]).withColumn("place", place)
             .join(F.broadcast(own_share), "source", "left")
             .withColumn("block", F.expr(f"place div {block_rows}"))
             .withColumn("in_cycle", F.expr("block % share"))
-            .join(F.broadcast(slots), ["source", "in_cycle"], "left")
+            .join(slots, ["source", "in_cycle"], "left")
             .select("row.*", (F.expr("block div share") * sum(shares.values()) + F.col("slot")).alias("mix_slot"),
                     F.when(F.col("slot").isNotNull(), F.col("place") % block_rows).otherwise(F.col("place")).alias("mix_row")))
 
