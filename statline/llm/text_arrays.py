@@ -64,12 +64,12 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Text
         first = last
 
 
-def word_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without white space), and where each text's words begin.
+def word_spans(block: TextBlock, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without white space, or the bytes set in ``between``), and where each text's words begin.
 
     Text i has the words ``first[i]`` to ``first[i + 1]``.
     """
-    inside = ~IS_SPACE[block.data]
+    inside = ~between[block.data]
     fresh = block.starts_mask()
     before = np.empty_like(inside)
     before[:1] = False
