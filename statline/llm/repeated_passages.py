@@ -102,28 +102,31 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                     pa.array((versions[row] << _BYTE_BITS) + first - block.bounds[text]), pa.array(counts)], schema=_PIECES)
 
 
-def merge_transforms(shards: list[np.ndarray], depth: int) -> np.ndarray:
-    """For each place of all shards, joined, a number that suffixes share if their first ``depth`` symbols are equal.
+def merge_transforms(shards: list[np.ndarray], depth: int, places: np.ndarray) -> np.ndarray:
+    """Numbers for the suffixes at ``places``; those with equal first ``depth`` symbols get the same one.
 
-    A shard holds sequences that each end with a 0. Numbers of suffixes that are shorter than
-    ``depth`` have no meaning.
+    A shard holds sequences that each end with a 0, and places count through all shards. Each
+    suffix must have ``depth`` symbols before its 0.
     """
     orders = [order_suffixes(shard) for shard in shards]
     starts = np.cumsum([0, *map(len, shards)])
     symbols = np.concatenate([shard[order - 1] for shard, order in zip(shards, orders)]).astype(np.uint8)
-    before = np.empty(len(symbols), np.int32)
+    before, rank = np.empty((2, len(symbols)), np.int32)
     for start, order, end in zip(starts, orders, starts[1:]):
+        # From each rank to that of the suffix one symbol longer: the transform's last-to-first mapping.
         before[next_ranks(symbols[start:end]) + start] = np.arange(start, end)
-    # next_ranks leads from a suffix to the one a symbol later, so its inverse leads back.
-    merged, interval = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
+        rank[order + start] = np.arange(start, end)
+    # A round makes each suffix one symbol longer, so the wanted ones begin ``depth`` symbols further on.
+    merged = np.sort(rank[places + depth])
+    interval = np.zeros(len(merged), np.int32)
     for _ in range(depth):
         led = symbols[merged]
         order = np.argsort(led, kind="stable")
         led, interval, merged = led[order], interval[order], before[merged[order]]
         interval = np.cumsum(np.concatenate([[False], (led[1:] != led[:-1]) | (interval[1:] != interval[:-1])]), dtype=np.int32)
-    numbers = np.empty(len(symbols), np.int32)
-    numbers[np.concatenate([order + start for order, start in zip(orders, starts)])[merged]] = interval
-    return numbers
+    number = np.empty(len(symbols), np.int32)
+    number[merged] = interval
+    return number[rank[places]]
 
 
 def _later_strings(docs: np.ndarray, places: np.ndarray, counts: np.ndarray, texts: pa.Array, length: int) -> pa.RecordBatch:
@@ -135,8 +138,7 @@ def _later_strings(docs: np.ndarray, places: np.ndarray, counts: np.ndarray, tex
     symbols[ranges(ends - sizes - 1, sizes)] = data[:sizes.sum()] + 1  # UTF-8 has no byte 255
     cuts = np.unique(np.searchsorted(ends, np.arange(SHARD_BYTES, ends[-1] + SHARD_BYTES, SHARD_BYTES))) + 1
     borders = [0, *ends[np.minimum(cuts, len(ends)) - 1]]
-    numbers = merge_transforms([symbols[a:b] for a, b in zip(borders, borders[1:]) if a < b], length)
-    own = numbers[ranges(ends - sizes - 1, counts)]
+    own = merge_transforms([symbols[a:b] for a, b in zip(borders, borders[1:]) if a < b], length, ranges(ends - sizes - 1, counts))
     doc, place = np.repeat(docs, counts), ranges(places, counts)
     order = np.lexsort((place, doc, own))
     later = np.zeros(len(own), bool)
