@@ -76,17 +76,21 @@ def _bags(batches):
         yield pa.RecordBatch.from_arrays([batch.column("lang"), *(pa.array(c, pa.binary()) for c in zip(*rows))], names=["lang", "buckets", "shares"])
 
 
+class NothingLabelled(ValueError):
+    """There is nothing to learn from."""
+
+
 def train_language_model(labelled: DataFrame, most: int = MAX_TRAINING_TEXTS, epochs: int = 12, rate: float = 4.0) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang`` of at most ``most`` rows, picked by the hash of ``doc_id``.
 
-    Raises ValueError if no row has both.
+    Raises NothingLabelled if no row has both.
     """
     chosen = pick(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id"), "doc_id", most).distinct()
     # At most `most` ids, so they go to every task and the texts stay where they are.
     texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi")
     rows = texts.select("lang", "text").mapInArrow(_bags, "lang STRING, buckets BINARY, shares BINARY").collect()
     if not rows:
-        raise ValueError("no text with a known language to learn from")
+        raise NothingLabelled("no text with a known language to learn from")
     rows.sort(key=lambda r: (r["lang"], r["buckets"]))
     languages = sorted({r["lang"] for r in rows})
     truth = np.array([languages.index(r["lang"]) for r in rows])
@@ -119,12 +123,17 @@ def train_language_model(labelled: DataFrame, most: int = MAX_TRAINING_TEXTS, ep
     return LanguageModel(languages, table, bias, float(temperature), least)
 
 
-def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for the whole text of every row.
 
-    A null text, or one without a letter, gets ``und`` with score 0 and is rejected. Other
-    columns are ignored; repeated rows get equal results.
+    A null text, or one without a letter, gets ``und`` with score 0 and is rejected, and so does
+    every text without a model. Other columns are ignored; repeated rows get equal results, and
+    an empty table gives no rows.
     """
+    if model is None:
+        return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(True).alias("rejected"))
+
     def predicted(batches):
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -147,6 +156,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of all documents, from a model that never saw a third of them."""
     docs = read_corpus(spark, tables_dir, "documents")
-    model = train_language_model(docs.where(fold(F.col("doc_id"), 3) != 1))
+    try:
+        model = train_language_model(docs.where(fold(F.col("doc_id"), 3) != 1))
+    except NothingLabelled:
+        model = None
     return predict_language(docs, model).select(
         "doc_id", F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")

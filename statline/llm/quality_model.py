@@ -126,29 +126,36 @@ def _passage_rows(batches):
             yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("quality"), pa.array(blobs, pa.binary())], names=["doc_id", "quality", "features"])
 
 
+class NothingLabelled(ValueError):
+    """There is nothing to learn from."""
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCS) -> QualityModel:
     """Learn from the ``text`` of at most ``most`` documents with a ``quality`` label of 0 or 1.
 
-    Documents are picked by the hash of ``doc_id``. Raises ValueError if none has a label.
+    Documents are picked by the hash of ``doc_id``. Raises NothingLabelled if none has a label.
     """
     chosen = pick(labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality"), "doc_id", most)
     # At most `most` labels, so they go to every task and the texts stay where they are.
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
             .mapInArrow(_passage_rows, "doc_id BIGINT, quality INT, features BINARY").collect())
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        raise NothingLabelled("no labelled document to learn from")
     rows.sort(key=lambda r: (r["doc_id"], r["features"]))
     bags = [np.frombuffer(r["features"], np.float32).reshape(-1, N_FEATURES) for r in rows]
     return fit_quality_model(bags, np.array([r["quality"] for r in rows], dtype=float))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``ACCEPT_FROM`` on, else 0) to every row.
 
     The score depends on the whole text alone. A null text is scored like an empty one.
-    Columns of ``docs`` with these two names are replaced.
+    Without a model every text gets 0.5, so none is rejected. Columns of ``docs`` with these two
+    names are replaced. Repeated rows get equal results, and an empty table gives no rows.
     """
     docs = docs.drop("score", "predicted")
+    if model is None:
+        return docs.withColumns({"score": F.lit(0.5), "predicted": F.lit(1)})
 
     def scored(batches):
         for batch in batches:
@@ -161,10 +168,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.mapInArrow(scored, f"{columns}, score DOUBLE").withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
-def quality_model_for(spark: SparkSession, tables_dir: str) -> QualityModel:
-    """Train on the labelled documents outside the held-out fifth."""
+def quality_model_for(spark: SparkSession, tables_dir: str) -> QualityModel | None:
+    """Train on the labelled documents outside the held-out fifth; None if there are none."""
     labels = read_corpus(spark, tables_dir, "labels")
-    return train_quality_model(read_corpus(spark, tables_dir, "documents"), labels.where(fold(F.col("doc_id"), 5) != 0))
+    try:
+        return train_quality_model(read_corpus(spark, tables_dir, "documents"), labels.where(fold(F.col("doc_id"), 5) != 0))
+    except NothingLabelled:
+        return None
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

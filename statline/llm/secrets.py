@@ -6,8 +6,10 @@ distinct documents (repositories) and distinct sources (owners), and those of fe
 live-looking.
 
 Two sorts of candidates are looked for. Those with a telling form (an assignment to a name
-such as ``password``, an access key id, a long hexadecimal run) are always reported. A bare
-string of mixed letters and digits is reported only if its ownership makes it live-looking.
+such as ``password``, an access key id, a long hexadecimal run) are always reported. A bare string is reported only if it
+looks drawn at random and its ownership makes it live-looking. Links, file paths, names of
+packages, dates and UUIDs are strings that few sources have, too, but their letters and digits
+come in words and numbers and seldom alternate.
 
 Everything is DataFrame functions. Places of matches come from the lengths of the pieces
 between them, and only documents with candidates go on after the one pass over the texts.
@@ -35,17 +37,28 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: A whole run of 20 or more letters, digits and +/_.- with small and capital letters and two digits. An equals sign may
-#: come before it, its padding belongs to it, and the full stop of a sentence doesn't.
-BARE = (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9][A-Za-z+/_.-]*[0-9])(?=[A-Z0-9+/_.-]*[a-z])(?=[a-z0-9+/_.-]*[A-Z])"
-        r"[A-Za-z0-9+/_.-]{19,}[A-Za-z0-9+/_-](?:={1,2}(?![A-Za-z0-9+/_=.-]))?")
+#: A whole run of 20 or more letters, digits and +/_.- with a digit. An equals sign may come before it, its padding
+#: belongs to it, and the full stop of a sentence doesn't.
+BARE = (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{19,}[A-Za-z0-9+/_-](?:={1,2}(?![A-Za-z0-9+/_=.-]))?")
+#: Where a string changes between letters and digits, or to a capital letter that begins no word. Random strings change
+#: at least MIN_CHANGES times, and once in CHANGE_EVERY characters.
+CHANGE = r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]|(?<=[a-z])[A-Z](?![a-z]{2})"
+MIN_CHANGES, CHANGE_EVERY = 5, 8
+#: UUIDs and timestamps.
+PLAIN_FORMS = r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9.-]+Z?"
 #: What every match of a kind contains; most texts are done with after this test.
 HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": r"[0-9a-f]{24}", "bare": r"[A-Za-z0-9+/_.-]{20}"}
-SPAN = "array<struct<start:bigint,kind_rank:int,kind:string,end:bigint,value:string>>"
+SPAN = "array<struct<start:bigint,kind_rank:int,kind:string,end:bigint,hash:string>>"
+
+
+def looks_random(value: Column) -> Column:
+    """Whether letters and digits alternate as in a drawn string; UUIDs and timestamps in it don't count."""
+    changes = F.size(F.regexp_extract_all(F.regexp_replace(value, PLAIN_FORMS, ""), F.lit(CHANGE), F.lit(0)))
+    return (changes >= MIN_CHANGES) & (changes * CHANGE_EVERY >= F.length(value))
 
 
 def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Leftmost matches without overlaps, as structs with start, end (exclusive) and value, in code points."""
+    """Leftmost matches without overlaps, as structs with start, end (exclusive) and the value's hash, in code points."""
     regex = F.lit(pattern)
 
     def spans(matches: Column, values: Column, between: Column) -> Column:
@@ -56,7 +69,8 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, lea
         found = let(ends, lambda e: F.transform(matches, lambda m, i: F.struct(
             (F.get(e, i + 1) - F.length(m)).cast("bigint").alias("start"), F.lit(rank).alias("kind_rank"), F.lit(kind).alias("kind"),
             F.get(e, i + 1).alias("end"), F.get(values, i).alias("value"))))
-        return F.filter(found, lambda x: F.length(x["value"]) >= least)
+        wanted = F.filter(found, lambda x: (F.length(x["value"]) >= least) & (looks_random(x["value"]) if kind == "bare" else F.lit(True)))
+        return F.transform(wanted, lambda x: F.struct(*(x[c].alias(c) for c in ("start", "kind_rank", "kind", "end")), F.sha2(x["value"], 256).alias("hash")))
 
     found = let(F.regexp_extract_all(text, regex, F.lit(0)), lambda m: let(
         F.regexp_extract_all(text, regex, F.lit(group)), lambda v: let(F.split(text, pattern, -1), lambda b: spans(m, v, b))))
@@ -67,7 +81,8 @@ def scan_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
     """Find credentials in whole texts.
 
     Returns for each document with a finding ``doc_id`` and ``found``, an array of structs
-    ``start, kind_rank, kind, end, value, n_documents, n_owners, live`` in order of place.
+    ``start, kind_rank, kind, end, hash, n_documents, n_owners, live`` in order of place. Values
+    are known by their SHA-256 hash alone, so no table holds a credential in clear text.
     ``live`` is true if at most ``max_owners`` sources have the value, in however many documents.
     ``docs`` needs ``doc_id, text, source``; a null source is an owner of its own. A null
     text has no findings, and neither has a row without doc_id. Rows that repeat a doc_id
@@ -79,14 +94,14 @@ def scan_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
     spans = let(F.concat(*kinds), lambda base: F.concat(base, apart(base, bare)))
     found = stored(docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("source", F.lit("")).alias("owner"), spans.alias("spans"))
                    .where(F.size("spans") > 0), "secret_candidates")
-    each = found.select("doc_id", "owner", F.explode("spans").alias("span")).distinct().withColumn("hash", F.sha2("span.value", 256))
+    each = found.select("doc_id", "owner", F.explode("spans").alias("span")).distinct().withColumn("hash", F.col("span.hash"))
     # Distinct pairs first: a value in a third of all documents is then counted in parts.
     count = lambda by: each.select("hash", by).distinct().groupBy("hash").agg(F.count("*").alias(f"n_{by}"))
     owned = count("doc_id").join(count("owner"), "hash")
     live = F.col("n_owner") <= max_owners
     judged = each.join(owned, "hash").withColumn("live", live).where((F.col("span.kind") != "bare") | F.col("live"))
     return judged.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
-        "span.start", "span.kind_rank", "span.kind", "span.end", "span.value",
+        "span.start", "span.kind_rank", "span.kind", "span.end", "hash",
         F.col("n_doc_id").alias("n_documents"), F.col("n_owner").alias("n_owners"), "live"))).alias("found"))
 
 
@@ -107,7 +122,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in all documents: counts by kind, a checksum of the places of telling forms, and all places."""
     docs = read_corpus(spark, tables_dir, "documents")
     found = F.coalesce("found", F.array().cast("array<struct<start:bigint,kind_rank:int,kind:string,end:bigint,"
-                                               "value:string,n_documents:bigint,n_owners:bigint,live:boolean>>"))
+                                               "hash:string,n_documents:bigint,n_owners:bigint,live:boolean>>"))
     base = F.filter(found, lambda x: x["kind"] != "bare")
     places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

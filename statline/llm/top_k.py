@@ -1,7 +1,8 @@
 """Exact top-k search by inner product in three phases with a uniform threshold.
 
-The dimensions are cut into ``PARTS`` parts. The score of a vector is then the sum of its
-part scores, and a sum of at least t has a part score of at least t / PARTS.
+The dimensions are cut into ``PARTS`` parts, or into single ones if there are fewer. The score of
+a vector is then the sum of its part scores, and a sum of at least t has a part score of at least
+t / PARTS.
 
 1. Each block of vectors gives, for each query, its local lists: the best entries of every
    part, scored in full. The k-th best of all lists is a cutoff that the result can't be below.
@@ -64,15 +65,14 @@ def _entries(batches, k: int, local_lists: bool):
             cutoffs = read("query_cutoffs", np.float64)
             wanted = np.zeros((len(queries), len(vectors)), dtype=bool)
             own = query_ids[:, None] == vec_ids[None]
-            for dims in np.array_split(np.arange(row["width"]), PARTS):
-                if not len(dims):
-                    continue
+            parts = min(PARTS, row["width"])
+            for dims in np.array_split(np.arange(row["width"]), parts):
                 part = np.where(own, -np.inf, _scores(queries[:, dims], vectors[:, dims]))
                 if local_lists:
                     best = np.argpartition(-part, min(k, len(vectors)) - 1, axis=1)[:, :k]
                     np.put_along_axis(wanted, best, True, axis=1)
                 else:
-                    wanted |= part >= (cutoffs / PARTS)[:, None]
+                    wanted |= part >= (cutoffs / parts)[:, None]
             q, v = np.nonzero(wanted & ~own)
             total = _scores(queries, vectors)[q, v]
             if not local_lists:
