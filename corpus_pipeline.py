@@ -23,18 +23,31 @@ from statline.session import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the quality classifier rejects."""
+    """Remove the documents that the quality classifier rejects.
+
+    A null text is judged like an empty one, repeated rows alike. Without labels all stay.
+    """
     return score_quality(docs, quality_model_for(spark, sf_dir)).where("predicted = 1").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest doc_id."""
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Of rows with one doc_id and text one stays. Texts without words and rows without doc_id stay.
+    """
     dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    docs_left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs_left.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = docs_left.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts; all documents stay, and those without a finding as they are."""
+    """Mask credentials in the texts; all documents stay, and those without a finding as they are.
+
+    A null text stays null, and repeated rows are masked alike.
+    """
     masked = masked_text(F.col("text"), F.col("found"))
     return (docs.join(scan_secrets(docs), "doc_id", "left")
             .withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(masked))
@@ -43,14 +56,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put all documents in an order that holds the sources to their target weights."""
+    """Put all documents in an order that holds the sources to their target weights.
+
+    Rows without a source are a source of their own. Every row stays, repeated ones too.
+    """
     return in_mix_order(mix_sources(docs, tempered_weights(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, with their place in the mix: file and row of the stage before.
 
-    Documents that don't come straight from files have no place.
+    Documents that don't come straight from files have no place. A null text has no ids.
     """
     place = {"shard": F.col("_metadata.file_name"), "row_in_shard": F.col("_metadata.row_index")}
     try:
