@@ -15,64 +15,63 @@ from pyspark.sql import functions as F
 
 from statline.functions.text import upper_code
 from statline.session import new_run_dir
+from statline.sources.marks import read_marks, set_mark
 from statline.sources.sinks import write_partitioned
 from statline.sources.tables import read_table
 
-LOADED_DDL = "trip_id BIGINT, load_batch DATE"
-SEEN_DDL = "trip_id BIGINT, n_rows BIGINT, batch DATE"
-MARK_DDL = "batch DATE"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+ARRIVED_DDL = "trip_id BIGINT, n_rows BIGINT, is_new BOOLEAN, batch DATE"
+#: Arrival dates whose rows are written by one job. A stop costs at most so many dates.
+DATES_PER_JOB = 62
 
 
 def high_water_mark(spark: SparkSession, store: str) -> dt.date | None:
     """Last finished arrival batch, or None before the first load."""
-    if not _exists(spark, f"{store}/mark"):
-        return None
-    return spark.read.schema(MARK_DDL).parquet(f"{store}/mark").agg(F.max("batch")).first()[0]
+    marks = read_marks(spark, f"{store}/marks")
+    return dt.date.fromisoformat(marks[-1]) if marks else None
+
+
+def _arrived(spark: SparkSession, store: str, mark: dt.date | None) -> DataFrame:
+    """The rows of all finished batches."""
+    if mark is None:
+        return spark.createDataFrame([], ARRIVED_DDL)
+    return spark.read.schema(ARRIVED_DDL).parquet(f"{store}/arrived").where(F.col("batch") <= F.lit(mark))
 
 
 def load_trip_batches(spark: SparkSession, raw: DataFrame, store: str,
                       until: dt.date | None = None) -> dt.date | None:
     """Load every arrival batch after the high-water mark up to ``until`` (inclusive).
 
-    A batch is one date of ``ingested_at``, and both tables are partitioned by it. All pending
-    dates are written in one job, each to its own partition, and then get one mark each.
-    Readers see nothing beyond the marks. So a stop before the marks leaves nothing behind
-    that counts: the next run writes the same partitions again, whatever has arrived since.
-    New trip_ids go to the earliest date that has one of their rows. Returns the new mark.
+    A batch is one date of ``ingested_at``. The table of arrived trips is partitioned by it and
+    has one row for each trip and batch, which says how many raw rows came and whether the trip
+    was new. Dates are finished one by one, in order, each with its own mark. A job writes some
+    weeks of them at a time, because single days make far more jobs than data. Readers see
+    nothing beyond the last mark, and the next run writes the dates after it again, whatever has
+    arrived since. Returns the new mark.
     """
     mark = high_water_mark(spark, store)
-    pending = raw.select("trip_id", F.to_date("ingested_at").alias("batch"))
+    pending = raw.select("trip_id", F.to_date("ingested_at").alias("batch")).where("batch IS NOT NULL")
     if mark is not None:
         pending = pending.where(F.col("batch") > F.lit(mark))
     if until is not None:
         pending = pending.where(F.col("batch") <= F.lit(until))
-    dates = [r["batch"] for r in pending.where("batch IS NOT NULL").select("batch").distinct().orderBy("batch").collect()]
-    if not dates:
-        return mark
-    seen = pending.groupBy("trip_id", "batch").agg(F.count(F.lit(1)).alias("n_rows"))
-    new = pending.groupBy("trip_id").agg(F.min("batch").alias("load_batch"))
-    if mark is not None:
-        known = spark.read.schema(LOADED_DDL).parquet(f"{store}/trips").where(F.col("load_batch") <= F.lit(mark))
-        new = new.join(known.select("trip_id"), "trip_id", "left_anti")
-    for df, name, date in ((new, "trips", "load_batch"), (seen, "seen", "batch")):
-        write_partitioned(df, f"{store}/{name}", date, "trip_id", replace_written_only=True)
-    spark.createDataFrame([(d,) for d in dates], MARK_DDL).coalesce(1).write.mode("append").parquet(f"{store}/mark")
-    return dates[-1]
+    dates = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
+    for start in range(0, len(dates), DATES_PER_JOB):
+        own = dates[start:start + DATES_PER_JOB]
+        came = pending.where(F.col("batch").between(own[0], own[-1])).groupBy("trip_id", "batch").agg(F.count(F.lit(1)).alias("n_rows"))
+        known = _arrived(spark, store, mark).where("is_new").select("trip_id", F.lit(True).alias("known"))
+        first = F.min("batch").over(Window.partitionBy("trip_id"))  # a trip comes on few dates
+        rows = (came.join(known, "trip_id", "left")
+                .select("trip_id", "n_rows", (F.col("known").isNull() & (F.col("batch") == first)).alias("is_new"), "batch"))
+        write_partitioned(rows, f"{store}/arrived", "batch", "trip_id", replace_written_only=True)
+        for mark in own:
+            set_mark(spark, f"{store}/marks", mark.isoformat())
+    return mark
 
 
 def loaded_trips(spark: SparkSession, store: str) -> DataFrame:
-    """The loaded trip table with the number of raw rows seen per trip, up to the high-water mark."""
-    mark = F.lit(high_water_mark(spark, store)).cast("date")
-    trips = spark.read.schema(LOADED_DDL).parquet(f"{store}/trips").where(F.col("load_batch") <= mark)
-    seen = (spark.read.schema(SEEN_DDL).parquet(f"{store}/seen").where(F.col("batch") <= mark)
-            .groupBy("trip_id").agg(F.sum("n_rows").cast("int").alias("n_rows_seen")))
-    return trips.join(seen, "trip_id", "left").select("trip_id", "load_batch", "n_rows_seen")
+    """One row for each loaded trip: its first arrival batch and the number of raw rows seen, up to the high-water mark."""
+    return (_arrived(spark, store, high_water_mark(spark, store)).groupBy("trip_id")
+            .agg(F.max(F.when(F.col("is_new"), F.col("batch"))).alias("load_batch"), F.sum("n_rows").cast("int").alias("n_rows_seen")))
 
 
 def incremental_trip_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ functions with a ``(spark, tables_dir)`` signature also write their tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -251,19 +253,19 @@ FACT_COLUMNS = [
     "tip_rate"]
 
 
-def fact_rows(trips: DataFrame, fares: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+def fact_rows(trips: DataFrame, fares: DataFrame, zones: DataFrame | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Clean trips joined to their current fare, with derived tip and time fields.
 
     Both sides are keyed by trip_id after their de-duplication aggregates, so the
     join reuses that hash partitioning instead of shuffling again. With ``zones``,
     ``pickup_zone_filled`` and ``dropoff_zone_filled`` are added as in
-    :func:`fill_zones`.
+    :func:`fill_zones`. ``also`` names further trip columns to keep.
     """
     t = clean_trips(trips)
-    extra = []
+    extra = list(also)
     if zones is not None:
         t = fill_zones(t, zones)
-        extra = ["pickup_zone_filled", "dropoff_zone_filled"]
+        extra += ["pickup_zone_filled", "dropoff_zone_filled"]
     t = t.select(
         "trip_id", "medallion", "hack_license", "vendor_id", "rate_code", "pickup_datetime",
         "passenger_count", "trip_distance", "trip_time_in_secs", "pickup_zone", "dropoff_zone",
@@ -284,11 +286,11 @@ def fact_rows(trips: DataFrame, fares: DataFrame, zones: DataFrame | None = None
         *extra)
 
 
-def facts(spark: SparkSession, tables_dir: str, with_zones: bool = False) -> DataFrame:
+def facts(spark: SparkSession, tables_dir: str, with_zones: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """The trip fact table computed from the raw tables (lazy; not written)."""
     zones = read_table(spark, tables_dir, "taxi_zones") if with_zones else None
     return fact_rows(read_table(spark, tables_dir, "taxi_trips"),
-                     read_table(spark, tables_dir, "taxi_fares"), zones)
+                     read_table(spark, tables_dir, "taxi_fares"), zones, also)
 
 
 TRIP_FARE_FACTS_SQL = f"""

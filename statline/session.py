@@ -9,6 +9,7 @@ fresh sub-folder so a run never touches files written by another run.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,10 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_root(spark)}/statline/{job_name}/run-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that :func:`stored` has written in this process, by the table that reads them.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
@@ -62,7 +67,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` has returned, once all that reads it is stored too."""
+    delete_folder(table.sparkSession, _STORED.pop(table))
 
 
 def checkpoint_cut(df):

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
     "weather_hourly": (
         "station_id INT, obs_time TIMESTAMP_NTZ, temp_c DOUBLE, precip_mm DOUBLE, "
         "snow_cm DOUBLE, wind_kph DOUBLE, conditions STRING"),
+    "erasure_requests": "request_id BIGINT, hack_license STRING, requested_at TIMESTAMP_NTZ",
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
     "customer": (

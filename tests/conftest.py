@@ -15,7 +15,7 @@ from statline.session import build_session
 
 TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events",
           "embeddings", "taxi_trips", "taxi_fares", "meter_events", "trip_feedback", "taxi_zones",
-          "weather_hourly"]
+          "weather_hourly", "erasure_requests"]
 
 
 def _data_root() -> str:

@@ -12,30 +12,42 @@ from statline.plans import customers, loads
 from statline.plans.privacy import ERASE_TABLES, TableStore, erase_drivers, stage_tables
 from statline.plans.trips import current_fares
 from statline.session import new_run_dir
+from statline.sources import marks
 from statline.sources.tables import read_table
 
 
-def test_load_resumes_after_a_stop_between_data_and_marks(spark, monkeypatch):
+@pytest.mark.parametrize("marks_before_stop", [0, 1])
+def test_load_resumes_after_a_stop_between_dates(spark, monkeypatch, marks_before_stop):
     day = lambda d: dt.datetime(2025, 1, d, 12)
     rows = [(1, day(1)), (1, day(1)), (2, day(2)), (1, day(3)), (3, day(3)), (3, day(4)), (4, day(5))]
     raw = spark.createDataFrame(rows, "trip_id BIGINT, ingested_at TIMESTAMP_NTZ")
     store = new_run_dir(spark, "stopped_load")
     assert loads.load_trip_batches(spark, raw, store, dt.date(2025, 1, 1)) == dt.date(2025, 1, 1)
+    done = []
 
-    def stop(*args, **kwargs):
-        raise KeyboardInterrupt
+    def stopping(*args):
+        if len(done) == marks_before_stop:
+            raise KeyboardInterrupt
+        done.append(args)
+        marks.set_mark(*args)
 
     with monkeypatch.context() as m:
-        m.setattr(type(spark), "createDataFrame", stop)  # marks are written from such a frame
+        m.setattr(loads, "set_mark", stopping)
         with pytest.raises(KeyboardInterrupt):
             loads.load_trip_batches(spark, raw, store, dt.date(2025, 1, 3))
-    assert [tuple(r) for r in loads.loaded_trips(spark, store).collect()] == [(1, dt.date(2025, 1, 1), 2)]
+    first, second = (1, dt.date(2025, 1, 1), 2), (2, dt.date(2025, 1, 2), 1)
+    assert sorted(map(tuple, loads.loaded_trips(spark, store).collect())) == [first, second][:1 + marks_before_stop]
     loads.load_trip_batches(spark, raw, store)
     got = sorted(map(tuple, loads.loaded_trips(spark, store).collect()))
     assert got == [(1, dt.date(2025, 1, 1), 3), (2, dt.date(2025, 1, 2), 1), (3, dt.date(2025, 1, 3), 2),
                    (4, dt.date(2025, 1, 5), 1)]
-    marks = [r["batch"].day for r in spark.read.schema(loads.MARK_DDL).parquet(f"{store}/mark").orderBy("batch").collect()]
-    assert marks == [1, 2, 3, 4, 5]
+    assert marks.read_marks(spark, f"{store}/marks") == [f"2025-01-0{d}" for d in range(1, 6)]
+
+
+def test_loads_in_many_jobs_equal_one(spark, sf0001, monkeypatch):
+    whole = sorted(map(tuple, loads.incremental_trip_load(spark, sf0001).collect()))
+    monkeypatch.setattr(loads, "DATES_PER_JOB", 100)
+    assert sorted(map(tuple, loads.incremental_trip_load(spark, sf0001).collect())) == whole
 
 
 @pytest.mark.parametrize("stop_after", [1, 2, 3])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statline.plans import customers, loads, taxi, trip_stats, trips
+from statline.plans import customers, erasure_queue, fare_versions, loads, settlement, taxi, trip_stats, trips
 from statline.streaming import fares as fare_stream
 from tests.conftest import duck_for
 from tests.helpers import assert_rows_close
@@ -60,6 +60,9 @@ CASES = [
     (trip_stats.grouped_regression_fare_vendor, trip_stats.GROUPED_REGRESSION_FARE_VENDOR_SQL),
     (trip_stats.per_cab_fare_slope, trip_stats.PER_CAB_FARE_SLOPE_SQL),
     (trip_stats.tip_rate_percentiles_zone, trip_stats.TIP_RATE_PERCENTILES_ZONE_SQL),
+    (erasure_queue.erasure_request_queue, erasure_queue.ERASURE_REQUEST_QUEUE_SQL),
+    (fare_versions.fare_table_version_cleanup, fare_versions.FARE_TABLE_VERSION_CLEANUP_SQL),
+    (settlement.driver_monthly_settlement, settlement.DRIVER_MONTHLY_SETTLEMENT_SQL),
 ]
 
 
