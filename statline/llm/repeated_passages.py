@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from statline.llm.suffix_order import next_ranks, order_suffixes
 from statline.llm.tables import read_corpus
 from statline.llm.text_arrays import TextBlock, mix, ranges, text_blocks
-from statline.session import stored
+from statline.session import discard, stored
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 32
@@ -222,9 +222,10 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     version = F.pmod(F.xxhash64("text"), F.lit(1 << 22))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc"), version.alias("version"), "doc_id", "text")
     long_ones = texts.where(F.octet_length("text") >= length)
-    found = stored(long_ones.select("doc", "version", "text").mapInArrow(lambda b: _pieces(b, length), _PIECES_DDL), "repeat_pieces")
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = stored(found.join(shared, "anchor", "left_semi"), "repeat_candidates")
+    everything = stored(long_ones.select("doc", "version", "text").mapInArrow(lambda b: _pieces(b, length), _PIECES_DDL), "repeat_pieces")
+    shared = everything.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = stored(everything.join(shared, "anchor", "left_semi"), "repeat_candidates")
+    discard(everything)
 
     place = F.struct("doc", "place")
     pieces = stored(found.groupBy("anchor", "piece").agg(F.min(place).alias("first"), F.max("strings").alias("strings"), F.count("*").alias("n")),
