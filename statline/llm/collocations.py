@@ -7,7 +7,8 @@ lengths is found for the whole shard with a few array operations.
 
 Shards give their counts, and Spark adds them up. A phrase can only be frequent if both of its
 shorter parts are frequent in the whole corpus, so each level goes on with those intervals
-alone. A shard gives one row for each distinct phrase, however often it holds it.
+alone, and frequent phrases get a number by which the next level names its parts. A shard gives
+one row for each distinct phrase, however often it holds it.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statline.llm.suffix_order import PACKED, next_ranks, order_suffixes
+from statline.llm.suffix_order import next_ranks, order_suffixes
 from statline.llm.tables import read_corpus
 from statline.llm.text_arrays import LOWER_ASCII, TextBlock, hash_spans, text_blocks, word_spans
-from statline.session import stored
+from statline.session import discard, stored
 
 LEAST_COUNT = 100
 LONGEST = 5
 REPORTED = 2000
 UNKNOWN_LANGUAGE = "und"
+#: Words and ends of pieces in one index; only a single longer text makes a larger one.
+SHARD_SYMBOLS = 1 << 20
 
 #: Marks that end a piece, and all bytes between words.
 ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -37,7 +39,17 @@ BETWEEN_WORDS = ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
 
 _SHARD = pa.schema([("words", pa.list_(pa.string())), ("langs", pa.list_(pa.string())), ("lang_of_word", pa.binary()), ("bwt", pa.binary())])
 _SHARD_DDL = "words ARRAY<STRING>, langs ARRAY<STRING>, lang_of_word BINARY, bwt BINARY"
-_COUNT_DDL = "shard BIGINT, lang STRING, phrase STRING, block BIGINT, n BIGINT"
+_WORDS_DDL = "shard BIGINT, lang STRING, phrase STRING, block BIGINT, n BIGINT"
+_PHRASES_DDL = "shard BIGINT, left BIGINT, right BIGINT, block BIGINT, n BIGINT"
+
+
+def _in_planes(symbols: np.ndarray) -> bytes:
+    """Numbers as all their lowest bytes, then all the next ones: the upper ones are mostly 0 and compress well."""
+    return symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 class _Shard:
@@ -63,6 +75,10 @@ class _Shard:
     def index(self) -> pa.RecordBatch:
         data, starts, ends, opens, langs, hashes = map(np.concatenate, zip(*self.parts))
         distinct, first, ids = np.unique(hashes + langs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
+        by_count = np.argsort(-np.bincount(ids))
+        number = np.empty_like(by_count)
+        number[by_count] = np.arange(len(by_count))
+        first, ids = first[by_count], number[ids]
         raw = data.tobytes()
         words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         # Each piece is followed by a 0: the places of words move on by the pieces that ended before.
@@ -70,7 +86,7 @@ class _Shard:
         symbols[np.arange(len(ids)) + np.cumsum(opens) - 1] = ids + 1
         bwt = symbols[order_suffixes(symbols) - 1]
         return pa.RecordBatch.from_pylist([{"words": words, "langs": list(self.langs), "lang_of_word": langs[first].astype("<i4").tobytes(),
-                                            "bwt": bwt.astype("<u4").tobytes()}], schema=_SHARD)
+                                            "bwt": _in_planes(bwt)}], schema=_SHARD)
 
 
 def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +95,7 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         langs = batch.column("lang").to_pylist()
         for block in text_blocks(batch.column("text")):
             # A word and the end of its piece take at least two bytes.
-            if shard.parts and shard.size + len(block.data) // 2 + 2 >= PACKED:
+            if shard.parts and shard.size + len(block.data) // 2 + 2 >= SHARD_SYMBOLS:
                 yield shard.index()
                 shard = _Shard()
             shard.add(block, langs[block.first:block.last])
@@ -99,35 +115,36 @@ def _intervals(after: np.ndarray, bwt: np.ndarray, length: int) -> np.ndarray:
     return numbers
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row for each phrase of ``length`` words in a shard whose two shorter parts are both alive."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct word of a shard."""
     for batch in batches:
         for i in range(len(batch)):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            bwt = np.frombuffer(row["bwt"].as_py(), "<u4")
+            shard, words, langs, lang_of_word, bwt = (batch.column(c)[i] for c in ("shard", "words", "langs", "lang_of_word", "bwt"))
+            counts = np.bincount(_from_planes(bwt.as_py()))[1:]
+            # Single words are the intervals 1, 2 ... in order of their ids; 0 holds the ends of pieces.
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(counts), shard.as_py())), langs.values.take(pa.array(np.frombuffer(lang_of_word.as_py(), "<i4"))), words.values,
+                pa.array(np.arange(1, len(counts) + 1)), pa.array(counts)], names=["shard", "lang", "phrase", "block", "n"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """One row for each phrase of ``length`` words in a shard whose two shorter parts are both frequent."""
+    for batch in batches:
+        for shard, raw, alive in zip(*(batch.column(c) for c in ("shard", "bwt", "alive"))):
+            bwt = _from_planes(raw.as_py())
             after = next_ranks(bwt)
-            if length == 1:
-                alive = bwt[after] > 0
-            else:
-                shorter = _intervals(after, bwt, length - 1)
-                known = np.zeros(shorter[-1] + 1, bool)
-                known[row["alive"].values.to_numpy()] = True
-                alive = known[shorter] & known[shorter[after]]
-            ranks = np.flatnonzero(alive)
-            numbers = _intervals(after, bwt, length)[ranks]
-            opens = np.flatnonzero(np.diff(numbers, prepend=-1))
+            shorter = _intervals(after, bwt, length - 1)
+            number = np.full(shorter[-1] + 1, -1)
+            number[alive.values.field("block").to_numpy()] = alive.values.field("id").to_numpy()
+            left = number[shorter]
+            right = left[after]
+            ranks = np.flatnonzero((left >= 0) & (right >= 0))
+            blocks = _intervals(after, bwt, length)[ranks]
+            opens = np.flatnonzero(np.diff(blocks, prepend=-1))
             at = ranks[opens]
-            first = bwt[after[at]] - 1
-            columns, words = [], row["words"].values
-            for _ in range(length):
-                columns.append(words.take(pa.array(bwt[after[at]].astype(np.int64) - 1)))
-                at = after[at]
-            langs = np.frombuffer(row["lang_of_word"].as_py(), "<i4")[first]
-            result = [np.full(len(opens), row["shard"].as_py()), row["langs"].values.take(pa.array(langs)),
-                      pc.binary_join_element_wise(*columns, " ") if length > 1 else columns[0], numbers[opens],
-                      np.diff(np.append(opens, len(numbers)))]
-            table = pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in result],
-                                               names=["shard", "lang", "phrase", "block", "n"])
+            table = pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                np.full(len(at), shard.as_py()), left[at], right[at], blocks[opens], np.diff(np.append(opens, len(blocks))))],
+                names=["shard", "left", "right", "block", "n"])
             for start in range(0, len(table), 1 << 17):
                 yield table.slice(start, 1 << 17)
 
@@ -140,16 +157,28 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     shards = stored(texts.mapInArrow(_index_shards, _SHARD_DDL).withColumn("shard", F.monotonically_increasing_id()), "phrase_shards")
-    levels, alive, totals = [], None, None
+    counts = stored(shards.mapInArrow(_count_words, _WORDS_DDL), "phrases_1")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
+    levels, names = [], ["lang", "phrase"]
     for length in range(1, longest + 1):
-        rows = shards if alive is None else shards.join(alive, "shard")
-        counts = stored(rows.mapInArrow(lambda batches, k=length: _count_phrases(batches, k), _COUNT_DDL), f"phrases_{length}")
-        if length == 1:
-            totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-        frequent = stored(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("count")).where(F.col("count") >= least), f"frequent_{length}")
-        levels.append(frequent.withColumn("n_words", F.lit(length)))
-        alive = counts.join(frequent, ["lang", "phrase"], "left_semi").groupBy("shard").agg(F.collect_list("block").alias("alive"))
-    return reduce(DataFrame.unionByName, levels), totals
+        if length > 1:
+            counts = stored(shards.select("shard", "bwt").join(alive, "shard").mapInArrow(
+                lambda batches, k=length: _count_phrases(batches, k), _PHRASES_DDL), f"phrases_{length}")
+            names = ["left", "right"]
+        frequent = counts.groupBy(*names).agg(F.sum("n").alias("count")).where(F.col("count") >= least)
+        if length > 1:
+            part = lambda side, text: levels[-1].select(F.col("id").alias(side), text)
+            frequent = (frequent.join(part("left", F.struct("lang", "phrase").alias("start")), "left")
+                        .join(part("right", F.substring_index("phrase", " ", -1).alias("last")), "right")
+                        .select("left", "right", "start.lang", F.concat_ws(" ", "start.phrase", "last").alias("phrase"), "count"))
+        frequent = stored(frequent.withColumn("id", F.monotonically_increasing_id()), f"frequent_{length}")
+        levels.append(frequent.select("id", "lang", "phrase", F.lit(length).alias("n_words"), "count"))
+        if length < longest:
+            alive = stored(counts.join(frequent.select(*names, "id"), names).groupBy("shard")
+                           .agg(F.collect_list(F.struct("block", "id")).alias("alive")), f"alive_{length}")
+        if length > 1:
+            discard(counts)
+    return reduce(DataFrame.unionByName, levels).drop("id"), totals
 
 
 def find_collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, most: int = REPORTED) -> DataFrame:

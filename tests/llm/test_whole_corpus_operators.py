@@ -44,7 +44,7 @@ def test_collocations_match_brute_force(spark, monkeypatch, shard_symbols):
     rows = [(text(), rng.choice(["en", "fr", None])) for _ in range(120)]
     rows += [(None, "en"), ("", "xx"), (" .\n", "en"), ("one", "xx"), rows[0], ("la " * 3000, "fr")]
     if shard_symbols < 1000:  # many small shards, and texts longer than one
-        monkeypatch.setattr(collocations, "PACKED", shard_symbols)
+        monkeypatch.setattr(collocations, "SHARD_SYMBOLS", shard_symbols)
     docs = spark.createDataFrame([(t, lang, 1, "clash") for t, lang in rows], "text STRING, lang STRING, n INT, phrase STRING").repartition(3)
     got = sorted(map(tuple, collocations.find_collocations(docs, least=12, most=40).collect()))
     assert got == brute_collocations(rows, 12, 40) and len(got) > 60
