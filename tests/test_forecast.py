@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from statline.plans import models
+from statline.plans import models, zone_planning
+from statline.plans import trips as trips_plan
+from statline.session import new_run_dir
+from tests.conftest import duck_for
 
 
 def test_forecast_continues_a_weekly_pattern(spark):
@@ -29,3 +32,24 @@ def test_forecast_covers_held_out_and_coming_hours(spark, sf001):
     error = lambda c: known.agg(F.sqrt(F.avg((F.col(c) - F.col("trips")) ** 2))).first()[0]
     assert error("forecast") < 1.05 * error("baseline")
     assert known.agg(F.max("hour")).first()[0] < got.where("trips IS NULL").agg(F.min("hour")).first()[0]
+
+
+def test_zone_forecast_beats_its_baseline(spark, sf001):
+    errors = new_run_dir(spark, "zone_errors_test")
+    rows = zone_planning.zone_demand_forecast(spark, sf001, errors).collect()
+    trips = duck_for(sf001).sql(f"""
+        WITH t AS (SELECT DISTINCT trip_id, date_trunc('hour', pickup_datetime) AS hour, pickup_zone_filled AS zone
+                   FROM taxi_trips JOIN ({trips_plan.FILL_TRIP_ZONES_SQL}) USING (trip_id))
+        SELECT zone, hour, count(*) FROM t GROUP BY ALL""").fetchall()
+    counts = {(z, h): n for z, h, n in trips}
+    first, last = min(h for _, h in counts), max(h for _, h in counts)
+    start, one = last - dt.timedelta(hours=335), dt.timedelta(hours=1)
+    assert len(rows) == 120 * 2 * 336 and {r["hour"] for r in rows} == {start + k * one for k in range(672)}
+    test = [r for r in rows if r["period"] == "test"]
+    assert all(r["actual"] == counts.get((r["pickup_zone"], r["hour"]), 0) for r in test) and all(r["forecast"] >= 0 for r in rows)
+    for r in test[::997]:
+        same = [r["hour"] - k * dt.timedelta(days=7) for k in range(1, 60)]
+        past = [counts.get((r["pickup_zone"], h), 0) for h in same if first <= h < start]
+        assert r["baseline"] == pytest.approx(sum(past) / len(past))
+    error = lambda c: sum((r[c] - r["actual"]) ** 2 for r in test)
+    assert error("forecast") <= error("baseline") and spark.read.parquet(errors).count() == 120
