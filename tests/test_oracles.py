@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from statline.plans import customers, erasure_queue, fare_versions, loads, settlement, taxi, trip_stats, trips, zone_planning
+from statline.plans import customers, erasure_queue, fare_versions, loads, ride_days, settlement, taxi, trip_stats, trips, zone_planning
 from statline.streaming import fares as fare_stream
 from tests.conftest import duck_for
 from tests.helpers import assert_rows_close
@@ -63,6 +63,7 @@ CASES = [
     (erasure_queue.erasure_request_queue, erasure_queue.ERASURE_REQUEST_QUEUE_SQL),
     (fare_versions.fare_table_version_cleanup, fare_versions.FARE_TABLE_VERSION_CLEANUP_SQL),
     (zone_planning.zone_waiting_supply, zone_planning.ZONE_WAITING_SUPPLY_SQL),
+    (ride_days.meter_rides_daily, ride_days.METER_RIDES_DAILY_SQL),
     (settlement.driver_monthly_settlement, settlement.DRIVER_MONTHLY_SETTLEMENT_SQL),
 ]
 
