@@ -149,6 +149,18 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
                 yield table.slice(start, 1 << 17)
 
 
+def _frequent(counts: DataFrame, names: list[str], least: int) -> DataFrame:
+    """The shards' rows of frequent phrases, with the phrase's count and number; ``opens`` marks one row of each.
+
+    A shard has one row for a phrase, so even the commonest phrase has only a tiny share of all
+    rows. One shuffle thus serves both the sum and the way back to the shards.
+    """
+    same = Window.partitionBy(*names)
+    return (counts.withColumn("count", F.sum("n").over(same)).where(F.col("count") >= least).drop("n")
+            .withColumn("row", F.monotonically_increasing_id()).withColumn("id", F.min("row").over(same))
+            .withColumn("opens", F.col("row") == F.col("id")).drop("row"))
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that a language has at least ``least`` times, and each language's number of words.
 
@@ -157,27 +169,25 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     shards = stored(texts.mapInArrow(_index_shards, _SHARD_DDL).withColumn("shard", F.monotonically_increasing_id()), "phrase_shards")
-    counts = stored(shards.mapInArrow(_count_words, _WORDS_DDL), "phrases_1")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    levels, names = [], ["lang", "phrase"]
-    for length in range(1, longest + 1):
-        if length > 1:
-            counts = stored(shards.select("shard", "bwt").join(alive, "shard").mapInArrow(
-                lambda batches, k=length: _count_phrases(batches, k), _PHRASES_DDL), f"phrases_{length}")
-            names = ["left", "right"]
-        frequent = counts.groupBy(*names).agg(F.sum("n").alias("count")).where(F.col("count") >= least)
-        if length > 1:
-            part = lambda side, text: levels[-1].select(F.col("id").alias(side), text)
-            frequent = (frequent.join(part("left", F.struct("lang", "phrase").alias("start")), "left")
-                        .join(part("right", F.substring_index("phrase", " ", -1).alias("last")), "right")
-                        .select("left", "right", "start.lang", F.concat_ws(" ", "start.phrase", "last").alias("phrase"), "count"))
-        frequent = stored(frequent.withColumn("id", F.monotonically_increasing_id()), f"frequent_{length}")
-        levels.append(frequent.select("id", "lang", "phrase", F.lit(length).alias("n_words"), "count"))
-        if length < longest:
-            alive = stored(counts.join(frequent.select(*names, "id"), names).groupBy("shard")
-                           .agg(F.collect_list(F.struct("block", "id")).alias("alive")), f"alive_{length}")
-        if length > 1:
-            discard(counts)
+    counts = shards.mapInArrow(_count_words, _WORDS_DDL)
+    totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "words_by_language")
+    alive = stored(_frequent(counts, ["lang", "phrase"], least), "frequent_1")
+    levels = [alive.where("opens").select("id", "lang", "phrase", F.lit(1).alias("n_words"), "count")]
+    for length in range(2, longest + 1):
+        parts = alive.groupBy("shard").agg(F.collect_list(F.struct("block", "id")).alias("alive"))
+        counts = shards.select("shard", "bwt").join(parts, "shard").mapInArrow(
+            lambda batches, k=length: _count_phrases(batches, k), _PHRASES_DDL)
+        shorter, alive = alive, stored(_frequent(counts, ["left", "right"], least), f"frequent_{length}")
+        if length > 2:
+            discard(shorter)
+        part = lambda side, text: levels[-1].select(F.col("id").alias(side), text)
+        named = (alive.where("opens").join(part("left", F.struct("lang", "phrase").alias("start")), "left")
+                 .join(part("right", F.substring_index("phrase", " ", -1).alias("last")), "right")
+                 .select("id", "start.lang", F.concat_ws(" ", "start.phrase", "last").alias("phrase"), F.lit(length).alias("n_words"), "count"))
+        levels.append(stored(named, f"phrases_{length}"))
+    discard(shards)
+    if longest > 1:
+        discard(alive)
     return reduce(DataFrame.unionByName, levels).drop("id"), totals
 
 
