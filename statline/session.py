@@ -58,15 +58,24 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
 #: Folders that :func:`stored` has written in this process, by the table that reads them.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+#: Spark's setting that deletes a query's shuffle files when the query ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then start from files that every executor can read: nothing is
-    computed twice, and a lost executor costs only its running tasks.
+    computed twice, and a lost executor costs only its running tasks. The shuffle files
+    of the write are deleted when it ends, so a job of many steps holds those of one.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    settings, before = df.sparkSession.conf, df.sparkSession.conf.get(DROP_SHUFFLES, "false")
+    settings.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(DROP_SHUFFLES, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _STORED[table] = path
     return table
