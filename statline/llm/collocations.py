@@ -164,6 +164,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
         if length > 1:
             counts = stored(shards.select("shard", "bwt").join(alive, "shard").mapInArrow(
                 lambda batches, k=length: _count_phrases(batches, k), _PHRASES_DDL), f"phrases_{length}")
+            discard(alive)
             names = ["left", "right"]
         frequent = counts.groupBy(*names).agg(F.sum("n").alias("count")).where(F.col("count") >= least)
         if length > 1:
@@ -174,10 +175,12 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
         frequent = stored(frequent.withColumn("id", F.monotonically_increasing_id()), f"frequent_{length}")
         levels.append(frequent.select("id", "lang", "phrase", F.lit(length).alias("n_words"), "count"))
         if length < longest:
-            alive = stored(counts.join(frequent.select(*names, "id"), names).groupBy("shard")
+            # Frequent phrases are few beside the shards' rows: hashing them saves sorting those.
+            alive = stored(counts.join(frequent.select(*names, "id").hint("shuffle_hash"), names).groupBy("shard")
                            .agg(F.collect_list(F.struct("block", "id")).alias("alive")), f"alive_{length}")
         if length > 1:
             discard(counts)
+    discard(shards)
     return reduce(DataFrame.unionByName, levels).drop("id"), totals
 
 
