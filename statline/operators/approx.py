@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,9 +27,8 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
     """Heavy-hitter candidates ``(item, est_rows)`` plus ``n`` (rows seen) from one pass.
 
-    Partial summaries (at most ``k`` rows per task) are produced by ``mapInPandas``;
-    the final merge sees ``k`` rows per input partition, never the data. They are
-    shuffled to it, so that the scan keeps its own tasks.
+    Partial summaries (at most ``k`` rows per task) are produced by ``mapInPandas``.
+    Spark adds them up by item over all tasks, and only the largest sums meet in one place.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,16 +41,14 @@ def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
                             "n": 0})
         yield pd.concat([out, pd.DataFrame({"item": [None], "c": [0], "n": [n]})])
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Summing all summaries and reducing once removes at least (k+1) times the
-        # cut from the total mass, so the N / (k+1) bound of pairwise merges holds.
-        allp = pd.concat(list(batches))
-        n = int(allp["n"].sum())
-        items = allp[allp["item"].notna()]
-        acc = _reduce(items.groupby("item")["c"].sum().astype("int64"), k)
-        yield pd.DataFrame({"item": acc.index.astype(str), "est_rows": acc.values.astype("int64"),
-                            "n": n})
-
     partial = df.select(F.col(item).cast("string").alias(item)).mapInPandas(
         summarise, "item string, c long, n long")
-    return partial.repartition(1).mapInPandas(merge, "item string, est_rows long, n long")
+    # Summing all summaries and reducing once removes at least (k+1) times the cut from
+    # the total mass, so the N / (k+1) bound of pairwise merges holds. The row without an
+    # item holds n; with it and the k+1 largest sums, the rest is arithmetic on k+2 rows.
+    sums = partial.groupBy("item").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
+    top = sums.orderBy(F.col("item").isNotNull(), F.desc("c"), "item").limit(k + 2)
+    everything = Window.partitionBy(F.lit(0))
+    cut = F.when(F.count("item").over(everything) > k, F.min(F.when(F.col("item").isNotNull(), F.col("c"))).over(everything)).otherwise(0)
+    return (top.select("item", (F.col("c") - cut).alias("est_rows"), F.max("n").over(everything).alias("n"))
+            .where("item IS NOT NULL AND est_rows > 0"))
