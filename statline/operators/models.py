@@ -207,14 +207,18 @@ def _assign_expr(centers: np.ndarray, vec: str) -> Column:
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
+#: Relative movement of centres that counts as none.
+STANDSTILL = 1e-9
+
+
 def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
                max_iter: int = 100, refine_iter: int = 500) -> tuple[np.ndarray, DataFrame]:
     """k-means (Euclidean) on an ``array<double>`` column of length ``dim``.
 
     MLlib's k-means|| initialisation and Lloyd iterations do the heavy lifting;
-    a few further Lloyd steps then run until the assignment is stable, so that
-    every point belongs to its nearest centroid and every centroid is the mean
-    of its points. Only the k x dim centre matrix lives on the driver.
+    a few further Lloyd steps then run until the centres stand still but for the
+    rounding of sums, whose order varies between runs. Every point then belongs to
+    its nearest centroid and every centroid is the mean of its points. Only the k x dim centre matrix lives on the driver.
     Returns the centres and the points with their ``cluster``.
     """
     from pyspark.ml.clustering import KMeans
@@ -234,7 +238,7 @@ def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
             new[r["_c"]] = [r[f"m{i}"] for i in range(dim)]
         shift = float(np.max(np.abs(new - centers)))
         centers = new
-        if shift == 0.0:
+        if shift <= STANDSTILL * max(1.0, float(np.max(np.abs(centers)))):
             break
     else:
         raise RuntimeError(f"k-means has not converged in {refine_iter} further steps")
