@@ -24,6 +24,7 @@ MAX_TRAINING_DOCS = 6000
 ACCEPT_FROM = 0.3
 HIDDEN = 16
 GRAMS = 256
+PASSAGES_AT_ONCE = 1024
 
 #: Classes of bytes that a passage is described by: single symbols, then groups.
 _SINGLES = b" \n\t.,;:!?#*$%&|<>-_'\"()[]{}=/\\@+"
@@ -37,6 +38,17 @@ N_CLASSES = len(_SINGLES) + 5
 N_FEATURES = N_CLASSES + 4
 
 
+def _count_bytes(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each passage has each class of bytes, and each hash of three bytes in a row."""
+    passage = np.repeat(np.arange(len(lengths)), lengths)
+    shares = np.bincount(passage * N_CLASSES + _CLASS[data], minlength=len(lengths) * N_CLASSES).reshape(-1, N_CLASSES)
+    data = data.astype(np.uint32)
+    grams = ((data[:-2] | data[1:-1] << 8 | data[2:] << 16) * np.uint32(2654435761)) >> np.uint32(24)
+    inside = passage[:-2] == passage[2:]
+    seen = np.bincount(passage[:-2][inside] * GRAMS + grams[inside], minlength=len(lengths) * GRAMS).reshape(-1, GRAMS)
+    return shares, seen
+
+
 def passages(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of all texts, and the number of passages of each text.
 
@@ -48,15 +60,18 @@ def passages(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(-(-sizes // PASSAGE_BYTES), 1)
     order = ranges(np.zeros(len(counts), np.int64), counts)
     lengths = np.minimum(np.repeat(sizes, counts) - order * PASSAGE_BYTES, PASSAGE_BYTES)
-    passage = np.repeat(np.arange(len(lengths)), lengths)
-    shares = np.bincount(passage * N_CLASSES + _CLASS[block.data], minlength=len(lengths) * N_CLASSES).reshape(-1, N_CLASSES)
-    data = block.data.astype(np.uint32)
-    grams = ((data[:-2] | data[1:-1] << 8 | data[2:] << 16) * np.uint32(2654435761)) >> np.uint32(24)
-    inside = passage[:-2] == passage[2:]
-    seen = np.bincount(passage[:-2][inside] * GRAMS + grams[inside], minlength=len(lengths) * GRAMS).reshape(-1, GRAMS)
+    ends = np.cumsum(lengths)
+    shares = np.zeros((len(lengths), N_CLASSES), np.int32)
+    varied, commonest = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    # Passages are counted a part at a time, since that takes many times the size of their text.
+    for first in range(0, len(lengths), PASSAGES_AT_ONCE):
+        own = slice(first, first + PASSAGES_AT_ONCE)
+        data = block.data[ends[first] - lengths[first]:ends[own][-1]]
+        shares[own], seen = _count_bytes(data, lengths[own])
+        varied[own], commonest[own] = (seen > 0).sum(axis=1), seen.max(axis=1)
     n = np.maximum(lengths, 1)
     features = np.column_stack([
-        np.sqrt(shares / n[:, None]), (seen > 0).sum(axis=1) / np.minimum(n, GRAMS), seen.max(axis=1) / n,
+        np.sqrt(shares / n[:, None]), varied / np.minimum(n, GRAMS), commonest / n,
         lengths / PASSAGE_BYTES, np.log1p(np.repeat(sizes, counts)) / 10])
     return features.astype(np.float32), counts
 
