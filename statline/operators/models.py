@@ -27,6 +27,10 @@ STORED_DDL = MODEL_DDL + ", created_at TIMESTAMP"
 MAX_MODEL_TERMS = 100_000
 
 
+class NotConverged(RuntimeError):
+    """A fit has not reached its optimum within the allowed iterations."""
+
+
 def new_model_id(prefix: str) -> str:
     """Time-ordered unique id: newer fits sort after older ones."""
     return f"{prefix}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
@@ -182,7 +186,7 @@ def fit_logistic_many(df: DataFrame, label: str, terms: list[str],
             if not active.any():
                 break
         else:
-            raise RuntimeError(f"a logistic fit has not converged in {max_iter} iterations")
+            raise NotConverged(f"a logistic fit has not converged in {max_iter} iterations")
     finally:
         data.unpersist()
     return [[(0, t, float(v)) for t, v in zip(cols, betas[j])] for j in range(j_fits)]
@@ -241,7 +245,7 @@ def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
         if shift <= STANDSTILL * max(1.0, float(np.max(np.abs(centers)))):
             break
     else:
-        raise RuntimeError(f"k-means has not converged in {refine_iter} further steps")
+        raise NotConverged(f"k-means has not converged in {refine_iter} further steps")
     out = pts.drop("_v").withColumn("cluster", _assign_expr(centers, vec))
     pts.unpersist()
     return centers, out
