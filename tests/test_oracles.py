@@ -7,6 +7,7 @@ import pytest
 from statline.plans import (customers, erasure_queue, fare_versions, flow_release, loads, ride_days, settlement, taxi, tip_insight, trip_stats,
                             trips, zone_planning)
 from statline.streaming import fares as fare_stream
+from statline.streaming import overdue
 from tests.conftest import duck_for
 from tests.helpers import assert_rows_close
 
@@ -66,6 +67,7 @@ CASES = [
     (zone_planning.zone_waiting_supply, zone_planning.ZONE_WAITING_SUPPLY_SQL),
     (ride_days.meter_rides_daily, ride_days.METER_RIDES_DAILY_SQL),
     (settlement.driver_monthly_settlement, settlement.DRIVER_MONTHLY_SETTLEMENT_SQL),
+    (overdue.trip_fare_overdue_alerts, overdue.TRIP_FARE_OVERDUE_ALERTS_SQL),
     (flow_release.trip_flow_release, flow_release.TRIP_FLOW_RELEASE_SQL),
     (tip_insight.tip_features_as_known, tip_insight.TIP_FEATURES_AS_KNOWN_SQL),
 ]
