@@ -107,7 +107,8 @@ def top_k_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
         own = (cutoffs.mapInArrow(_pack, _BLOCK).select(
             "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("cutoffs").alias("query_cutoffs"),
             F.explode(F.expr(f"sequence(0L, {tasks - 1}L)")).alias("task")))
-        found = own.join(blocks, ["task", "width"]).select("width", "query_ids", "queries", "query_cutoffs", "ids", "vectors").mapInArrow(
+        # The queries are there once for each task. Blocks look small to the planner, which would send all of them through the driver.
+        found = own.join(blocks.hint("merge"), ["task", "width"]).select("width", "query_ids", "queries", "query_cutoffs", "ids", "vectors").mapInArrow(
             lambda b: _entries(b, k, local_lists), "query_id BIGINT, vec_id BIGINT, score BIGINT")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
