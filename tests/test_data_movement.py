@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from statline.llm import top_k
+from statline.llm import collocations, top_k
 
 
 def plan_of(df) -> str:
@@ -15,3 +16,10 @@ def plan_of(df) -> str:
 def test_top_k_sends_no_table_through_the_driver(spark):
     vectors = spark.range(40).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
     assert "BroadcastExchange" not in plan_of(top_k.top_k_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 3))
+
+
+def test_filter_of_frequent_phrases_loses_none(spark):
+    hashes = np.random.default_rng(5).integers(-2**63, 2**63, 3000)
+    known = collocations._filter_of(spark.createDataFrame([(int(h),) for h in hashes[:2000]], "hash BIGINT"))
+    passed = collocations._passes(known, hashes.view(np.uint64))
+    assert passed[:2000].all() and passed[2000:].sum() < 10 and known.nbytes == 2**collocations.FILTER_POWER // 8
