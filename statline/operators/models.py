@@ -16,6 +16,7 @@ import time
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,37 +216,56 @@ def _assign_expr(centers: np.ndarray, vec: str) -> Column:
 STANDSTILL = 1e-9
 
 
+def _pack_points(batches):
+    """Each batch of equally long vectors as one block of doubles."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"points": [batch.column(0).flatten().to_numpy(zero_copy_only=False).astype("<f8").tobytes()]})
+
+
+def _cluster_sums(batches, centers: np.ndarray):
+    """Number and sum of the points nearest to each centre (the first on ties), one row for all blocks of a task."""
+    k, dim = centers.shape
+    sums = np.zeros((k, dim + 1))
+    for batch in batches:
+        for block in batch.column(0):
+            points = np.frombuffer(block.as_py(), "<f8").reshape(-1, dim)
+            nearest = np.argmin([((points - c) ** 2).sum(axis=1) for c in centers], axis=0)
+            sums[:, 0] += np.bincount(nearest, minlength=k)
+            sums[:, 1:] += (nearest == np.arange(k)[:, None]).astype(float) @ points
+    yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+
+def cluster_means(blocks: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """One Lloyd step: the mean of the points nearest to each centre. A centre without points stays."""
+    rows = blocks.mapInArrow(lambda batches: _cluster_sums(batches, centers), "sums BINARY").collect()
+    sums = sum((np.frombuffer(r["sums"]).reshape(len(centers), -1) for r in rows), np.zeros((len(centers), centers.shape[1] + 1)))
+    return np.where(sums[:, :1] > 0, sums[:, 1:] / np.maximum(sums[:, :1], 1), centers)
+
+
 def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
-               max_iter: int = 100, refine_iter: int = 500) -> tuple[np.ndarray, DataFrame]:
+               max_iter: int = 5000) -> tuple[np.ndarray, DataFrame]:
     """k-means (Euclidean) on an ``array<double>`` column of length ``dim``.
 
-    MLlib's k-means|| initialisation and Lloyd iterations do the heavy lifting;
-    a few further Lloyd steps then run until the centres stand still but for the
-    rounding of sums, whose order varies between runs. Every point then belongs to
-    its nearest centroid and every centroid is the mean of its points. Only the k x dim centre matrix lives on the driver.
+    MLlib's k-means|| finds the first centres. Lloyd steps over blocks of points then run
+    until the centres stand still but for rounding. Every point then belongs to its nearest
+    centroid and every centroid is the mean of its points. Only the k x dim centre matrix and
+    each task's sums of that size come to the driver.
     Returns the centres and the points with their ``cluster``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    pts = points.select("*", array_to_vector(F.col(vec)).alias("_v")).persist()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-10, featuresCol="_v",
-                   initMode="k-means||").fit(pts)
+    model = KMeans(k=k, seed=seed, maxIter=1, featuresCol="_v", initMode="k-means||").fit(
+        points.select(array_to_vector(F.col(vec)).alias("_v")))
     centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    for _ in range(refine_iter):
-        assigned = pts.select(F.col(vec), _assign_expr(centers, vec).alias("_c"))
-        means = assigned.groupBy("_c").agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.avg(F.col(vec)[i]).alias(f"m{i}") for i in range(dim)]).collect()
-        new = centers.copy()
-        for r in means:
-            new[r["_c"]] = [r[f"m{i}"] for i in range(dim)]
-        shift = float(np.max(np.abs(new - centers)))
-        centers = new
-        if shift <= STANDSTILL * max(1.0, float(np.max(np.abs(centers)))):
-            break
-    else:
-        raise NotConverged(f"k-means has not converged in {refine_iter} further steps")
-    out = pts.drop("_v").withColumn("cluster", _assign_expr(centers, vec))
-    pts.unpersist()
-    return centers, out
+    blocks = points.select(vec).mapInArrow(_pack_points, "points BINARY").persist()
+    try:
+        for _ in range(max_iter):
+            before, centers = centers, cluster_means(blocks, centers)
+            if np.abs(centers - before).max() <= STANDSTILL * max(1.0, np.abs(centers).max()):
+                break
+        else:
+            raise NotConverged(f"k-means has not converged in {max_iter} steps")
+    finally:
+        blocks.unpersist()
+    return centers, points.withColumn("cluster", _assign_expr(centers, vec))

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from statline.llm import collocations, top_k
+from statline.operators.models import cluster_means
 
 
 def plan_of(df) -> str:
@@ -23,3 +24,12 @@ def test_filter_of_frequent_phrases_loses_none(spark):
     known = collocations._filter_of(spark.createDataFrame([(int(h),) for h in hashes[:2000]], "hash BIGINT"))
     passed = collocations._passes(known, hashes.view(np.uint64))
     assert passed[:2000].all() and passed[2000:].sum() < 10 and known.nbytes == 2**collocations.FILTER_POWER // 8
+
+
+def test_cluster_means_of_blocks(spark):
+    points = np.random.default_rng(6).normal(size=(200, 3))
+    centers = np.vstack([points[:4], [[99.0, 99.0, 99.0]]])
+    blocks = spark.createDataFrame([(bytearray(points[i:i + 50].tobytes()),) for i in range(0, 200, 50)], "points BINARY")
+    nearest = ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+    want = [points[nearest == c].mean(axis=0) for c in range(4)] + [centers[4]]
+    assert np.allclose(cluster_means(blocks, centers), want, atol=1e-12)
