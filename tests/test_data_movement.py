@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statline.llm import collocations, top_k
 from statline.operators.models import cluster_means
+from statline.plans import taxi
 
 
 def plan_of(df) -> str:
@@ -33,3 +34,7 @@ def test_cluster_means_of_blocks(spark):
     nearest = ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
     want = [points[nearest == c].mean(axis=0) for c in range(4)] + [centers[4]]
     assert np.allclose(cluster_means(blocks, centers), want, atol=1e-12)
+
+
+def test_fare_reconciliation_reads_each_table_once(spark, odd_dir):
+    assert plan_of(taxi.fare_reconciliation(spark, odd_dir)).count("FileScan parquet") == 2
