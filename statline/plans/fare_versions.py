@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.functions.time import month_start
-from statline.plans.trips import CURRENT_FARES_STATE_DDL, merge_fares
+from statline.plans.trips import CURRENT_FARES_STATE_DDL, fare_state, newest_fares
 from statline.session import new_run_dir
 from statline.sources.bucketed_table import BucketedTable
 from statline.sources.tables import read_table
@@ -23,7 +23,7 @@ def build_fare_versions(fares: DataFrame, table: BucketedTable) -> DataFrame:
         # A range of times, so the scan can skip files and row groups.
         time, start = F.col("updated_at"), F.lit(first).cast("timestamp_ntz")
         rows = fares.where((time >= start) & (time < F.add_months(F.lit(first), 1).cast("timestamp_ntz")))
-        version = table.change(rows, merge_fares)
+        version = table.change(fare_state(rows), newest_fares)
         total = F.sum(F.col("r.total_amount").cast("decimal(18,2)")).cast("double")
         history.append((version, first, *table.read(version).agg(F.count("*"), total).first()))
     return spark.createDataFrame(history, HISTORY_DDL)

@@ -42,16 +42,21 @@ class BucketedTable:
         paths = [f"{self.root}/{path}" for b, path in sorted(self.folders(version).items()) if buckets is None or b in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def change(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Commit a new version with ``merge(stored rows, rows)`` in the buckets that ``rows`` touch; returns its number."""
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+    def change(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
+        """Commit a new version of the buckets that ``rows`` touch; returns its number.
+
+        ``merge`` gets the stored rows of these buckets together with ``rows`` and gives what is
+        stored from now on. It may group by the key without moving rows again: they are dealt by
+        the hash that also numbers the buckets, so each task has one bucket and writes it.
+        """
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
         touched = [r[0] for r in rows.select(bucket).distinct().collect()]
         made = [int(v) for v in read_marks(self.spark, f"{self.root}/committed")]
         last, version = max(self.versions(), default=None), max(made, default=0) + 1
         before = self.folders(last) if last else {}
         stored = self.read(last, touched) if last else self.spark.createDataFrame([], self.schema)
-        (merge(stored, rows).withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.root}/data/v={version}"))
+        dealt = stored.unionByName(rows).repartition(self.buckets, self.key)
+        merge(dealt).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/v={version}")
         new = {int(name[7:]): f"data/v={version}/{name}" for name in read_marks(self.spark, f"{self.root}/data/v={version}") if name.startswith("bucket=")}
         self.written |= set(new.values())
         for b, path in ({b: path for b, path in before.items() if b not in touched} | new).items():

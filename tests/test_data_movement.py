@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from statline.llm import collocations, top_k
 from statline.operators.models import cluster_means
 from statline.plans import taxi
+from statline.plans.trips import CURRENT_FARES_STATE_DDL, fare_state, newest_fares
+from statline.session import new_run_dir
+from statline.sources.bucketed_table import BucketedTable
+from statline.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -38,3 +42,20 @@ def test_cluster_means_of_blocks(spark):
 
 def test_fare_reconciliation_reads_each_table_once(spark, odd_dir):
     assert plan_of(taxi.fare_reconciliation(spark, odd_dir)).count("FileScan parquet") == 2
+
+
+def test_change_of_fare_table_moves_rows_once(spark, odd_dir):
+    plans = []
+
+    def merge(rows):
+        merged = newest_fares(rows)
+        plans.append(plan_of(merged))
+        return merged
+
+    table = BucketedTable(spark, new_run_dir(spark, "change_test"), CURRENT_FARES_STATE_DDL, "trip_id", 4)
+    rows = fare_state(read_table(spark, odd_dir, "taxi_fares"))
+    for _ in range(2):
+        table.change(rows, merge)
+    assert [p.count("Exchange") for p in plans] == [1, 1]
+    stored = spark.read.parquet(f"{table.root}/data/v=2")
+    assert stored.select("bucket", F.input_file_name()).distinct().count() == stored.select("bucket").distinct().count()
