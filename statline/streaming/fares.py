@@ -1,10 +1,10 @@
 """Daily revenue kept current while the fare feed streams in with corrections.
 
-State: the current-fare table keyed by trip (merged per micro-batch with the
-order-independent fare merge) and the daily table. For the trips a batch
-touches, their old contribution is subtracted from their days and the new one
-added, so the daily table is updated in place and a correction replaces, never
-adds to, its trip's amounts.
+State: each trip's current record, cut to what its day and its order need, and the
+daily table. A merged trip keeps the record that the batch has replaced. For the trips
+a batch changes, that record is subtracted from its day and the new one added, so the
+daily table is updated in place and a correction replaces, never adds to, its trip's
+amounts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.plans.trips import CURRENT_FARES_STATE_DDL, merge_fares
 from statline.session import new_run_dir
 from statline.sources.replay import landed_stream, replay
 from statline.sources.tables import SCHEMAS, read_table
@@ -20,28 +19,31 @@ from statline.streaming.state_tables import read_state, versioned_sink
 
 DAILY_DDL = "day DATE, n_trips BIGINT, revenue DOUBLE, tips DOUBLE"
 FARE_DDL = SCHEMAS["taxi_fares"]
+#: Records of a trip are ordered by these columns in turn, nulls lowest; the greatest one is current.
+RECORD = ["updated_at", "total_amount", "fare_amount", "tip_amount", "pickup_datetime"]
+_RECORD_DDL = "STRUCT<updated_at: TIMESTAMP_NTZ, total_amount: DOUBLE, fare_amount: DOUBLE, tip_amount: DOUBLE, pickup_datetime: TIMESTAMP_NTZ>"
+LATEST_FARES_DDL = f"trip_id BIGINT, r {_RECORD_DDL}, replaced {_RECORD_DDL}, changed BOOLEAN"
 
 
-def _daily(state: DataFrame, sign: float) -> DataFrame:
-    return state.groupBy(F.to_date("r.pickup_datetime").alias("day")).agg(
-        (F.count(F.lit(1)) * F.lit(int(sign))).cast("long").alias("n_trips"),
-        (F.sum("r.total_amount") * F.lit(sign)).alias("revenue"),
-        (F.coalesce(F.sum("r.tip_amount"), F.lit(0.0)) * F.lit(sign)).alias("tips"))
+def _merge(state, batch: DataFrame):
+    fares = batch.select("trip_id", F.struct(*RECORD).alias("r"), F.lit(False).alias("stored"))
+    if state is not None:
+        fares = fares.unionByName(state["fares"].select("trip_id", "r", F.lit(True).alias("stored")))
+    # Rows are dealt first, as a trip rarely has two that a task could merge before.
+    newest = fares.repartition("trip_id").groupBy("trip_id").agg(F.max("r").alias("r"), F.max(F.when(F.col("stored"), F.col("r"))).alias("old"))
+    changed = F.col("old").isNull() | (F.col("r") > F.col("old"))
+    fares = newest.select("trip_id", "r", F.when(changed, F.col("old")).alias("replaced"), changed.alias("changed"))
 
+    def daily(written):
+        now = written["fares"].where("changed")
+        days = now.select("r.*", F.lit(1).alias("sign")).unionByName(now.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1).alias("sign")))
+        days = days.groupBy(F.to_date("pickup_datetime").alias("day")).agg(
+            F.sum("sign").alias("n_trips"), F.sum(F.col("total_amount") * F.col("sign")).alias("revenue"),
+            F.coalesce(F.sum(F.col("tip_amount") * F.col("sign")), F.lit(0.0)).alias("tips"))
+        if state is not None:
+            days = state["daily"].unionByName(days).groupBy("day").agg(*(F.sum(c).alias(c) for c in ("n_trips", "revenue", "tips")))
+        return days.where("n_trips > 0")
 
-def _merge(state, batch: DataFrame):
-    if state is None:
-        fares = merge_fares(None, batch)
-        return {"fares": fares, "daily": _daily(fares, 1.0)}
-    touched = batch.select("trip_id").distinct()
-    old_touched = state["fares"].join(touched, "trip_id", "left_semi")
-    new_touched = merge_fares(old_touched, batch)
-    fares = state["fares"].join(touched, "trip_id", "left_anti").unionByName(new_touched)
-    delta = _daily(new_touched, 1.0).unionByName(_daily(old_touched, -1.0))
-    daily = (state["daily"].unionByName(delta).groupBy("day")
-             .agg(F.sum("n_trips").alias("n_trips"), F.sum("revenue").alias("revenue"),
-                  F.sum("tips").alias("tips"))
-             .where(F.col("n_trips") > 0))
     return {"fares": fares, "daily": daily}
 
 
@@ -50,7 +52,7 @@ def fare_stream_daily_revenue(spark: SparkSession, tables_dir: str, n_slots: int
     restart; returns the final daily revenue table."""
     run = new_run_dir(spark, "fare_stream")
     landing, store, ck = f"{run}/landing", f"{run}/state", f"{run}/ck"
-    schemas = {"fares": CURRENT_FARES_STATE_DDL, "daily": DAILY_DDL}
+    schemas = {"fares": LATEST_FARES_DDL, "daily": DAILY_DDL}
     sink = versioned_sink(store, schemas, _merge)
     for _ in replay(read_table(spark, tables_dir, "taxi_fares"), "updated_at", landing, n_slots):
         q = (landed_stream(spark, FARE_DDL, landing).writeStream.foreachBatch(sink).option("checkpointLocation", ck)

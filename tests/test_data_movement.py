@@ -13,6 +13,7 @@ from statline.plans.trips import CURRENT_FARES_STATE_DDL, fare_state, newest_far
 from statline.session import new_run_dir
 from statline.sources.bucketed_table import BucketedTable
 from statline.sources.tables import read_table
+from statline.streaming import fares as fare_stream
 
 
 def plan_of(df) -> str:
@@ -59,3 +60,9 @@ def test_change_of_fare_table_moves_rows_once(spark, odd_dir):
     assert [p.count("Exchange") for p in plans] == [1, 1]
     stored = spark.read.parquet(f"{table.root}/data/v=2")
     assert stored.select("bucket", F.input_file_name()).distinct().count() == stored.select("bucket").distinct().count()
+
+
+def test_fare_stream_merge_moves_fares_once(spark, odd_dir):
+    batch = read_table(spark, odd_dir, "taxi_fares")
+    state = {"fares": spark.createDataFrame([], fare_stream.LATEST_FARES_DDL), "daily": spark.createDataFrame([], fare_stream.DAILY_DDL)}
+    assert plan_of(fare_stream._merge(state, batch)["fares"]).count("Exchange") == 1
