@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from statline.llm import collocations, top_k
 from statline.operators.models import cluster_means
+from statline.operators.sequences import with_neighbour
 from statline.plans import taxi
 from statline.plans.trips import CURRENT_FARES_STATE_DDL, fare_state, newest_fares
 from statline.session import new_run_dir
@@ -66,3 +68,10 @@ def test_fare_stream_merge_moves_fares_once(spark, odd_dir):
     batch = read_table(spark, odd_dir, "taxi_fares")
     state = {"fares": spark.createDataFrame([], fare_stream.LATEST_FARES_DDL), "daily": spark.createDataFrame([], fare_stream.DAILY_DDL)}
     assert plan_of(fare_stream._merge(state, batch)["fares"]).count("Exchange") == 1
+
+
+def test_neighbours_need_no_join(spark):
+    events = spark.createDataFrame([(i, "a", dt.datetime(2025, 1, 1 + i)) for i in range(5)], "id BIGINT, k STRING, t TIMESTAMP_NTZ")
+    found = with_neighbour(events, "k", "t", "id", ["id"], "next")
+    assert "Join" not in plan_of(found)
+    assert sorted((r["id"], r["next_id"]) for r in found.collect() if r["id"] < 4) == [(i, i + 1) for i in range(4)]
