@@ -75,3 +75,8 @@ def test_neighbours_need_no_join(spark):
     found = with_neighbour(events, "k", "t", "id", ["id"], "next")
     assert "Join" not in plan_of(found)
     assert sorted((r["id"], r["next_id"]) for r in found.collect() if r["id"] < 4) == [(i, i + 1) for i in range(4)]
+
+
+def test_shift_revenue_reads_events_for_sessions_only(spark, odd_dir):
+    # Events are read for the sessions' times and for the events in them; trips and fares once each.
+    assert plan_of(taxi.shift_revenue(spark, odd_dir)).count("FileScan parquet") <= 4
