@@ -255,10 +255,11 @@ def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    model = KMeans(k=k, seed=seed, maxIter=1, featuresCol="_v", initMode="k-means||").fit(
-        points.select(array_to_vector(F.col(vec)).alias("_v")))
+    # Kept as they are dealt here, so the seed gives the same first centres each time.
+    pts = points.select("*", array_to_vector(F.col(vec)).alias("_v")).persist()
+    model = KMeans(k=k, seed=seed, maxIter=1, featuresCol="_v", initMode="k-means||").fit(pts)
     centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    blocks = points.select(vec).mapInArrow(_pack_points, "points BINARY").persist()
+    blocks = pts.select(vec).mapInArrow(_pack_points, "points BINARY").persist()
     try:
         for _ in range(max_iter):
             before, centers = centers, cluster_means(blocks, centers)
@@ -268,4 +269,5 @@ def kmeans_fit(points: DataFrame, vec: str, dim: int, k: int, seed: int = 1,
             raise NotConverged(f"k-means has not converged in {max_iter} steps")
     finally:
         blocks.unpersist()
+        pts.unpersist()
     return centers, points.withColumn("cluster", _assign_expr(centers, vec))
