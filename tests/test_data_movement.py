@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from statline.llm import collocations, top_k
@@ -34,6 +36,22 @@ def test_filter_of_frequent_phrases_loses_none(spark):
     assert passed[:2000].all() and passed[2000:].sum() < 10 and known.nbytes == 2**collocations.FILTER_POWER // 8
 
 
+def test_phrase_shards_are_read_one_by_one(spark, monkeypatch):
+    def shards_in_batch(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"lang": str(batch.num_rows), "n": 1}])
+
+    kept = []
+    monkeypatch.setattr(collocations, "_count_languages", shards_in_batch)
+    monkeypatch.setattr(collocations, "discard", kept.append)
+    words = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: (F.col("id") * 1000 + i) * 7919 % 5003)
+    _, batches = collocations.count_phrases(spark.range(0, 1500, 1, 1).select(F.lit("en").alias("lang"), F.array_join(words, " ").alias("text")))
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in kept[-1].inputFiles()]
+    n_shards = sum(f.num_rows for f in files)
+    assert n_shards > 2 and sum(f.num_row_groups for f in files) == n_shards
+    assert [tuple(row) for row in batches.collect()] == [("1", n_shards)]
+
+
 def test_cluster_means_of_blocks(spark):
     points = np.random.default_rng(6).normal(size=(200, 3))
     centers = np.vstack([points[:4], [[99.0, 99.0, 99.0]]])
