@@ -45,7 +45,7 @@ def test_phrase_shards_are_read_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(collocations, "_count_languages", shards_in_batch)
     monkeypatch.setattr(collocations, "discard", kept.append)
     words = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: (F.col("id") * 1000 + i) * 7919 % 5003)
-    _, batches = collocations.count_phrases(spark.range(0, 1500, 1, 1).select(F.lit("en").alias("lang"), F.array_join(words, " ").alias("text")))
+    _, batches = collocations.count_phrases(spark.range(0, 2500, 1, 1).select(F.lit("en").alias("lang"), F.array_join(words, " ").alias("text")))
     files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in kept[-1].inputFiles()]
     n_shards = sum(f.num_rows for f in files)
     assert n_shards > 2 and sum(f.num_row_groups for f in files) == n_shards
