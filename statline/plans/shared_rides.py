shared_ride_matching: search partners in larger cells, with a cheap first test

Symptom: The search for trips that could share a cab shuffled 636 MB for 0.05 GB of trips.
Evidence: Each trip was listed under about 21 small cells of place and time, which gave 13.5 million rows, 551 MB of that shuffle.
Fix: Cells are 0.03 degrees wide instead of 0.01, so a trip is in about 6 of them. As a cell now holds more trips, differences in degrees rule out those far away before any distance is computed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 758 s, shuffle 10.84 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 186 -> 172 MB; at 6 GB of input CPU 26109 -> 5467 s, shuffle 91.10 -> 47.95 GB, spill 12.21 -> 11.28 GB, read 18.23 -> 17.92 GB, longest task 144 -> 32 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1230 -> 565 s, shuffle 10.85 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 186 -> 172 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import degrees
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,22 @@ from statline.sources.tables import read_table
 MAX_GAP_SECONDS = 600
 MAX_PICKUP_KM = 1.0
 SEATS = 6
-CELL_DEG = 0.01
+#: Cells are a bit wider than the area that is searched around a trip: with smaller ones, far more rows are shuffled; with larger ones, more trips are compared.
+CELL_DEG = 0.03
+#: Radians between places that are as far apart as pickups can be. A bit more allows for rounding.
+REACH = MAX_PICKUP_KM * 1.001 / EARTH_RADIUS_KM
+
+
+def _cell(degrees: Column) -> Column:
+    return F.floor(degrees / CELL_DEG)
+
+
+def partner_cells(trips: DataFrame) -> DataFrame:
+    """Each trip under all cells ``slot, row, column`` of time and place that a later partner's pickup may lie in."""
+    lat, lon = F.col("pickup_latitude"), F.col("pickup_longitude")
+    return (trips.withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") + 1)))
+            .withColumn("row", F.explode(F.sequence(_cell(lat - degrees(REACH)), _cell(lat + degrees(REACH)))))
+            .withColumn("column", F.explode(F.sequence(_cell(lon - F.col("aside")), _cell(lon + F.col("aside"))))))
 
 
 def possible_pairs(trips: DataFrame) -> DataFrame:
@@ -26,27 +42,25 @@ def possible_pairs(trips: DataFrame) -> DataFrame:
     meet only those near them. The number of pairs grows with how busy a neighbourhood is, not with the years of data.
     """
     place = lambda end: [F.col(f"{end}_latitude"), F.col(f"{end}_longitude")]
-    t = trips.select("trip_id", "pickup_datetime", "passenger_count", F.struct(*place("pickup")).alias("start"), F.struct(*place("dropoff")).alias("end"),
-                     haversine_km(*place("pickup"), *place("dropoff")).alias("own_km"))
-    lat, lon = F.col("start.pickup_latitude"), F.col("start.pickup_longitude")
-    # Degrees that a pickup can be away; a degree of longitude is shorter far from the equator. A bit more allows for rounding.
-    reach = MAX_PICKUP_KM * 1.001 / EARTH_RADIUS_KM
-    up, aside = F.degrees(F.lit(reach)), F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.lit(reach)) / F.cos(F.radians(lat)))))
-    cell = lambda degrees: F.floor(degrees / CELL_DEG)
+    km = lambda p, q: haversine_km(*place(p), *place(q))
+    lat, lon = place("pickup")
+    # Degrees of longitude that a pickup can be away; they are shorter far from the equator.
+    aside = F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.lit(REACH)) / F.abs(F.cos(F.radians(lat))))))
     slot = F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "pickup_datetime") / MAX_GAP_SECONDS)
-    around = (t.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumn("row", F.explode(F.sequence(cell(lat - up), cell(lat + up))))
-              .withColumn("column", F.explode(F.sequence(cell(lon - aside), cell(lon + aside)))))
-    a = around.select("slot", "row", "column", F.struct(*t.columns).alias("a"))
-    b = t.select(slot.alias("slot"), cell(lat).alias("row"), cell(lon).alias("column"), F.struct(*t.columns).alias("b"))
-    km = lambda p, q: haversine_km(*(F.col(f"{x}.{x[2:].replace('start', 'pickup').replace('end', 'dropoff')}_{c}") for x in (p, q) for c in ("latitude", "longitude")))
-    gap = seconds_between("a.pickup_datetime", "b.pickup_datetime")
-    order = F.struct("a.pickup_datetime", "a.trip_id") < F.struct("b.pickup_datetime", "b.trip_id")
-    between = km("a.start", "b.start")
-    route = between + km("a.end", "b.end") + F.least(km("b.start", "a.end"), km("b.start", "b.end"))
-    fits = order & (gap <= MAX_GAP_SECONDS) & (F.col("a.passenger_count") + F.col("b.passenger_count") <= SEATS) & (between <= MAX_PICKUP_KM)
-    return (a.join(b, ["slot", "row", "column"]).where(fits)
-            .select(F.col("a.trip_id").alias("a"), F.col("b.trip_id").alias("b"), gap.alias("pickup_gap_secs"),
-                    (F.col("a.own_km") + F.col("b.own_km") - route).alias("saved_km")).where("saved_km > 0"))
+    t = trips.select("trip_id", "pickup_datetime", "passenger_count", *place("pickup"), *place("dropoff"), km("pickup", "dropoff").alias("own_km"),
+                     slot.alias("slot"), _cell(lat).alias("row"), _cell(lon).alias("column"), aside.alias("aside"))
+    side = lambda table, name: table.select("slot", "row", "column", *(F.col(c).alias(f"{name}_{c}") for c in t.columns if c not in ("slot", "row", "column")))
+    gap = seconds_between("a_pickup_datetime", "b_pickup_datetime")
+    order = F.struct("a_pickup_datetime", "a_trip_id") < F.struct("b_pickup_datetime", "b_trip_id")
+    # Most trips of a cell are too far away, which differences in degrees tell at less cost than distances.
+    apart = lambda c: F.abs(F.col(f"a_pickup_{c}") - F.col(f"b_pickup_{c}"))
+    close = (apart("latitude") <= degrees(REACH)) & (apart("longitude") <= F.col("b_aside"))
+    between = km("a_pickup", "b_pickup")
+    route = between + km("a_dropoff", "b_dropoff") + F.least(km("b_pickup", "a_dropoff"), km("b_pickup", "b_dropoff"))
+    fits = close & (gap <= MAX_GAP_SECONDS) & order & (F.col("a_passenger_count") + F.col("b_passenger_count") <= SEATS) & (between <= MAX_PICKUP_KM)
+    return (side(partner_cells(t), "a").join(side(t, "b"), ["slot", "row", "column"]).where(fits)
+            .select(F.col("a_trip_id").alias("a"), F.col("b_trip_id").alias("b"), gap.alias("pickup_gap_secs"),
+                    (F.col("a_own_km") + F.col("b_own_km") - route).alias("saved_km")).where("saved_km > 0"))
 
 
 def _ends(pairs: DataFrame, *columns: Column) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from math import asin, cos, radians, sin, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from statline.functions.geo import EARTH_RADIUS_KM
 from statline.plans import shared_rides
@@ -52,3 +54,28 @@ def test_shared_rides_equal_a_plain_search(spark, sf001, same_day):
 def test_no_trips_give_no_pairs(spark, sf001):
     trips = clean_trips(read_table(spark, sf001, "taxi_trips")).limit(0)
     assert shared_rides.match_pairs(shared_rides.possible_pairs(trips)).collect() == []
+
+
+def test_trips_far_north_and_with_odd_places_meet_as_in_a_plain_search(spark):
+    rows = []
+    for lat, lon in ((40.75, -73.98), (-73.98, 40.75), (69.65, 18.95), (0.0001, 0.0001), (-33.87, 151.2)):
+        for i in range(12):  # a step of about 0.4 km, over borders of cells and of times
+            start = (lat + 0.002 * (i % 4), lon + 0.003 * (i % 3) / cos(radians(lat)))
+            rows.append((len(rows), dt.datetime(2013, 1, 1, 0, 5) + dt.timedelta(seconds=97 * (i // 2)), 1 + i % 4, *start, start[0] + 0.05, start[1] + 0.01 * (i % 2)))
+    schema = "trip_id BIGINT, pickup_datetime TIMESTAMP_NTZ, passenger_count INT, pickup_latitude DOUBLE, pickup_longitude DOUBLE, dropoff_latitude DOUBLE, dropoff_longitude DOUBLE"
+    trips = spark.createDataFrame(rows, schema)
+    nowhere = trips.limit(2).withColumn("trip_id", F.col("trip_id") + 1000)
+    odd = nowhere.withColumn("pickup_latitude", F.lit(None).cast("double")).unionByName(nowhere.withColumn("pickup_longitude", F.lit("NaN").cast("double")))
+    got = {(r["a"], r["b"]): (r["pickup_gap_secs"], r["saved_km"]) for r in shared_rides.match_pairs(shared_rides.possible_pairs(trips.unionByName(odd))).collect()}
+    want = _plain(trips.collect())
+    assert got.keys() == want.keys() and len({a // 12 for a, _ in got}) == 5
+    assert all(got[k] == pytest.approx(want[k], abs=1e-6) for k in want)
+
+
+def test_a_trip_is_listed_under_few_cells(spark, sf001, monkeypatch):
+    listed = []
+    search = shared_rides.partner_cells
+    monkeypatch.setattr(shared_rides, "partner_cells", lambda trips: listed.append(search(trips)) or listed[-1])
+    trips = clean_trips(read_table(spark, sf001, "taxi_trips"))
+    shared_rides.possible_pairs(trips)
+    assert trips.count() < listed[0].count() < 8 * trips.count()
