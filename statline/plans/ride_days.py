@@ -12,13 +12,13 @@ from statline.streaming.meter import read_rides, stream_rides
 
 def rides_by_day(rides: DataFrame, hired: DataFrame) -> DataFrame:
     """Adds the number of rides that start on each cab's day and their time, split at midnight, to its hired time."""
-    started = rides.groupBy("medallion", F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("n_rides"))
     days = rides.select("medallion", "start_time", "end_time", F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))).alias("day"))
     since = F.greatest(F.col("start_time"), F.col("day").cast("timestamp_ntz"))
     until = F.least(F.col("end_time"), F.date_add("day", 1).cast("timestamp_ntz"))
-    driven = days.groupBy("medallion", "day").agg(F.sum(seconds_between(since, until)).alias("ride_secs"))
+    driven = days.groupBy("medallion", "day").agg(F.count(F.when(F.to_date("start_time") == F.col("day"), 1)).alias("n_rides"),
+                                                  F.sum(seconds_between(since, until)).alias("ride_secs"))
     secs = F.coalesce("ride_secs", F.lit(0.0))
-    return hired.join(started, ["medallion", "day"], "left").join(driven, ["medallion", "day"], "left").select(
+    return hired.join(driven, ["medallion", "day"], "left").select(
         "medallion", "day", F.coalesce("n_rides", F.lit(0)).cast("bigint").alias("n_rides"), F.round(secs, 6).alias("ride_secs"), "n_hired",
         F.round("hired_secs", 6).alias("hired_secs"), F.round(F.col("hired_secs") - secs, 6).alias("unmatched_secs"))
 
